@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import half_up
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import (
     AMERICAN,
     CHINESE,
@@ -293,3 +295,150 @@ def cuisine_seasonality(r: DataFrame, b: DataFrame) -> DataFrame:
         .groupBy("cuisine", "month")
         .agg(F.sum("n").cast("bigint").alias("review_count"))
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+
+TOP_CITIES_SQL = with_clean("clean_businesses") + """
+SELECT city, state, count(*) AS merchant_count FROM clean_businesses GROUP BY city, state
+ORDER BY merchant_count DESC, city ASC NULLS LAST, state ASC NULLS LAST LIMIT 10"""
+
+TOP_STATES_SQL = with_clean("clean_businesses") + """
+SELECT state, count(*) AS merchant_count FROM clean_businesses GROUP BY state
+ORDER BY merchant_count DESC, state ASC NULLS LAST LIMIT 5"""
+
+TOP_CHAINS_SQL = with_clean("clean_businesses") + """
+SELECT name, count(*) AS location_count FROM clean_businesses GROUP BY name
+ORDER BY location_count DESC, name ASC NULLS LAST LIMIT 20"""
+
+TOP_CHAINS_RATED_SQL = with_clean("clean_businesses") + f"""
+SELECT name, count(*) AS merchant_count, {_r("avg(stars)", 2)} AS average_rating FROM clean_businesses
+WHERE name IS NOT NULL AND trim(name) <> '' AND state IS NOT NULL GROUP BY name
+ORDER BY merchant_count DESC, average_rating DESC, name LIMIT 20"""
+
+TOP_FIVE_STAR_BUSINESSES_SQL = with_clean("clean_reviews", "clean_businesses") + """
+SELECT business_id, b.name, b.city, b.state, count(*) AS five_star_count
+FROM clean_reviews r JOIN clean_businesses b USING (business_id) WHERE r.stars = 5
+GROUP BY business_id, b.name, b.city, b.state ORDER BY five_star_count DESC, business_id LIMIT 20"""
+
+BUSINESS_CATEGORIES_SQL = with_clean("business_categories") + "SELECT * FROM business_categories"
+
+CATEGORY_FREQUENCY_SQL = with_clean("business_categories") + """
+SELECT category, count(*) AS category_count FROM business_categories GROUP BY category
+ORDER BY category_count DESC, category LIMIT 10"""
+
+DISTINCT_CATEGORY_COUNT_SQL = with_clean("business_categories") + """
+SELECT count(DISTINCT category) AS distinct_categories FROM business_categories"""
+
+CATEGORY_PAIRS_SQL = with_clean("business_categories") + """
+SELECT a.category AS category_1, b.category AS category_2, count(*) AS co_occurrence_count
+FROM business_categories a JOIN business_categories b ON a.business_id = b.business_id AND a.category < b.category
+GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10"""
+
+_STRICT_AM = "(contains(categories_text, 'American (Traditional)') OR contains(categories_text, 'American (New)'))"
+
+CUISINE_TAGS_SQL = with_clean("clean_businesses") + f"""
+SELECT business_id, rule_set, cuisine FROM (
+  SELECT business_id, 'first_broad' AS rule_set, CASE WHEN contains(categories_text, 'Chinese') THEN 'Chinese'
+    WHEN contains(categories_text, 'American') THEN 'American' WHEN contains(categories_text, 'Mexican') THEN 'Mexican' END AS cuisine
+  FROM clean_businesses
+  UNION ALL
+  SELECT business_id, 'first_strict', CASE WHEN contains(categories_text, 'Chinese') THEN 'Chinese'
+    WHEN contains(categories_text, 'Mexican') THEN 'Mexican' WHEN {_STRICT_AM} THEN 'American' END FROM clean_businesses
+  UNION ALL SELECT business_id, 'all', 'Chinese' FROM clean_businesses WHERE contains(categories_text, 'Chinese')
+  UNION ALL SELECT business_id, 'all', 'Mexican' FROM clean_businesses WHERE contains(categories_text, 'Mexican')
+  UNION ALL SELECT business_id, 'all', 'American' FROM clean_businesses WHERE {_STRICT_AM}
+) WHERE cuisine IS NOT NULL"""
+
+CUISINE_BUSINESS_COUNTS_SQL = with_clean("clean_businesses") + f"""
+SELECT 'Chinese' AS cuisine, count(*) FILTER (WHERE contains(categories_text, 'Chinese')) AS business_count FROM clean_businesses
+UNION ALL SELECT 'Mexican', count(*) FILTER (WHERE contains(categories_text, 'Mexican')) FROM clean_businesses
+UNION ALL SELECT 'American', count(*) FILTER (WHERE {_STRICT_AM}) FROM clean_businesses"""
+
+CUISINE_REVIEW_TOTALS_SQL = with_clean("clean_businesses") + f"""
+SELECT 'Chinese' AS cuisine, CAST(coalesce(sum(review_count) FILTER (WHERE contains(categories_text, 'Chinese')), 0) AS BIGINT)
+  AS total_reviews FROM clean_businesses
+UNION ALL SELECT 'Mexican', CAST(coalesce(sum(review_count) FILTER (WHERE contains(categories_text, 'Mexican')), 0) AS BIGINT)
+  FROM clean_businesses
+UNION ALL SELECT 'American', CAST(coalesce(sum(review_count) FILTER (WHERE {_STRICT_AM}), 0) AS BIGINT) FROM clean_businesses"""
+
+CUISINE_STAR_DISTRIBUTION_SQL = with_clean("clean_businesses") + """
+SELECT cuisine, stars, count(*) AS business_count FROM (
+  SELECT CASE WHEN contains(categories_text, 'Chinese') THEN 'Chinese' WHEN contains(categories_text, 'American') THEN 'American'
+    WHEN contains(categories_text, 'Mexican') THEN 'Mexican' END AS cuisine, stars FROM clean_businesses)
+WHERE cuisine IS NOT NULL GROUP BY cuisine, stars"""
+
+POLARIZING_BUSINESSES_SQL = with_clean("clean_reviews", "clean_businesses") + f"""
+SELECT business_id, b.name, b.city, b.state, s.review_count, {_r("s.a", 2)} AS avg_stars, {_r("s.sd", 3)} AS rating_stddev
+FROM (SELECT business_id, count(*) AS review_count, avg(stars) AS a, stddev_samp(stars) AS sd
+      FROM clean_reviews GROUP BY business_id HAVING count(*) >= 100) s
+JOIN clean_businesses b USING (business_id) ORDER BY s.sd DESC NULLS LAST, business_id LIMIT 20"""
+
+TURNAROUND_BUSINESSES_SQL = with_clean("clean_reviews", "clean_businesses") + f"""
+, latest AS (SELECT max(review_date) AS d FROM clean_reviews)
+, s AS (SELECT business_id, avg(stars) AS h, avg(stars) FILTER (WHERE latest.d - review_date <= 365) AS rc,
+               count(*) FILTER (WHERE latest.d - review_date <= 365) AS recent_count
+        FROM clean_reviews, latest WHERE review_date <= latest.d GROUP BY business_id)
+SELECT business_id, b.name, b.city, b.state, {_r("h", 2)} AS historical_avg, {_r("rc", 2)} AS recent_avg,
+       {_r("rc - h", 2)} AS improvement, recent_count
+FROM s JOIN clean_businesses b USING (business_id) WHERE recent_count >= 5 AND rc - h >= 1.0"""
+
+SEARCH_BUSINESSES_SQL = with_clean("clean_businesses") + """
+SELECT business_id, name, city, stars, review_count FROM clean_businesses
+WHERE contains(lower(categories_text), 'mexican') AND lower(city) = 'philadelphia' AND review_count > 500
+ORDER BY stars DESC, review_count DESC, business_id LIMIT 5"""
+
+TOP_RATED_CITIES_SQL = with_clean("clean_businesses") + f"""
+SELECT city, {_r("avg(stars)", 2)} AS avg_rating, count(*) AS business_count FROM clean_businesses
+WHERE city IS NOT NULL AND trim(city) <> '' GROUP BY city HAVING count(*) >= 10
+ORDER BY avg_rating DESC, business_count DESC, city LIMIT 10"""
+
+WEEKEND_VS_WEEKDAY_SQL = with_clean("clean_reviews", "clean_businesses") + f"""
+SELECT CASE WHEN dayofweek(review_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       {_r("avg(stars)", 2)} AS average_rating, count(*) AS review_count
+FROM clean_reviews WHERE business_id IN (SELECT business_id FROM clean_businesses WHERE contains(categories_text, 'Nightlife'))
+GROUP BY 1"""
+
+_PEER = with_clean("clean_businesses", "business_categories") + f"""
+, rows_ AS (SELECT b.business_id, b.name, b.city, c.category, b.stars
+            FROM clean_businesses b JOIN business_categories c USING (business_id) WHERE b.city IS NOT NULL)
+, means AS (SELECT city, category, {_r("avg(stars)", 2)} AS category_avg_stars FROM rows_ GROUP BY city, category)
+, d AS (SELECT business_id, name, city, category, stars, category_avg_stars,
+               {_r("stars - category_avg_stars", 2)} AS rating_differential FROM rows_ JOIN means USING (city, category))
+"""
+
+ABOVE_PEER_RATING_SQL = _PEER + """SELECT * FROM d WHERE rating_differential > 0
+ORDER BY rating_differential DESC, business_id, category LIMIT 20"""
+
+BELOW_PEER_RATING_SQL = _PEER + """SELECT * FROM d WHERE rating_differential < 0
+ORDER BY rating_differential ASC, business_id, category LIMIT 20"""
+
+STAR_DISTRIBUTION_SQL = with_clean("clean_reviews") + """
+SELECT stars, count(*) AS review_count FROM clean_reviews GROUP BY stars"""
+
+LENGTH_RATING_CORRELATION_SQL = with_clean("clean_reviews") + f"""
+SELECT {_r("CASE WHEN isnan(corr(length(text), stars)) THEN NULL ELSE corr(length(text), stars) END", 4)} AS correlation,
+       count(*) AS review_count FROM clean_reviews WHERE text IS NOT NULL"""
+
+REVIEWS_PER_YEAR_SQL = with_clean("clean_reviews") + """
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS review_count FROM clean_reviews GROUP BY 1"""
+
+TOP_REVIEWERS_PER_YEAR_SQL = with_clean("clean_reviews", "clean_reviewers") + """
+SELECT y.year, y.user_id, u.name AS user_name, y.yearly_count, CAST(y.rnk AS INTEGER) AS rank
+FROM (SELECT year, user_id, yearly_count, dense_rank() OVER (PARTITION BY year ORDER BY yearly_count DESC) AS rnk
+      FROM (SELECT CAST(year(review_date) AS INTEGER) AS year, user_id, count(*) AS yearly_count
+            FROM clean_reviews GROUP BY 1, 2)) y
+LEFT JOIN clean_reviewers u USING (user_id) WHERE y.rnk <= 10"""
+
+REVIEW_VOTE_COUNTS_SQL = with_clean("clean_reviews") + """
+SELECT count(*) FILTER (WHERE useful > 0) AS useful_reviews, count(*) FILTER (WHERE funny > 0) AS funny_reviews,
+       count(*) FILTER (WHERE cool > 0) AS cool_reviews, count(*) AS total_reviews FROM clean_reviews"""
+
+CUISINE_SEASONALITY_SQL = with_clean("clean_reviews", "clean_businesses") + f"""
+SELECT cuisine, CAST(month(review_date) AS INTEGER) AS month, count(*) AS review_count
+FROM clean_reviews JOIN (
+  SELECT business_id, CASE WHEN contains(categories_text, 'Chinese') THEN 'Chinese'
+    WHEN contains(categories_text, 'Mexican') THEN 'Mexican' WHEN {_STRICT_AM} THEN 'American' END AS cuisine
+  FROM clean_businesses) t USING (business_id)
+WHERE cuisine IS NOT NULL GROUP BY 1, 2"""

@@ -29,7 +29,7 @@ def labelled_reviews(r: DataFrame, seed: int = 42, train_fraction: float = 0.8)
     ).filter(F.col("label").isNotNull())
 
 
-def polarity_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def polarity_pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 20) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="doc", outputCol="words", pattern="[^\\p{L}']+", toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
@@ -38,7 +38,7 @@ def polarity_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipelin
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
-                           elasticNetParam=0.0, maxIter=50),
+                           elasticNetParam=0.0, maxIter=max_iter),
     ])
 
 

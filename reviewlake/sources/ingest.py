@@ -210,3 +210,77 @@ def read_zip_income_text(spark: SparkSession, path: str) -> DataFrame:
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Weather observations from a CSV export with a header."""
     return weather_observations(read_raw(spark, path, "weather", fmt="csv"))
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statements of the clean tables over the raw tables (registered as
+# views under their raw names). Analyses compose them into reference queries
+# that tests compare with the Spark results.
+
+_TS_RE = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'"
+_TS_FMT = "'%Y-%m-%d %H:%M:%S'"
+
+CLEAN_TABLES_SQL = {
+    "clean_reviews": rf"""
+    SELECT DISTINCT review_id, user_id, business_id, CAST(stars AS INTEGER) AS stars, useful, funny, cool, text,
+        try_strptime(date, {_TS_FMT}) AS review_ts, CAST(try_strptime(date, {_TS_FMT}) AS DATE) AS review_date
+    FROM review
+    WHERE stars IN (1, 2, 3, 4, 5) AND regexp_full_match(date, {_TS_RE})
+      AND try_strptime(date, {_TS_FMT}) IS NOT NULL""",
+    "clean_businesses": """
+    SELECT business_id, name, address, city, state, postal_code, stars, review_count, is_open,
+        categories AS categories_text, attributes
+    FROM business""",
+    "business_categories": """
+    SELECT DISTINCT business_id, trim(c) AS category
+    FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c FROM business WHERE categories IS NOT NULL)
+    WHERE trim(c) <> ''""",
+    "clean_reviewers": r"""
+    SELECT user_id, name, review_count, fans, useful, funny, cool, average_stars,
+        CASE WHEN regexp_full_match(substr(member_since, 1, 10), '\d{4}-\d{2}-\d{2}')
+             THEN TRY_CAST(substr(member_since, 1, 10) AS DATE) END AS joined_date, elite
+    FROM reviewer""",
+    "reviewer_elite_years": """
+    SELECT DISTINCT user_id, CAST(y AS INTEGER) AS elite_year
+    FROM (SELECT user_id, unnest(string_split(regexp_replace(
+              ',' || array_to_string(list_transform(string_split(elite, ','), lambda x: trim(x)), ',') || ',',
+              ',20,20,', ',2020,', 'g'), ',')) AS y
+          FROM reviewer WHERE elite IS NOT NULL)
+    WHERE TRY_CAST(y AS INTEGER) BETWEEN 2004 AND 2030""",
+    "visits": rf"""
+    SELECT business_id, ts AS checkin_ts, CAST(ts AS DATE) AS checkin_date, CAST(year(ts) AS INTEGER) AS year,
+        CAST(month(ts) AS INTEGER) AS month, CAST(hour(ts) AS INTEGER) AS hour
+    FROM (SELECT business_id, trim(item) AS item, try_strptime(trim(item), {_TS_FMT}) AS ts
+          FROM (SELECT business_id, unnest(string_split(date, ',')) AS item FROM checkin WHERE date IS NOT NULL))
+    WHERE regexp_full_match(item, {_TS_RE}) AND ts IS NOT NULL""",
+    "clean_tips": rf"""
+    SELECT user_id, business_id, text, compliment_count,
+        CASE WHEN regexp_full_match(date, {_TS_RE}) THEN try_strptime(date, {_TS_FMT}) END AS tip_ts,
+        CAST(CASE WHEN regexp_full_match(date, {_TS_RE}) THEN try_strptime(date, {_TS_FMT}) END AS DATE) AS tip_date
+    FROM (SELECT DISTINCT * FROM tip)""",
+    "zip_incomes": """
+    SELECT zip_code, max(inc) AS median_income
+    FROM (SELECT trim(f[3]) AS zip_code, TRY_CAST(trim(f[2]) AS BIGINT) AS inc
+          FROM (SELECT string_split(trim(regexp_replace(regexp_replace(trim(line), ',+$', ''), '[\\[\\]"]', '', 'g')), ',') AS f
+                FROM zip_income WHERE line LIKE '%ZCTA5%')
+          WHERE len(f) = 3 AND regexp_full_match(trim(f[2]), '[0-9]+'))
+    WHERE inc > 0
+    GROUP BY zip_code""",
+}
+
+
+def with_clean(*names: str) -> str:
+    """A ``WITH`` clause defining the named clean tables for DuckDB."""
+    return "WITH " + ",\n".join(f"{n} AS ({CLEAN_TABLES_SQL[n]})" for n in names) + "\n"
+
+
+def rounded(expr: str, scale: int) -> str:
+    """Half-up rounding of a double on its shortest decimal form in DuckDB,
+    matching Spark's ``round``."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 18)), {scale}) AS DOUBLE)"
+
+
+INGEST_REVIEWS_SQL = with_clean("clean_reviews") + "SELECT * FROM clean_reviews"
+INGEST_CHECKINS_SQL = with_clean("visits") + "SELECT * FROM visits"
+INGEST_TIPS_SQL = with_clean("clean_tips") + "SELECT * FROM clean_tips"
+INGEST_ZIP_INCOME_SQL = with_clean("zip_incomes") + "SELECT * FROM zip_incomes"

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import exact_timestamp, half_up
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
 
 
@@ -150,3 +152,63 @@ def checkin_dropoff_summary(c: DataFrame, r: DataFrame) -> DataFrame:
         F.avg("before_checkins").alias("avg_before"),
         F.avg("after_checkins").alias("avg_after"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+CHECKINS_PER_YEAR_SQL = with_clean("visits") + "SELECT year, count(*) AS checkin_count FROM visits GROUP BY year"
+
+TOTAL_CHECKINS_SQL = with_clean("visits") + "SELECT count(*) AS total_checkins FROM visits"
+
+TOP_BUSINESSES_BY_CHECKINS_SQL = with_clean("visits", "clean_businesses") + """
+SELECT business_id, b.name, b.city, b.state, count(*) AS total_checkins
+FROM visits JOIN clean_businesses b USING (business_id) GROUP BY business_id, b.name, b.city, b.state
+ORDER BY total_checkins DESC, business_id LIMIT 50"""
+
+TOP_CITIES_BY_CHECKINS_SQL = with_clean("visits", "clean_businesses") + """
+SELECT b.city, count(*) AS total_checkins FROM visits JOIN clean_businesses b USING (business_id)
+WHERE b.city IS NOT NULL AND trim(b.city) <> '' GROUP BY b.city ORDER BY total_checkins DESC, b.city LIMIT 10"""
+
+MONTHLY_CHECKIN_GROWTH_SQL = with_clean("visits") + f"""
+, lead_ AS (SELECT business_id FROM visits GROUP BY business_id ORDER BY count(*) DESC, business_id LIMIT 50)
+, m AS (SELECT business_id, strftime(checkin_ts, '%Y-%m') AS month, count(*) AS checkin_count
+        FROM visits WHERE business_id IN (SELECT business_id FROM lead_) GROUP BY 1, 2)
+SELECT business_id, month, checkin_count, prev_count,
+       {_r("(checkin_count - prev_count) / prev_count * 100", 2)} AS growth_pct
+FROM (SELECT *, lag(checkin_count) OVER (PARTITION BY business_id ORDER BY month) AS prev_count FROM m)"""
+
+REVIEW_CONVERSION_SQL = with_clean("visits", "clean_reviews") + f"""
+, c AS (SELECT business_id, count(*) AS total_checkins FROM visits GROUP BY 1 HAVING count(*) >= 50)
+, r AS (SELECT business_id, count(*) AS total_reviews FROM clean_reviews GROUP BY 1)
+SELECT business_id, total_checkins, total_reviews, {_r("total_reviews / total_checkins", 4)} AS review_conversion_rate
+FROM c JOIN r USING (business_id) ORDER BY total_reviews / total_checkins DESC, business_id LIMIT 20"""
+
+CITY_LEADERBOARD_SQL = with_clean("clean_businesses", "clean_reviews", "visits") + f"""
+, r AS (SELECT business_id, count(*) AS rc, {_r("avg(stars)", 3)} AS ar FROM clean_reviews GROUP BY 1)
+, c AS (SELECT business_id, count(*) AS cc FROM visits GROUP BY 1)
+, base AS (SELECT b.business_id, b.name, b.city, b.state, coalesce(r.rc, 0) AS review_count,
+                  coalesce(r.ar, 0.0) AS avg_rating, coalesce(c.cc, 0) AS checkin_count
+           FROM clean_businesses b LEFT JOIN r USING (business_id) LEFT JOIN c USING (business_id))
+, s AS (SELECT *, {_r('''(percent_rank() OVER (PARTITION BY city ORDER BY review_count)
+                  + percent_rank() OVER (PARTITION BY city ORDER BY avg_rating)
+                  + percent_rank() OVER (PARTITION BY city ORDER BY checkin_count)) / 3''', 4)} AS score FROM base)
+, k AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY score DESC, business_id) AS city_rank FROM s)
+SELECT city, state, CAST(city_rank AS INTEGER) AS city_rank, business_id, name, review_count, avg_rating,
+       checkin_count, score FROM k WHERE city_rank <= 5"""
+
+_DROPOFF = with_clean("visits", "clean_reviews") + """
+, f AS (SELECT business_id, min(review_ts) AS first_review_ts FROM clean_reviews GROUP BY 1)
+, d AS (SELECT business_id, first_review_ts, count(*) FILTER (WHERE checkin_ts < first_review_ts) AS before_checkins,
+               count(*) FILTER (WHERE checkin_ts >= first_review_ts) AS after_checkins
+        FROM visits JOIN f USING (business_id) GROUP BY 1, 2)
+"""
+
+CHECKIN_DROPOFF_SQL = _DROPOFF + f"""SELECT business_id, first_review_ts, before_checkins, after_checkins,
+       {_r("(before_checkins - after_checkins) / (before_checkins + 1) * 100", 2)} AS dropoff_pct FROM d"""
+
+CHECKIN_DROPOFF_SUMMARY_SQL = _DROPOFF + """SELECT count(*) AS business_count,
+       avg((before_checkins - after_checkins) / (before_checkins + 1) * 100) AS avg_dropoff_pct,
+       avg(before_checkins) AS avg_before, avg(after_checkins) AS avg_after FROM d"""
+
+STREAM_DAILY_CHECKINS_SQL = with_clean("visits") + """
+SELECT business_id, checkin_date, count(*) AS visits FROM visits GROUP BY 1, 2"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import exact_mean, half_up
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
 
 
@@ -202,3 +204,88 @@ def spike_one_star_backlash(r: DataFrame, spikes: DataFrame, b: DataFrame, days:
     return ranked.select(
         "business_id", "name", "city", "one_star_pct_before", "one_star_pct_after", "one_star_increase"
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+# Bursts are stated here as the range self-join the window replaces.
+
+_SPIKES = with_clean("clean_reviews", "clean_businesses", "clean_reviewers", "reviewer_elite_years") + """
+, five AS (SELECT business_id, review_date FROM clean_reviews WHERE stars = 5)
+, spikes AS (SELECT s.business_id, s.review_date AS window_start, count(*) AS reviews_in_window
+             FROM (SELECT DISTINCT business_id, review_date FROM five) s
+             JOIN five f ON f.business_id = s.business_id AND f.review_date BETWEEN s.review_date AND s.review_date + 30
+             GROUP BY 1, 2 HAVING count(*) >= 10)
+, suspicious AS (SELECT business_id, b.name, b.city, b.state, b.stars, b.review_count, b.categories_text AS categories,
+                        max(reviews_in_window) AS max_spike_count, count(*) AS spike_periods
+                 FROM spikes JOIN clean_businesses b USING (business_id)
+                 GROUP BY business_id, b.name, b.city, b.state, b.stars, b.review_count, b.categories_text
+                 ORDER BY max_spike_count DESC, business_id LIMIT 50)
+, ghost AS (SELECT r.review_id, r.business_id, r.user_id, r.stars,
+                   CAST(r.review_date - u.joined_date AS INTEGER) AS account_age_days,
+                   CAST((CASE WHEN r.review_date - u.joined_date < 30 THEN 1 ELSE 0 END)
+                      + (CASE WHEN u.review_count <= 3 THEN 1 ELSE 0 END) + (CASE WHEN r.stars = 5 THEN 1 ELSE 0 END)
+                      + (CASE WHEN u.user_id NOT IN (SELECT user_id FROM reviewer_elite_years) THEN 1 ELSE 0 END)
+                      + (CASE WHEN u.fans = 0 THEN 1 ELSE 0 END) AS INTEGER) AS ghost_score
+            FROM clean_reviews r JOIN clean_reviewers u USING (user_id)
+            WHERE r.business_id IN (SELECT business_id FROM suspicious))
+, anchors AS (SELECT business_id, max(window_start) AS spike_date FROM spikes GROUP BY 1)
+, sides AS (SELECT r.business_id,
+                   avg(stars) FILTER (WHERE r.review_date - a.spike_date BETWEEN -180 AND -1) AS ab,
+                   count(*) FILTER (WHERE r.review_date - a.spike_date BETWEEN -180 AND -1) AS reviews_before,
+                   count(*) FILTER (WHERE r.review_date - a.spike_date BETWEEN -180 AND -1 AND stars = 1) AS ones_before,
+                   avg(stars) FILTER (WHERE r.review_date - a.spike_date BETWEEN 1 AND 180) AS aa,
+                   count(*) FILTER (WHERE r.review_date - a.spike_date BETWEEN 1 AND 180) AS reviews_after,
+                   count(*) FILTER (WHERE r.review_date - a.spike_date BETWEEN 1 AND 180 AND stars = 1) AS ones_after
+            FROM clean_reviews r JOIN anchors a USING (business_id) GROUP BY 1
+            HAVING reviews_before > 0 AND reviews_after > 0)
+"""
+
+FIVE_STAR_SPIKES_SQL = _SPIKES + "SELECT * FROM spikes"
+
+STREAM_FIVE_STAR_SPIKES_SQL = FIVE_STAR_SPIKES_SQL
+
+SUSPICIOUS_BUSINESSES_SQL = _SPIKES + "SELECT * FROM suspicious"
+
+SUSPICIOUS_DAILY_PATTERN_SQL = _SPIKES + f"""
+SELECT business_id, review_date, count(*) AS daily_reviews, count(*) FILTER (WHERE stars = 5) AS daily_5star,
+       {_r("avg(stars)", 2)} AS daily_avg_stars,
+       {_r("count(*) FILTER (WHERE stars = 5) / count(*) * 100", 1)} AS five_star_pct
+FROM clean_reviews WHERE business_id IN (SELECT business_id FROM suspicious ORDER BY max_spike_count DESC, business_id LIMIT 10)
+GROUP BY 1, 2"""
+
+GHOST_SCORES_SQL = _SPIKES + "SELECT * FROM ghost"
+
+GHOST_SCORE_DISTRIBUTION_SQL = _SPIKES + "SELECT ghost_score, count(*) AS review_count FROM ghost GROUP BY 1"
+
+TOP_GHOST_BUSINESSES_SQL = _SPIKES + """
+SELECT business_id, b.name, b.city, b.state, count(*) AS ghost_review_count, count(DISTINCT user_id) AS ghost_user_count
+FROM ghost JOIN clean_businesses b USING (business_id) WHERE ghost_score >= 4
+GROUP BY business_id, b.name, b.city, b.state ORDER BY ghost_review_count DESC, business_id LIMIT 20"""
+
+COORDINATED_USERS_SQL = _SPIKES + f"""
+SELECT g.user_id, u.name AS user_name, count(DISTINCT g.business_id) AS suspicious_biz_reviewed,
+       count(*) AS total_ghost_reviews, {_r("avg(g.stars)", 2)} AS avg_stars_given
+FROM ghost g LEFT JOIN clean_reviewers u USING (user_id) WHERE g.ghost_score >= 4
+GROUP BY g.user_id, u.name HAVING count(DISTINCT g.business_id) >= 2"""
+
+_CHANGE = f""", change AS (
+SELECT business_id, b.name, b.city, b.state, {_r("ab", 3)} AS avg_before, {_r("aa", 3)} AS avg_after,
+       {_r(f"{_r('aa', 3)} - {_r('ab', 3)}", 3)} AS rating_change, reviews_before, reviews_after,
+       reviews_after - reviews_before AS review_volume_change
+FROM sides JOIN clean_businesses b USING (business_id))
+"""
+
+SPIKE_RATING_CHANGE_SQL = _SPIKES + _CHANGE + "SELECT * FROM change"
+
+SPIKE_BACKLASH_SUMMARY_SQL = _SPIKES + _CHANGE + f"""
+SELECT {_r("avg(CAST(rating_change AS DECIMAL(20, 3)))", 3)} AS avg_rating_change,
+       count(*) FILTER (WHERE rating_change < 0) AS businesses_with_backlash,
+       count(*) FILTER (WHERE rating_change > 0) AS businesses_improved,
+       {_r("avg(CAST(review_volume_change AS DECIMAL(20, 0)))", 1)} AS avg_volume_change FROM change"""
+
+SPIKE_ONE_STAR_BACKLASH_SQL = _SPIKES + f"""
+, o AS (SELECT business_id, {_r("ones_before / reviews_before * 100", 2)} AS one_star_pct_before,
+               {_r("ones_after / reviews_after * 100", 2)} AS one_star_pct_after FROM sides)
+SELECT business_id, b.name, b.city, one_star_pct_before, one_star_pct_after,
+       {_r("one_star_pct_after - one_star_pct_before", 2)} AS one_star_increase
+FROM o JOIN clean_businesses b USING (business_id) ORDER BY one_star_increase DESC, business_id LIMIT 20"""

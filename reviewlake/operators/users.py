@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import half_up
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
 
 
@@ -181,3 +183,82 @@ def rating_evolution(r: DataFrame, offset: int = 2) -> DataFrame:
         half_up(F.avg("f"), 2).alias("avg_first_year_rating"),
         half_up(F.avg("l"), 2).alias("avg_later_year_rating"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+NEW_USERS_PER_YEAR_SQL = with_clean("clean_reviewers") + """
+SELECT CAST(year(joined_date) AS INTEGER) AS year, count(*) AS new_users FROM clean_reviewers
+WHERE joined_date IS NOT NULL GROUP BY 1"""
+
+TOP_REVIEWERS_SQL = with_clean("clean_reviewers") + """
+SELECT user_id, name, review_count FROM clean_reviewers ORDER BY review_count DESC NULLS LAST, user_id LIMIT 20"""
+
+TOP_USERS_BY_FANS_SQL = with_clean("clean_reviewers") + """
+SELECT user_id, name, fans, review_count FROM clean_reviewers ORDER BY fans DESC NULLS LAST, user_id LIMIT 20"""
+
+REVIEWER_ELITE_YEARS_SQL = with_clean("reviewer_elite_years") + "SELECT * FROM reviewer_elite_years"
+
+ELITE_USERS_PER_YEAR_SQL = with_clean("reviewer_elite_years") + """
+SELECT elite_year AS year, count(DISTINCT user_id) AS elite_users FROM reviewer_elite_years GROUP BY 1"""
+
+ELITE_RATIO_PER_YEAR_SQL = with_clean("reviewer_elite_years", "clean_reviewers") + f"""
+, e AS (SELECT elite_year AS year, count(DISTINCT user_id) AS elite_count FROM reviewer_elite_years GROUP BY 1)
+, b AS (SELECT e.year, e.elite_count, (SELECT count(*) FROM clean_reviewers
+          WHERE joined_date IS NOT NULL AND year(joined_date) <= e.year) AS base_users FROM e)
+SELECT year, elite_count, base_users - elite_count AS regular_count, base_users,
+       {_r("elite_count / base_users * 100", 2)} AS elite_ratio_pct FROM b WHERE base_users > 0"""
+
+SILENT_USERS_PER_YEAR_SQL = with_clean("clean_reviewers") + f"""
+SELECT CAST(year(joined_date) AS INTEGER) AS year, count(*) AS total_users,
+       count(*) FILTER (WHERE review_count = 0) AS silent_users,
+       {_r("count(*) FILTER (WHERE review_count = 0) / count(*) * 100", 2)} AS silent_proportion_pct
+FROM clean_reviewers WHERE joined_date IS NOT NULL GROUP BY 1"""
+
+TIPS_PER_YEAR_SQL = with_clean("clean_tips") + """
+SELECT CAST(year(tip_date) AS INTEGER) AS year, count(*) AS tips FROM clean_tips WHERE tip_date IS NOT NULL GROUP BY 1"""
+
+YEARLY_ACTIVITY_SQL = with_clean("clean_reviewers", "clean_reviews", "reviewer_elite_years", "clean_tips", "visits") + """
+, u AS (SELECT CAST(year(joined_date) AS INTEGER) AS year, 'new_users' AS m FROM clean_reviewers WHERE joined_date IS NOT NULL
+        UNION ALL SELECT CAST(year(review_date) AS INTEGER), 'reviews' FROM clean_reviews
+        UNION ALL SELECT elite_year, 'elite_users' FROM reviewer_elite_years
+        UNION ALL SELECT CAST(year(tip_date) AS INTEGER), 'tips' FROM clean_tips WHERE tip_date IS NOT NULL
+        UNION ALL SELECT year, 'checkins' FROM visits)
+SELECT year, count(*) FILTER (WHERE m = 'new_users') AS new_users, count(*) FILTER (WHERE m = 'reviews') AS reviews,
+       count(*) FILTER (WHERE m = 'elite_users') AS elite_users, count(*) FILTER (WHERE m = 'tips') AS tips,
+       count(*) FILTER (WHERE m = 'checkins') AS checkins
+FROM u GROUP BY year"""
+
+EARLY_ADOPTERS_SQL = with_clean("clean_reviewers") + """
+, q AS (SELECT min(review_count) AS threshold FROM (
+          SELECT review_count, cume_dist() OVER (ORDER BY review_count) AS cd FROM clean_reviewers
+          WHERE review_count IS NOT NULL) WHERE cd >= 0.75)
+SELECT user_id, name, CAST(year(joined_date) AS INTEGER) AS join_year, review_count, fans, average_stars
+FROM clean_reviewers, q WHERE joined_date IS NOT NULL AND year(joined_date) <= 2006 AND review_count >= q.threshold"""
+
+_DIVERSITY = with_clean("clean_reviews", "business_categories") + """
+, per AS (SELECT r.user_id, count(DISTINCT c.category) AS distinct_categories,
+                 count(DISTINCT r.review_id) AS total_reviews
+          FROM clean_reviews r JOIN business_categories c USING (business_id) GROUP BY r.user_id)
+, seg AS (SELECT *, CASE WHEN distinct_categories <= 5 THEN 'Low' WHEN distinct_categories <= 15 THEN 'Medium'
+                         ELSE 'High' END AS segment FROM per)
+"""
+
+USER_DIVERSITY_SQL = _DIVERSITY + """SELECT user_id, distinct_categories, total_reviews, segment FROM seg
+ORDER BY distinct_categories DESC, user_id LIMIT 20"""
+
+DIVERSITY_SEGMENTS_SQL = _DIVERSITY + "SELECT segment, count(*) AS user_count FROM seg GROUP BY segment"
+
+ELITE_IMPACT_SQL = with_clean("clean_reviewers", "reviewer_elite_years") + """
+SELECT CASE WHEN user_id IN (SELECT user_id FROM reviewer_elite_years) THEN 'elite' ELSE 'regular' END AS status,
+       count(*) AS user_count, avg(review_count) AS avg_review_count, avg(average_stars) AS avg_stars,
+       avg(fans) AS avg_fans, avg(useful) AS avg_useful
+FROM clean_reviewers GROUP BY 1"""
+
+RATING_EVOLUTION_SQL = with_clean("clean_reviews") + f"""
+, y AS (SELECT user_id, year(review_date) AS yr, avg(stars) AS a FROM clean_reviews GROUP BY 1, 2)
+, f AS (SELECT user_id, min(yr) AS fy FROM y GROUP BY 1)
+, p AS (SELECT f.user_id, y1.a AS fa, y2.a AS la FROM f JOIN y y1 ON y1.user_id = f.user_id AND y1.yr = f.fy
+        JOIN y y2 ON y2.user_id = f.user_id AND y2.yr = f.fy + 2)
+SELECT count(*) AS users_with_both_years, {_r("avg(fa)", 2)} AS avg_first_year_rating,
+       {_r("avg(la)", 2)} AS avg_later_year_rating FROM p"""

@@ -136,3 +136,29 @@ def chat_log_audit(log: DataFrame, default_limit: int = 50) -> DataFrame:
         "conv_id", "turn", topic_of(F.col("question")).alias("topic"), "sql",
         *audit_columns(F.col("sql"), default_limit),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _reply_sql(text: str) -> str:
+    t = _strip(text)
+    body = (f"CASE WHEN regexp_matches({t}, '(?is)```sql\\s*(.*?)```') "
+            f"THEN {_strip(f'regexp_extract({t}, ' + chr(39) + '(?is)```sql\\s*(.*?)```' + chr(39) + ', 1)')} "
+            f"ELSE {_strip(f'replace({t}, ' + chr(39) + '```' + chr(39) + ', ' + chr(39) + chr(39) + ')')} END")
+    for p in LEAD_INS:
+        quoted = p.replace("'", "''")
+        body = f"regexp_replace({body}, '(?i){quoted}', '')"
+    body = _strip(body)
+    cut = f"CASE WHEN strpos({body}, ';') > 0 THEN substr({body}, 1, strpos({body}, ';')) ELSE {body} || ';' END"
+    return f"CASE WHEN {t} IS NULL OR {t} = '' THEN NULL ELSE {_strip(cut)} END"
+
+
+_LOG = """WITH log AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, text FROM chat_log)
+"""
+
+EXTRACT_LOGGED_SQL_SQL = _LOG + f"""SELECT conv_id, turn, {_reply_sql("text")} AS sql FROM log WHERE role = 'assistant'"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import half_up
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
 
 LEVELS = ("Low Income", "Middle Income", "High Income", "Very High Income")
@@ -89,3 +91,47 @@ def review_volume_matrix(r: DataFrame, bi: DataFrame, from_year: int = 2015) ->
     return wide.select(
         "year", *[F.coalesce(F.col(f"`{lvl}`"), F.lit(0)).cast("bigint").alias(nm) for lvl, nm in zip(LEVELS, names)]
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+_INCOME = with_clean("clean_businesses", "zip_incomes", "clean_reviews") + """
+, bi AS (SELECT b.business_id, b.name, b.city, b.state, z.zip_code, z.median_income,
+                CASE WHEN z.median_income < 40000 THEN 'Low Income' WHEN z.median_income < 75000 THEN 'Middle Income'
+                     WHEN z.median_income < 120000 THEN 'High Income' ELSE 'Very High Income' END AS income_level,
+                b.stars, b.review_count, b.is_open, b.categories_text AS categories
+         FROM clean_businesses b JOIN zip_incomes z ON substr(b.postal_code, 1, 5) = z.zip_code
+         WHERE b.postal_code IS NOT NULL)
+, vol AS (SELECT CAST(year(r.review_date) AS INTEGER) AS year, bi.income_level, count(*) AS review_count,
+                 avg(r.stars) AS a FROM clean_reviews r JOIN bi USING (business_id)
+          WHERE year(r.review_date) >= 2015 GROUP BY 1, 2)
+"""
+
+BUSINESS_INCOME_SQL = _INCOME + "SELECT * FROM bi"
+
+INCOME_LEVEL_COUNTS_SQL = _INCOME + "SELECT income_level, count(*) AS business_count FROM bi GROUP BY 1"
+
+TOP_INCOME_ZIPS_SQL = _INCOME + "SELECT zip_code, median_income FROM zip_incomes ORDER BY median_income DESC, zip_code LIMIT 10"
+
+SURVIVAL_BY_INCOME_SQL = _INCOME + f"""
+SELECT income_level, count(*) AS total_businesses, count(*) FILTER (WHERE is_open = 1) AS open_businesses,
+       count(*) FILTER (WHERE is_open = 0) AS closed_businesses, {_r("avg(stars)", 2)} AS avg_stars,
+       {_r("avg(review_count)", 2)} AS avg_reviews,
+       {_r("count(*) FILTER (WHERE is_open = 1) / count(*) * 100", 2)} AS survival_rate_pct FROM bi GROUP BY 1"""
+
+INCOME_SURVIVAL_STUDY_SQL = SURVIVAL_BY_INCOME_SQL
+
+RATINGS_BY_INCOME_SQL = _INCOME + f"""
+SELECT income_level, count(*) AS restaurant_count, {_r("avg(stars)", 2)} AS avg_stars,
+       {_r("avg(review_count)", 2)} AS avg_review_count, {_r("avg(median_income)", 0)} AS avg_zip_income
+FROM bi WHERE contains(categories, 'Restaurant') GROUP BY 1"""
+
+REVIEW_VOLUME_BY_INCOME_SQL = _INCOME + f"""
+SELECT year, income_level, review_count, {_r("a", 2)} AS avg_rating FROM vol"""
+
+REVIEW_VOLUME_MATRIX_SQL = _INCOME + """
+SELECT year, CAST(coalesce(sum(review_count) FILTER (WHERE income_level = 'Low Income'), 0) AS BIGINT) AS low_income,
+       CAST(coalesce(sum(review_count) FILTER (WHERE income_level = 'Middle Income'), 0) AS BIGINT) AS middle_income,
+       CAST(coalesce(sum(review_count) FILTER (WHERE income_level = 'High Income'), 0) AS BIGINT) AS high_income,
+       CAST(coalesce(sum(review_count) FILTER (WHERE income_level = 'Very High Income'), 0) AS BIGINT) AS very_high_income
+FROM vol GROUP BY year"""

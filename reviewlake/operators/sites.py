@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import lexicons
 from reviewlake.functions.columns import exact_mean, half_up, tokens_delete
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
 
 CURSED, GOLDEN = "Cursed", "Golden"
@@ -185,3 +187,61 @@ def site_type_summary(sites: DataFrame, n: int = 10) -> DataFrame:
     return summary(_short_cursed(sites, n), CURSED, "closure_ratio").unionByName(
         summary(golden_locations(sites, n=n), GOLDEN, "survival_ratio")
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+_SITES = with_clean("clean_businesses", "clean_reviews") + f"""
+, sites AS (SELECT business_id, name, address || ', ' || city || ', ' || state || ', ' || postal_code AS full_address,
+                   is_open, stars, review_count, attributes FROM clean_businesses
+            WHERE contains(lower(categories_text), 'restaurant') AND trim(address) <> '' AND address IS NOT NULL
+              AND city IS NOT NULL AND state IS NOT NULL AND postal_code IS NOT NULL)
+, stats AS (SELECT full_address, count(*) AS total_businesses, count(*) FILTER (WHERE is_open = 0) AS closed_businesses,
+                   count(*) FILTER (WHERE is_open = 1) AS open_businesses, {_r("avg(stars)", 2)} AS avg_stars,
+                   {_r("avg(review_count)", 2)} AS avg_review_count FROM sites GROUP BY 1)
+, cursed AS (SELECT full_address, closed_businesses, total_businesses, open_businesses,
+                    {_r("closed_businesses / total_businesses", 2)} AS closure_ratio, avg_stars, avg_review_count
+             FROM stats WHERE closed_businesses >= 2)
+, golden AS (SELECT full_address, open_businesses, total_businesses, closed_businesses,
+                    {_r("open_businesses / total_businesses", 2)} AS survival_ratio, avg_stars, avg_review_count
+             FROM stats WHERE open_businesses >= 2)
+, worst AS (SELECT full_address FROM cursed ORDER BY closed_businesses DESC, closure_ratio DESC, total_businesses DESC,
+                   avg_stars ASC, full_address LIMIT 1)
+, low AS (SELECT s.full_address, s.name, s.business_id, r.review_id, r.stars, r.review_date, r.review_ts, r.text
+          FROM sites s JOIN clean_reviews r USING (business_id)
+          WHERE s.full_address = (SELECT full_address FROM worst) AND s.is_open = 0 AND r.stars <= 2)
+"""
+
+RESTAURANT_SITES_SQL = _SITES + "SELECT * FROM sites"
+
+CURSED_STOREFRONTS_SQL = _SITES + """SELECT * FROM cursed ORDER BY closed_businesses DESC, closure_ratio DESC,
+total_businesses DESC, avg_stars ASC, full_address LIMIT 10"""
+
+GOLDEN_LOCATIONS_SQL = _SITES + """SELECT * FROM golden ORDER BY open_businesses DESC, survival_ratio DESC,
+avg_stars DESC, avg_review_count DESC, full_address LIMIT 10"""
+
+SITE_LOW_STAR_REVIEWS_SQL = _SITES + """SELECT full_address, name, business_id, review_id, stars, review_date,
+substr(text, 1, 250) AS review_text_preview FROM low ORDER BY review_ts DESC, review_id LIMIT 20"""
+
+_STOP = ", ".join(f"'{w}'" for w in lexicons.COMPLAINT_STOPWORDS)
+
+SITE_COMPLAINT_KEYWORDS_SQL = _SITES + f"""SELECT word, count(*) AS freq FROM (
+  SELECT unnest(string_split(regexp_replace(lower(text), '[^a-z ]', '', 'g'), ' ')) AS word FROM low)
+WHERE length(word) >= 4 AND word NOT IN ({_STOP}) GROUP BY word ORDER BY freq DESC, word LIMIT 20"""
+
+SITE_TYPE_SUMMARY_SQL = _SITES + f"""
+, c10 AS (SELECT * FROM cursed ORDER BY closed_businesses DESC, closure_ratio DESC, total_businesses DESC, full_address LIMIT 10)
+, g10 AS (SELECT * FROM golden ORDER BY open_businesses DESC, survival_ratio DESC, avg_stars DESC, avg_review_count DESC,
+          full_address LIMIT 10)
+SELECT 'Cursed' AS location_type, count(*) AS addresses,
+       {_r("avg(total_businesses)", 2)} AS avg_total_businesses, {_r("avg(closed_businesses)", 2)} AS avg_closed_businesses,
+       {_r("avg(open_businesses)", 2)} AS avg_open_businesses,
+       {_r("avg(CAST(closure_ratio AS DECIMAL(20, 2)))", 2)} AS avg_extreme_ratio,
+       {_r("avg(CAST(avg_stars AS DECIMAL(20, 2)))", 2)} AS avg_stars,
+       {_r("avg(CAST(avg_review_count AS DECIMAL(20, 2)))", 2)} AS avg_review_count FROM c10
+UNION ALL
+SELECT 'Golden', count(*), {_r("avg(total_businesses)", 2)}, {_r("avg(closed_businesses)", 2)},
+       {_r("avg(open_businesses)", 2)}, {_r("avg(CAST(survival_ratio AS DECIMAL(20, 2)))", 2)},
+       {_r("avg(CAST(avg_stars AS DECIMAL(20, 2)))", 2)}, {_r("avg(CAST(avg_review_count AS DECIMAL(20, 2)))", 2)} FROM g10"""
+
+STOREFRONT_STUDY_SQL = SITE_TYPE_SUMMARY_SQL

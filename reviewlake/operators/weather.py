@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import lexicons
 from reviewlake.functions.columns import contains_any, exact_mean, half_up
+from reviewlake.sources.ingest import rounded as _r
+from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.checkins import visit_times
 from reviewlake.operators.common import pearson
 
@@ -152,3 +154,80 @@ def weather_correlations(daily_reviews: DataFrame, daily_visits: DataFrame) -> D
                           ("avg_stars", "wind_speed", "w")]).unionByName(
         rows(visits, [("daily_checkins", "temp_max_c", "ct"), ("daily_checkins", "precip_mm", "cp")])
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+_WEATHER = with_clean("clean_businesses", "clean_reviews", "visits", "observations") + f"""
+, scope_b AS (SELECT business_id FROM clean_businesses WHERE city = 'Philadelphia' AND state = 'PA'
+              AND contains(lower(categories_text), 'restaurant'))
+, scope AS (SELECT 'review' AS kind, business_id, review_id, stars, review_date AS event_date FROM clean_reviews
+            WHERE business_id IN (SELECT business_id FROM scope_b) AND year(review_date) = 2017
+            UNION ALL
+            SELECT 'checkin', business_id, CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), checkin_date FROM visits
+            WHERE business_id IN (SELECT business_id FROM scope_b) AND year(checkin_date) = 2017)
+, w0 AS (SELECT obs_date AS weather_date, {_r("(tmax_f - 32) * 5 / 9", 1)} AS temp_max_c,
+                {_r("(tmin_f - 32) * 5 / 9", 1)} AS temp_min_c, {_r("prcp_in * 25.4", 2)} AS precip_mm,
+                awnd AS wind_speed FROM observations WHERE station = 'ST-PHL-01' AND year(obs_date) = 2017)
+, w AS (SELECT *, CASE WHEN precip_mm >= 10 THEN 'Heavy Rain' WHEN temp_max_c >= 35 THEN 'Extreme Heat'
+                       WHEN temp_min_c <= -5 THEN 'Extreme Cold' WHEN wind_speed >= 10 THEN 'Strong Wind'
+                       ELSE 'Normal' END AS weather_label FROM w0)
+, daily AS (SELECT d.review_date, w.weather_label, w.temp_max_c, w.precip_mm, w.wind_speed, d.total_reviews,
+                   d.avg_stars, d.one_star_count, d.five_star_count, d.one_star_pct
+            FROM (SELECT event_date AS review_date, count(*) AS total_reviews, {_r("avg(stars)", 3)} AS avg_stars,
+                         count(*) FILTER (WHERE stars = 1) AS one_star_count,
+                         count(*) FILTER (WHERE stars = 5) AS five_star_count,
+                         {_r("count(*) FILTER (WHERE stars = 1) / count(*) * 100", 2)} AS one_star_pct
+                  FROM scope WHERE kind = 'review' GROUP BY 1) d
+            JOIN w ON w.weather_date = d.review_date)
+, dc AS (SELECT w.*, c.daily_checkins FROM (SELECT event_date, count(*) AS daily_checkins FROM scope
+          WHERE kind = 'checkin' GROUP BY 1) c JOIN w ON w.weather_date = c.event_date)
+"""
+
+CITY_YEAR_SCOPE_SQL = _WEATHER + "SELECT * FROM scope"
+
+LABEL_WEATHER_SQL = _WEATHER + """SELECT weather_date, temp_max_c, temp_min_c, precip_mm, wind_speed, weather_label
+FROM w"""
+
+WEATHER_LABEL_COUNTS_SQL = _WEATHER + "SELECT weather_label, count(*) AS days FROM w GROUP BY 1"
+
+DAILY_REVIEWS_WEATHER_SQL = _WEATHER + "SELECT * FROM daily"
+
+RATINGS_BY_WEATHER_SQL = _WEATHER + f"""
+SELECT weather_label, count(*) AS days, {_r("avg(total_reviews)", 1)} AS avg_daily_reviews,
+       {_r("avg(CAST(avg_stars AS DECIMAL(20, 3)))", 3)} AS avg_rating,
+       {_r("avg(CAST(one_star_pct AS DECIMAL(20, 2)))", 2)} AS avg_1star_pct FROM daily GROUP BY 1"""
+
+WEATHER_MOOD_STUDY_SQL = RATINGS_BY_WEATHER_SQL
+
+CHECKINS_BY_WEATHER_SQL = _WEATHER + f"""
+SELECT weather_label, count(*) AS days, {_r("avg(daily_checkins)", 1)} AS avg_daily_checkins,
+       {_r("stddev_samp(daily_checkins)", 1)} AS stddev_checkins FROM dc GROUP BY 1"""
+
+_GROUP = "(contains(lower(categories_text), '{}') OR contains(lower(categories_text), '{}') OR " \
+         "contains(lower(categories_text), '{}') OR contains(lower(categories_text), '{}'))"
+
+CATEGORY_CHECKINS_BY_WEATHER_SQL = _WEATHER + f"""
+, g AS (SELECT business_id, CASE WHEN {_GROUP.format('soup', 'hot pot', 'ramen', 'pho')} THEN 1 ELSE 0 END AS warm,
+               CASE WHEN {_GROUP.format('pizza', 'burgers', 'fast food', 'sandwiches')} THEN 1 ELSE 0 END AS comfort,
+               CASE WHEN {_GROUP.format('ice cream', 'food trucks', 'salad', 'juice bars')} THEN 1 ELSE 0 END AS outdoor
+        FROM clean_businesses)
+, perday AS (SELECT s.event_date, sum(warm) AS warm, sum(comfort) AS comfort, sum(outdoor) AS outdoor
+             FROM scope s JOIN g USING (business_id) WHERE s.kind = 'checkin' GROUP BY 1)
+SELECT w.weather_label, {_r("avg(warm)", 1)} AS avg_warm_food, {_r("avg(comfort)", 1)} AS avg_comfort_food,
+       {_r("avg(outdoor)", 1)} AS avg_outdoor_food
+FROM perday JOIN w ON w.weather_date = perday.event_date GROUP BY 1"""
+
+
+def _corr(y: str, x: str, src: str) -> str:
+    c = (f"(SELECT CASE WHEN regr_sxx({y}, {x}) = 0 OR regr_syy({y}, {x}) = 0 THEN NULL "
+         f"ELSE regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END FROM {src})")
+    return _r(c, 4)
+
+
+WEATHER_CORRELATIONS_SQL = _WEATHER + f"""
+SELECT 'avg_stars' AS measure, 'temp_max_c' AS weather_var, {_corr("avg_stars", "temp_max_c", "daily")} AS correlation
+UNION ALL SELECT 'avg_stars', 'precip_mm', {_corr("avg_stars", "precip_mm", "daily")}
+UNION ALL SELECT 'avg_stars', 'wind_speed', {_corr("avg_stars", "wind_speed", "daily")}
+UNION ALL SELECT 'daily_checkins', 'temp_max_c', {_corr("daily_checkins", "temp_max_c", "dc")}
+UNION ALL SELECT 'daily_checkins', 'precip_mm', {_corr("daily_checkins", "precip_mm", "dc")}"""

@@ -284,3 +284,13 @@ INGEST_REVIEWS_SQL = with_clean("clean_reviews") + "SELECT * FROM clean_reviews"
 INGEST_CHECKINS_SQL = with_clean("visits") + "SELECT * FROM visits"
 INGEST_TIPS_SQL = with_clean("clean_tips") + "SELECT * FROM clean_tips"
 INGEST_ZIP_INCOME_SQL = with_clean("zip_incomes") + "SELECT * FROM zip_incomes"
+
+CLEAN_TABLES_SQL["observations"] = r"""
+    SELECT DISTINCT station, CAST(date AS DATE) AS obs_date,
+        CASE WHEN regexp_full_match(trim(tmax), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(tmax) AS DOUBLE) END AS tmax_f,
+        CASE WHEN regexp_full_match(trim(tmin), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(tmin) AS DOUBLE) END AS tmin_f,
+        CASE WHEN regexp_full_match(trim(prcp), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(prcp) AS DOUBLE) END AS prcp_in,
+        CASE WHEN regexp_full_match(trim(awnd), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(awnd) AS DOUBLE) END AS awnd
+    FROM weather WHERE regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}') AND TRY_CAST(trim(date) AS DATE) IS NOT NULL"""
+
+INGEST_WEATHER_SQL = with_clean("observations") + "SELECT * FROM observations"

@@ -99,7 +99,7 @@ def top_chains_rated(spark, data_dir, n: int = 20):
 
 def top_five_star_businesses(spark, data_dir, n: int = 20):
     t = _t(spark, data_dir)
-    return B.top_five_star_businesses(t.reviews, t.businesses, n)
+    return B.top_five_star_businesses(t.review_facts, t.businesses, n)
 
 
 def category_frequency(spark, data_dir, n: int = 10):
@@ -128,12 +128,12 @@ def cuisine_star_distribution(spark, data_dir):
 
 def polarizing_businesses(spark, data_dir, min_reviews: int = 100, n: int = 20):
     t = _t(spark, data_dir)
-    return B.polarizing_businesses(t.reviews, t.businesses, min_reviews, n)
+    return B.polarizing_businesses(t.review_facts, t.businesses, min_reviews, n)
 
 
 def turnaround_businesses(spark, data_dir, as_of=None, days: int = 365, min_gain: float = 1.0, min_recent: int = 5):
     t = _t(spark, data_dir)
-    return B.turnaround_businesses(t.reviews, t.businesses, as_of, days, min_gain, min_recent)
+    return B.turnaround_businesses(t.review_facts, t.businesses, as_of, days, min_gain, min_recent)
 
 
 def search_businesses(spark, data_dir, category="mexican", city="philadelphia", reviews_over=500,
@@ -147,7 +147,7 @@ def top_rated_cities(spark, data_dir, min_businesses: int = 10, n: int = 10):
 
 def weekend_vs_weekday(spark, data_dir, category: str = "Nightlife"):
     t = _t(spark, data_dir)
-    return B.weekend_vs_weekday(t.reviews, t.businesses, category)
+    return B.weekend_vs_weekday(t.review_facts, t.businesses, category)
 
 
 def above_peer_rating(spark, data_dir, n: int = 20):
@@ -159,7 +159,7 @@ def below_peer_rating(spark, data_dir, n: int = 20):
 
 
 def star_distribution(spark, data_dir):
-    return B.star_distribution(_t(spark, data_dir).reviews)
+    return B.star_distribution(_t(spark, data_dir).review_facts)
 
 
 def length_rating_correlation(spark, data_dir):
@@ -167,21 +167,21 @@ def length_rating_correlation(spark, data_dir):
 
 
 def reviews_per_year(spark, data_dir):
-    return B.reviews_per_year(_t(spark, data_dir).reviews)
+    return B.reviews_per_year(_t(spark, data_dir).review_facts)
 
 
 def top_reviewers_per_year(spark, data_dir, k: int = 10):
     t = _t(spark, data_dir)
-    return B.top_reviewers_per_year(t.reviews, t.reviewers, k)
+    return B.top_reviewers_per_year(t.review_facts, t.reviewers, k)
 
 
 def review_vote_counts(spark, data_dir):
-    return B.review_vote_counts(_t(spark, data_dir).reviews)
+    return B.review_vote_counts(_t(spark, data_dir).review_facts)
 
 
 def cuisine_seasonality(spark, data_dir):
     t = _t(spark, data_dir)
-    return B.cuisine_seasonality(t.reviews, t.businesses)
+    return B.cuisine_seasonality(t.review_facts, t.businesses)
 
 
 # --- text ------------------------------------------------------------------------
@@ -257,7 +257,7 @@ def tips_per_year(spark, data_dir):
 
 def yearly_activity(spark, data_dir):
     t = _t(spark, data_dir)
-    return U.yearly_activity(t.reviewers, t.reviews, t.tips, t.visits)
+    return U.yearly_activity(t.reviewers, t.review_facts, t.tips, t.visits)
 
 
 def early_adopters(spark, data_dir, joined_by: int = 2006, quantile: float = 0.75):
@@ -270,12 +270,12 @@ def early_adopters_approx(spark, data_dir, joined_by: int = 2006, quantile: floa
 
 def user_diversity(spark, data_dir, n: int = 20):
     t = _t(spark, data_dir)
-    return U.user_diversity(t.reviews, t.businesses, n=n)
+    return U.user_diversity(t.review_facts, t.businesses, n=n)
 
 
 def diversity_segments(spark, data_dir):
     t = _t(spark, data_dir)
-    return U.diversity_segments(t.reviews, t.businesses)
+    return U.diversity_segments(t.review_facts, t.businesses)
 
 
 def elite_impact(spark, data_dir):
@@ -283,7 +283,7 @@ def elite_impact(spark, data_dir):
 
 
 def rating_evolution(spark, data_dir, offset: int = 2):
-    return U.rating_evolution(_t(spark, data_dir).reviews, offset)
+    return U.rating_evolution(_t(spark, data_dir).review_facts, offset)
 
 
 # --- check-ins ---------------------------------------------------------------------
@@ -314,12 +314,12 @@ def monthly_checkin_growth(spark, data_dir, n: int = 50):
 
 def review_conversion(spark, data_dir, min_checkins: int = 50, n: int = 20):
     t = _t(spark, data_dir)
-    return C.review_conversion(t.raw("checkin"), t.reviews, min_checkins, n)
+    return C.review_conversion(t.raw("checkin"), t.review_facts, min_checkins, n)
 
 
 def city_leaderboard_result(spark, data_dir, k: int = 5):
     t = _t(spark, data_dir)
-    return C.city_leaderboard(t.businesses, t.reviews, t.raw("checkin"), k)
+    return C.city_leaderboard(t.businesses, t.review_facts, t.raw("checkin"), k)
 
 
 def city_leaderboard(spark, data_dir, k: int = 5, out_dir: str | None = None):
@@ -332,23 +332,23 @@ def city_leaderboard(spark, data_dir, k: int = 5, out_dir: str | None = None):
 
 def checkin_dropoff(spark, data_dir):
     t = _t(spark, data_dir)
-    return C.checkin_dropoff(t.raw("checkin"), t.reviews)
+    return C.checkin_dropoff(t.raw("checkin"), t.review_facts)
 
 
 def checkin_dropoff_summary(spark, data_dir):
     t = _t(spark, data_dir)
-    return C.checkin_dropoff_summary(t.raw("checkin"), t.reviews)
+    return C.checkin_dropoff_summary(t.raw("checkin"), t.review_facts)
 
 
 # --- fraud -------------------------------------------------------------------------
 
 
 def five_star_spikes(spark, data_dir, days: int = 30, min_count: int = 10):
-    return Fr.five_star_spikes(_t(spark, data_dir).reviews, days, min_count)
+    return Fr.five_star_spikes(_t(spark, data_dir).review_facts, days, min_count)
 
 
 def _suspicious(t: ReviewTables, n: int = 50):
-    return Fr.suspicious_businesses(Fr.five_star_spikes(t.reviews), t.businesses, n)
+    return Fr.suspicious_businesses(Fr.five_star_spikes(t.review_facts), t.businesses, n)
 
 
 def suspicious_businesses(spark, data_dir, n: int = 50):
@@ -357,11 +357,11 @@ def suspicious_businesses(spark, data_dir, n: int = 50):
 
 def suspicious_daily_pattern(spark, data_dir, n: int = 10):
     t = _t(spark, data_dir)
-    return Fr.suspicious_daily_pattern(t.reviews, _suspicious(t), n)
+    return Fr.suspicious_daily_pattern(t.review_facts, _suspicious(t), n)
 
 
 def _ghost(t: ReviewTables):
-    return Fr.ghost_scores(t.reviews, t.reviewers, _suspicious(t))
+    return Fr.ghost_scores(t.review_facts, t.reviewers, _suspicious(t))
 
 
 def ghost_scores(spark, data_dir):
@@ -384,7 +384,7 @@ def coordinated_users(spark, data_dir, min_score: int = 4, min_businesses: int =
 
 def spike_rating_change(spark, data_dir, days: int = 180, anchor: str = "latest"):
     t = _t(spark, data_dir)
-    return Fr.spike_rating_change(t.reviews, Fr.five_star_spikes(t.reviews), t.businesses, days, anchor)
+    return Fr.spike_rating_change(t.review_facts, Fr.five_star_spikes(t.review_facts), t.businesses, days, anchor)
 
 
 def spike_backlash_summary(spark, data_dir):
@@ -393,14 +393,14 @@ def spike_backlash_summary(spark, data_dir):
 
 def spike_one_star_backlash(spark, data_dir, days: int = 180, n: int = 20):
     t = _t(spark, data_dir)
-    return Fr.spike_one_star_backlash(t.reviews, Fr.five_star_spikes(t.reviews), t.businesses, days, n)
+    return Fr.spike_one_star_backlash(t.review_facts, Fr.five_star_spikes(t.review_facts), t.businesses, days, n)
 
 
 # --- weather -------------------------------------------------------------------------
 
 
 def _scope(t: ReviewTables, city="Philadelphia", state="PA", year=2017):
-    return W.city_year_scope(t.businesses, t.reviews, t.raw("checkin"), city, state, year)
+    return W.city_year_scope(t.businesses, t.review_facts, t.raw("checkin"), city, state, year)
 
 
 def city_year_scope(spark, data_dir, city: str = "Philadelphia", state: str = "PA", year: int = 2017):
@@ -469,12 +469,12 @@ def ratings_by_income(spark, data_dir, category: str = "Restaurant"):
 
 def review_volume_by_income(spark, data_dir, from_year: int = 2015):
     t = _t(spark, data_dir)
-    return I.review_volume_by_income(t.reviews, _bi(t), from_year)
+    return I.review_volume_by_income(t.review_facts, _bi(t), from_year)
 
 
 def review_volume_matrix(spark, data_dir, from_year: int = 2015):
     t = _t(spark, data_dir)
-    return I.review_volume_matrix(t.reviews, _bi(t), from_year)
+    return I.review_volume_matrix(t.review_facts, _bi(t), from_year)
 
 
 # --- storefronts ----------------------------------------------------------------------------

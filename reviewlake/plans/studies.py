@@ -28,7 +28,7 @@ class _Run:
 def review_fraud_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = ReviewTables(spark, data_dir)
     run = _Run(spark, "review_fraud_study", out_dir)
-    reviews = run.save("reviews", t.reviews)
+    reviews = run.save("reviews", t.review_facts)
     users = run.save("reviewers", t.reviewers)
     businesses = run.save("businesses", t.businesses)
     spikes = run.save("five_star_spikes", Fr.five_star_spikes(reviews))
@@ -49,7 +49,7 @@ def weather_mood_study(spark: SparkSession, data_dir: str, city: str = "Philadel
     t = ReviewTables(spark, data_dir)
     run = _Run(spark, "weather_mood_study", out_dir)
     businesses = run.save("businesses", t.businesses)
-    scope = run.save("city_year_scope", W.city_year_scope(businesses, t.reviews, t.raw("checkin"), city, state, year))
+    scope = run.save("city_year_scope", W.city_year_scope(businesses, t.review_facts, t.raw("checkin"), city, state, year))
     days = run.save("label_weather", W.label_weather(t.observations, station, year))
     run.save("weather_label_counts", W.weather_label_counts(days))
     daily = run.save("daily_reviews_weather", W.daily_reviews_weather(scope, days))
@@ -68,8 +68,9 @@ def income_survival_study(spark: SparkSession, data_dir: str, out_dir: str | Non
     run.save("income_level_counts", I.income_level_counts(bi))
     run.save("top_income_zips", I.top_income_zips(incomes))
     run.save("ratings_by_income", I.ratings_by_income(bi))
-    run.save("review_volume_by_income", I.review_volume_by_income(t.reviews, bi))
-    run.save("review_volume_matrix", I.review_volume_matrix(t.reviews, bi))
+    reviews = t.review_facts
+    run.save("review_volume_by_income", I.review_volume_by_income(reviews, bi))
+    run.save("review_volume_matrix", I.review_volume_matrix(reviews, bi))
     return run.save("survival_by_income", I.survival_by_income(bi))
 
 

@@ -115,12 +115,31 @@ CLEAN_REVIEW_COLUMNS = [
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Valid reviews, one row per review_id. Repeated deliveries are exact
-    copies, so keeping any one of them is deterministic."""
+    copies, so a ``distinct`` over the clean columns collapses them; it plans
+    as a hash aggregate that can skip its map-side pass when keys are nearly
+    all unique, where de-duplicating on one key plans as a sort aggregate."""
     checked = review_checks(raw).filter(F.col("reason").isNull())
-    return checked.dropDuplicates(["review_id"]).select(
+    return checked.select(
         "review_id", "user_id", "business_id", F.col("stars").cast("int").alias("stars"),
         "useful", "funny", "cool", "text", "review_ts", F.to_date("review_ts").alias("review_date"),
-    )
+    ).distinct()
+
+
+FACT_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "review_ts", "review_date"]
+
+
+def clean_review_facts(raw: DataFrame) -> DataFrame:
+    """Clean reviews without their text, for analyses that never read it.
+
+    Repeated deliveries are exact copies, so ``distinct`` over these columns
+    collapses them exactly as de-duplicating on review_id does; it plans as
+    a hash aggregate over fixed-width keys, where ``dropDuplicates`` on one
+    key plans as a sort aggregate carrying every other column."""
+    checked = review_checks(raw).filter(F.col("reason").isNull())
+    return checked.select(
+        "review_id", "user_id", "business_id", F.col("stars").cast("int").alias("stars"),
+        "useful", "funny", "cool", "review_ts", F.to_date("review_ts").alias("review_date"),
+    ).distinct()
 
 
 def review_quarantine(raw: DataFrame) -> DataFrame:

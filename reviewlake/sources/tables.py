@@ -37,6 +37,11 @@ class ReviewTables:
     def reviews(self) -> DataFrame:
         return ingest.clean_reviews(self.raw("review"))
 
+    @cached_property
+    def review_facts(self) -> DataFrame:
+        """Clean reviews without text (see ``ingest.clean_review_facts``)."""
+        return ingest.clean_review_facts(self.raw("review"))
+
     @cached_property
     def reviewers(self) -> DataFrame:
         return ingest.clean_reviewers(self.raw("reviewer"))

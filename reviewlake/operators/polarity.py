@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import sample_score
+from reviewlake.session import shared_dir
 
 
 def labelled_reviews(r: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> DataFrame:
@@ -29,7 +30,7 @@ def labelled_reviews(r: DataFrame, seed: int = 42, train_fraction: float = 0.8)
     ).filter(F.col("label").isNotNull())
 
 
-def polarity_pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 20) -> Pipeline:
+def polarity_pipeline(num_features: int = 1 << 14, reg: float = 0.02, max_iter: int = 20) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="doc", outputCol="words", pattern="[^\\p{L}']+", toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
@@ -37,7 +38,7 @@ def polarity_pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter:
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, standardization=False,
                            elasticNetParam=0.0, maxIter=max_iter),
     ])
 
@@ -45,7 +46,10 @@ def polarity_pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter:
 def review_polarity_model(r: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> DataFrame:
     """Held-out labelled reviews with the probability of label 1 and the
     prediction (1 exactly when the probability is at least 0.5)."""
-    data = labelled_reviews(r, seed, train_fraction)
+    # Written once to the shared checkpoint folder: training makes several
+    # passes (class sizes, IDF, each optimiser step) and scoring one more.
+    shared_dir(r.sparkSession)
+    data = labelled_reviews(r, seed, train_fraction).checkpoint()
     train = data.filter("is_train")
     # Class weights balance positives and negatives: total / (2 x class size).
     sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("class_n"))

@@ -30,8 +30,8 @@ PREFIXED_DIALECT = {
         "rev_text": "text", "rev_date": "date", "rev_timestamp": "date",
     },
     "reviewer": {
-        "user_name": "name", "user_review_count": "review_count", "user_yelping_since": "member_since",
-        "yelping_since": "member_since", "user_useful": "useful", "user_funny": "funny",
+        "user_name": "name", "user_review_count": "review_count", "user_member_since": "member_since",
+        "user_useful": "useful", "user_funny": "funny",
         "user_cool": "cool", "user_elite": "elite", "user_friends": "friends", "user_fans": "fans",
         "user_average_stars": "average_stars",
     },
@@ -39,10 +39,11 @@ PREFIXED_DIALECT = {
 }
 
 
-def conform(df: DataFrame, entity: str) -> DataFrame:
+def conform(df: DataFrame, entity: str, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename a prefixed catalog dialect to the raw names and cast to the raw
-    schema; the dialect is detected from the columns, not the table name."""
-    renames = PREFIXED_DIALECT.get(entity, {})
+    schema; the dialect is detected from the columns, not the table name.
+    ``renames`` adds the caller's own column names to the known ones."""
+    renames = {**PREFIXED_DIALECT.get(entity, {}), **(renames or {})}
     for old, new in renames.items():
         if old in df.columns and new not in df.columns:
             df = df.withColumnRenamed(old, new)
@@ -69,9 +70,9 @@ def read_entity_json(spark: SparkSession, path: str, entity: str) -> DataFrame:
     return read_raw(spark, path, entity, fmt="json")
 
 
-def read_entity_table(spark: SparkSession, name: str, entity: str) -> DataFrame:
+def read_entity_table(spark: SparkSession, name: str, entity: str, renames: dict[str, str] | None = None) -> DataFrame:
     """Read a catalog table in either column dialect as the raw entity."""
-    return conform(spark.table(name), entity)
+    return conform(spark.table(name), entity, renames)
 
 
 # --- cleaners ---------------------------------------------------------------

@@ -223,3 +223,16 @@ def test_conversation_context_keeps_five_latest(spark):
     last = ctx[12]
     assert [c.question for c in last] == ["q1", "q2", "q3", "q4", "q5"]
     assert last[1].sql is None and last[0].sql == "SELECT 1;"
+
+
+def test_prefixed_catalog_dialect(spark):
+    from reviewlake.sources.ingest import clean_reviews, conform
+
+    # Made-up review in the prefixed column dialect.
+    df = spark.createDataFrame(
+        [("r1", "u1", "b1", 4, "nice", "2019-05-01 10:00:00", 1, 0, 0)],
+        "rev_id string, rev_user_id string, rev_business_id string, rev_stars int, rev_text string, "
+        "rev_timestamp string, rev_useful bigint, rev_funny bigint, rev_cool bigint",
+    )
+    row = clean_reviews(conform(df, "review")).first()
+    assert (row.review_id, row.business_id, row.stars, row.review_date) == ("r1", "b1", 4, dt.date(2019, 5, 1))

@@ -21,6 +21,7 @@ from reviewlake.functions.columns import (
     tokens_unicode,
 )
 from reviewlake.operators.common import stack_counts, top
+from reviewlake.sources.ingest import with_clean
 
 HIGH_NEGATIVE = "High Stars + Negative Words"
 LOW_POSITIVE = "Low Stars + Positive Words"
@@ -172,3 +173,37 @@ def menu_mentions(r: DataFrame, b: DataFrame, items=None, cuisine: str = "Chines
         .agg(F.count(F.lit(1)).alias("mention_count"))
     )
     return top(counts, n, F.desc("mention_count"), F.asc("item"))
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+_IN_SAMPLE = "CAST('0x' || substr(md5('42' || review_id), 1, 8) AS UBIGINT) < {f} * 4294967296.0"
+_NEG = " OR ".join(f"contains(text, '{w}')" for w in lexicons.MIXED_NEGATIVE_WORDS)
+_POS = " OR ".join(f"contains(text, '{w}')" for w in lexicons.MIXED_POSITIVE_WORDS)
+
+TOP_CUISINE_BUSINESSES_SQL = with_clean("clean_businesses") + """
+SELECT business_id, name, city, state, review_count, stars FROM clean_businesses
+WHERE contains(categories_text, 'Chinese') ORDER BY review_count DESC NULLS LAST, business_id LIMIT 20"""
+
+_MIXED = with_clean("clean_reviews") + f"""
+, m AS (SELECT review_id, stars, CASE WHEN stars >= 4 AND ({_NEG}) THEN '{HIGH_NEGATIVE}'
+                                      WHEN stars <= 2 AND ({_POS}) THEN '{LOW_POSITIVE}' END AS signal_type, text
+        FROM clean_reviews)
+"""
+
+MIXED_SIGNAL_REVIEWS_SQL = _MIXED + "SELECT * FROM m WHERE signal_type IS NOT NULL"
+
+MIXED_SIGNAL_COUNTS_SQL = _MIXED + f"""
+SELECT '{HIGH_NEGATIVE}' AS signal_type, count(*) FILTER (WHERE signal_type = '{HIGH_NEGATIVE}') AS review_count FROM m
+UNION ALL SELECT '{LOW_POSITIVE}', count(*) FILTER (WHERE signal_type = '{LOW_POSITIVE}') FROM m"""
+
+SAMPLE_REVIEWS_SQL = with_clean("clean_reviews") + f"""
+SELECT * FROM clean_reviews WHERE {_IN_SAMPLE.format(f=0.1)}"""
+
+_LEXICON = ", ".join(f"'{w}'" for w in lexicons.CLOUD_LEXICON)
+
+LEXICON_FREQUENCY_SQL = with_clean("clean_reviews") + f"""
+SELECT word, count(*) AS frequency FROM (
+  SELECT unnest(string_split(regexp_replace(lower(text), '[^a-z ]', '', 'g'), ' ')) AS word
+  FROM clean_reviews WHERE {_IN_SAMPLE.format(f=0.1)})
+WHERE word IN ({_LEXICON}) GROUP BY word ORDER BY frequency DESC, word LIMIT 30"""

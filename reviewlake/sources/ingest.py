@@ -314,3 +314,6 @@ CLEAN_TABLES_SQL["observations"] = r"""
     FROM weather WHERE regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}') AND TRY_CAST(trim(date) AS DATE) IS NOT NULL"""
 
 INGEST_WEATHER_SQL = with_clean("observations") + "SELECT * FROM observations"
+
+# The streaming ingest must end equal to the batch ingest of the same rows.
+STREAM_REVIEW_INGEST_SQL = INGEST_REVIEWS_SQL

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +49,15 @@ def build_session(master: str | None = None, app: str = "reviewlake", shuffle_pa
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and written tables.
 
-    It comes from ``spark.checkpoint.dir``. Only when a session has none (a
-    local run or a test) is a fresh private folder made and registered.
+    It comes from ``spark.checkpoint.dir``. A local session without one gets a
+    fresh private folder. On a cluster that would put every executor's files on
+    its own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="reviewlake-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", d)
     sc.setCheckpointDir(d)
@@ -71,5 +73,14 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
     return f"{root}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back: later steps
+    start from the files, also after an executor is lost, and read only the
+    columns they use."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)

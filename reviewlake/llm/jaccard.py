@@ -48,9 +48,15 @@ FREQUENT = 1_000_000
 LAST = np.uint64(1 << 63)
 
 
-def least_share(n: Column, m: Column, percent: int) -> Column:
-    """How many shingles similar sets of n and m shingles have in common at least."""
-    return F.ceil(percent * (n + m) / (100 + percent))
+PAIR = "set_id_a as a", "set_id_b as b"
+
+
+def _can_be_similar(percent: int) -> Column:
+    """False for pairs of sets that meet at a key which similar sets of their sizes needn't share:
+    what they must have in common leaves room for so many other shingles before it."""
+    n, m = F.col("n_a"), F.col("n_b")
+    common = F.ceil(percent * (n + m) / (100 + percent))
+    return (F.col("place_a") <= n - common) & (F.col("place_b") <= m - common)
 
 
 def text_shingles(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,8 +210,10 @@ def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataF
         .select("key", "least_own")
     )
     met = stored(posts.join(lists, "key").distinct(), "shared_keys")
-    hubs = met.filter("own = least_own").groupBy("key").agg(F.min("set_id").alias("b"))
-    first = met.select("key", F.col("set_id").alias("a")).join(hubs, "key").filter("a != b").select("a", "b").distinct()
+    hubs = met.filter("own = least_own").groupBy("key").agg(F.min(F.struct("set_id", "n", "place")).alias("hub"))
+    hubs = hubs.select("key", *[F.col("hub")[c].alias(f"{c}_b") for c in ("set_id", "n", "place")])
+    named = met.select("key", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place")])
+    first = named.join(hubs, "key").filter("set_id_a != set_id_b").filter(_can_be_similar(percent)).selectExpr(*PAIR).distinct()
 
     wanted = rows.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
     sets = stored(sets_of(docs, wanted.agg(F.min("doc_id").alias("doc_id")), k), "shingle_sets")
@@ -218,12 +226,10 @@ def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataF
     left = stored(grouped.join(open_lists.select("key"), "key", "left_semi"), "open_lists")
     a = left.select("key", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place", "g")])
     b = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "place", "g")])
-    share = least_share(F.col("n_a"), F.col("n_b"), percent)
     rest = (
         a.join(b, "key")
-        .filter((F.col("set_id_a") < F.col("set_id_b")) & (F.col("g_a") != F.col("g_b")))
-        .filter((F.col("place_a") <= F.col("n_a") - share) & (F.col("place_b") <= F.col("n_b") - share))
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+        .filter((F.col("set_id_a") < F.col("set_id_b")) & (F.col("g_a") != F.col("g_b")) & _can_be_similar(percent))
+        .selectExpr(*PAIR)
         .distinct()
     )
     more = stored(similar(rest, sets, percent), "late_links")

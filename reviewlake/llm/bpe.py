@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 from reviewlake.llm.textbytes import text_slices
 
 #: Words whose ids are remembered, and the length up to which they are.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_LENGTH = 40
 BLOCK_CHARS = 65_536
 #: str.split() also splits at these four control characters, which vocabularies treat as symbols.

@@ -45,9 +45,10 @@ def half_up(c: str | Column, scale: int) -> Column:
 
 
 def exact_mean(c: str | Column, scale: int) -> Column:
-    """Mean of values already rounded to ``scale`` places, summed as decimals
-    so that the result does not depend on summation order."""
-    return F.avg(col_(c).cast(f"decimal(20,{scale})"))
+    """Mean of values already rounded to ``scale`` places. They are summed as
+    decimals, so the order doesn't matter, and divided once, without rounding."""
+    c = col_(c)
+    return F.sum(c.cast(f"decimal(20,{scale})")).cast("double") / F.count(c)
 
 
 def category_list(c: str | Column) -> Column:

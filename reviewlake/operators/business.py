@@ -145,8 +145,17 @@ def cuisine_star_distribution(b: DataFrame) -> DataFrame:
 def polarizing_businesses(r: DataFrame, b: DataFrame, min_reviews: int = 100, n: int = 20) -> DataFrame:
     stats = (
         r.groupBy("business_id")
-        .agg(F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg"), F.stddev_samp("stars").alias("sd"))
+        .agg(F.count(F.lit(1)).alias("review_count"), F.sum("stars").alias("s"), F.sum(F.col("stars") * F.col("stars")).alias("s2"))
         .filter(F.col("review_count") >= min_reviews)
+        # From whole-number sums, so that equal spreads are equal numbers.
+        .withColumn("avg", F.col("s") / F.col("review_count"))
+        .withColumn(
+            "sd",
+            F.when(F.col("review_count") > 1, F.sqrt(
+                (F.col("review_count") * F.col("s2") - F.col("s") * F.col("s"))
+                / (F.col("review_count") * (F.col("review_count") - 1))
+            )),
+        )
     )
     joined = stats.join(b.select("business_id", "name", "city", "state"), "business_id")
     ranked = top(joined, n, F.desc_nulls_last("sd"), F.asc("business_id"))
@@ -165,15 +174,22 @@ def turnaround_businesses(r: DataFrame, b: DataFrame, as_of=None, days: int = 36
     dated = r.filter(F.col("review_date") <= as_of_col)
     recent = F.datediff(as_of_col, F.col("review_date")) <= days
     stats = dated.groupBy("business_id").agg(
-        F.avg("stars").alias("h"),
-        F.avg(F.when(recent, F.col("stars"))).alias("rc"),
+        F.sum("stars").alias("s"), F.count("stars").alias("n"),
+        F.sum(F.when(recent, F.col("stars"))).alias("recent_s"),
         F.count(F.when(recent, F.lit(1))).alias("recent_count"),
-    ).filter((F.col("recent_count") >= min_recent) & ((F.col("rc") - F.col("h")) >= min_gain))
+    )
+    # The gain over a common denominator, in whole numbers: a gain of exactly min_gain counts.
+    base = F.col("n") * F.col("recent_count")
+    gain = F.col("recent_s") * F.col("n") - F.col("s") * F.col("recent_count")
+    stats = stats.filter((F.col("recent_count") >= min_recent) & (gain >= min_gain * base)).select(
+        "business_id", "recent_count", (F.col("s") / F.col("n")).alias("h"),
+        (F.col("recent_s") / F.col("recent_count")).alias("rc"), (gain / base).alias("gain"),
+    )
     joined = stats.join(b.select("business_id", "name", "city", "state"), "business_id")
     return joined.select(
         "business_id", "name", "city", "state",
         half_up("h", 2).alias("historical_avg"), half_up("rc", 2).alias("recent_avg"),
-        half_up(F.col("rc") - F.col("h"), 2).alias("improvement"), "recent_count",
+        half_up("gain", 2).alias("improvement"), "recent_count",
     )
 
 

@@ -27,10 +27,12 @@ def visit_times(c: DataFrame) -> DataFrame:
 
 
 def visits_per_business(c: DataFrame) -> DataFrame:
+    """Visits of each business that has any."""
     return (
         visit_times(c)
         .groupBy("business_id")
         .agg(F.sum(F.size("times")).cast("bigint").alias("total_checkins"))
+        .filter("total_checkins > 0")
     )
 
 
@@ -42,6 +44,16 @@ def total_checkins(c: DataFrame) -> DataFrame:
     return visit_times(c).agg(F.coalesce(F.sum(F.size("times")), F.lit(0)).cast("bigint").alias("total_checkins"))
 
 
+
+def checkin_hour_profile(visits: DataFrame) -> DataFrame:
+    """Visits per business, weekday (1 is Sunday) and hour, with the business's
+    total on each of its rows, of which there are at most 168."""
+    cells = visits.groupBy("business_id", F.dayofweek("checkin_ts").alias("weekday"), "hour").agg(
+        F.count(F.lit(1)).alias("visits")
+    )
+    return cells.withColumn("total_visits", F.sum("visits").over(Window.partitionBy("business_id")))
+
+
 def top_businesses_by_checkins(c: DataFrame, b: DataFrame, n: int = 50) -> DataFrame:
     joined = visits_per_business(c).join(b.select("business_id", "name", "city", "state"), "business_id")
     ranked = top(joined, n, F.desc("total_checkins"), F.asc("business_id"))
@@ -70,7 +82,7 @@ def monthly_checkin_growth(c: DataFrame, visits: DataFrame, n: int = 50) -> Data
     prev = F.lag("checkin_count").over(Window.partitionBy("business_id").orderBy("month"))
     return monthly.withColumn("prev_count", prev).withColumn(
         "growth_pct",
-        half_up((F.col("checkin_count") - F.col("prev_count")) / F.col("prev_count") * 100, 2),
+        half_up((F.col("checkin_count") - F.col("prev_count")) * 100 / F.col("prev_count"), 2),
     )
 
 
@@ -137,7 +149,7 @@ def checkin_dropoff(c: DataFrame, r: DataFrame) -> DataFrame:
         "business_id", "first_review_ts", "before_checkins",
         (F.col("n") - F.col("before_checkins")).alias("after_checkins"),
         half_up(
-            (F.col("before_checkins") - (F.col("n") - F.col("before_checkins"))) / (F.col("before_checkins") + 1) * 100, 2
+            (F.col("before_checkins") - (F.col("n") - F.col("before_checkins"))) * 100 / (F.col("before_checkins") + 1), 2
         ).alias("dropoff_pct"),
     )
 
@@ -174,7 +186,7 @@ MONTHLY_CHECKIN_GROWTH_SQL = with_clean("visits") + f"""
 , m AS (SELECT business_id, strftime(checkin_ts, '%Y-%m') AS month, count(*) AS checkin_count
         FROM visits WHERE business_id IN (SELECT business_id FROM lead_) GROUP BY 1, 2)
 SELECT business_id, month, checkin_count, prev_count,
-       {_r("(checkin_count - prev_count) / prev_count * 100", 2)} AS growth_pct
+       {_r("(checkin_count - prev_count) * 100 / prev_count", 2)} AS growth_pct
 FROM (SELECT *, lag(checkin_count) OVER (PARTITION BY business_id ORDER BY month) AS prev_count FROM m)"""
 
 REVIEW_CONVERSION_SQL = with_clean("visits", "clean_reviews") + f"""
@@ -204,7 +216,7 @@ _DROPOFF = with_clean("visits", "clean_reviews") + """
 """
 
 CHECKIN_DROPOFF_SQL = _DROPOFF + f"""SELECT business_id, first_review_ts, before_checkins, after_checkins,
-       {_r("(before_checkins - after_checkins) / (before_checkins + 1) * 100", 2)} AS dropoff_pct FROM d"""
+       {_r("(before_checkins - after_checkins) * 100 / (before_checkins + 1)", 2)} AS dropoff_pct FROM d"""
 
 CHECKIN_DROPOFF_SUMMARY_SQL = _DROPOFF + """SELECT count(*) AS business_count,
        avg((before_checkins - after_checkins) / (before_checkins + 1) * 100) AS avg_dropoff_pct,

@@ -73,13 +73,13 @@ def suspicious_daily_pattern(r: DataFrame, suspicious: DataFrame, n: int = 10) -
         half_up(F.avg("stars"), 2).alias("daily_avg_stars"),
     )
     return daily.withColumn(
-        "five_star_pct", half_up(F.col("daily_5star") / F.col("daily_reviews") * 100, 1)
+        "five_star_pct", half_up(F.col("daily_5star") * 100 / F.col("daily_reviews"), 1)
     )
 
 
 def ghost_scores(r: DataFrame, u: DataFrame, suspicious: DataFrame) -> DataFrame:
     """Five throwaway-account flags per review of a suspicious business."""
-    ids = F.broadcast(suspicious.select("business_id"))
+    ids = suspicious.select("business_id")
     reviews = r.join(ids, "business_id", "left_semi").select("review_id", "business_id", "user_id", "stars", "review_date")
     users = u.select("user_id", "joined_date", F.col("review_count").alias("stored_count"), "elite_years", "fans")
     joined = reviews.join(users, "user_id")
@@ -194,8 +194,8 @@ def spike_backlash_summary(changes: DataFrame) -> DataFrame:
 def spike_one_star_backlash(r: DataFrame, spikes: DataFrame, b: DataFrame, days: int = 180, n: int = 20,
                             anchor: str = "latest") -> DataFrame:
     sides = _around_spike(r, spikes, days, anchor)
-    pb = half_up(F.col("ones_before") / F.col("reviews_before") * 100, 2)
-    pa = half_up(F.col("ones_after") / F.col("reviews_after") * 100, 2)
+    pb = half_up(F.col("ones_before") * 100 / F.col("reviews_before"), 2)
+    pa = half_up(F.col("ones_after") * 100 / F.col("reviews_after"), 2)
     out = sides.select("business_id", pb.alias("one_star_pct_before"), pa.alias("one_star_pct_after")).withColumn(
         "one_star_increase", half_up(F.col("one_star_pct_after") - F.col("one_star_pct_before"), 2)
     )
@@ -249,7 +249,7 @@ SUSPICIOUS_BUSINESSES_SQL = _SPIKES + "SELECT * FROM suspicious"
 SUSPICIOUS_DAILY_PATTERN_SQL = _SPIKES + f"""
 SELECT business_id, review_date, count(*) AS daily_reviews, count(*) FILTER (WHERE stars = 5) AS daily_5star,
        {_r("avg(stars)", 2)} AS daily_avg_stars,
-       {_r("count(*) FILTER (WHERE stars = 5) / count(*) * 100", 1)} AS five_star_pct
+       {_r("count(*) FILTER (WHERE stars = 5) * 100 / count(*)", 1)} AS five_star_pct
 FROM clean_reviews WHERE business_id IN (SELECT business_id FROM suspicious ORDER BY max_spike_count DESC, business_id LIMIT 10)
 GROUP BY 1, 2"""
 
@@ -284,8 +284,8 @@ SELECT {_r("avg(CAST(rating_change AS DECIMAL(20, 3)))", 3)} AS avg_rating_chang
        {_r("avg(CAST(review_volume_change AS DECIMAL(20, 0)))", 1)} AS avg_volume_change FROM change"""
 
 SPIKE_ONE_STAR_BACKLASH_SQL = _SPIKES + f"""
-, o AS (SELECT business_id, {_r("ones_before / reviews_before * 100", 2)} AS one_star_pct_before,
-               {_r("ones_after / reviews_after * 100", 2)} AS one_star_pct_after FROM sides)
+, o AS (SELECT business_id, {_r("ones_before * 100 / reviews_before", 2)} AS one_star_pct_before,
+               {_r("ones_after * 100 / reviews_after", 2)} AS one_star_pct_after FROM sides)
 SELECT business_id, b.name, b.city, one_star_pct_before, one_star_pct_after,
        {_r("one_star_pct_after - one_star_pct_before", 2)} AS one_star_increase
 FROM o JOIN clean_businesses b USING (business_id) ORDER BY one_star_increase DESC, business_id LIMIT 20"""

@@ -1,6 +1,6 @@
 """Neighbourhood-income study: businesses matched to census median income
 by ZIP code. ZIP incomes are bounded by the number of US ZIP areas (about
-33,000), so that side is broadcast."""
+33,000), so Spark broadcasts that side."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def income_level(income, bounds=(40000, 75000, 120000)):
 
 def business_income(b: DataFrame, incomes: DataFrame, bounds=(40000, 75000, 120000)) -> DataFrame:
     zipped = b.filter(F.col("postal_code").isNotNull()).withColumn("zip_code", F.substring("postal_code", 1, 5))
-    joined = zipped.join(F.broadcast(incomes.select("zip_code", "median_income")), "zip_code")
+    joined = zipped.join(incomes.select("zip_code", "median_income"), "zip_code")
     return joined.select(
         "business_id", "name", "city", "state", "zip_code", "median_income",
         income_level(F.col("median_income"), bounds).alias("income_level"), "stars", "review_count", "is_open",
@@ -53,7 +53,7 @@ def survival_by_income(bi: DataFrame, category: str | None = None) -> DataFrame:
         half_up(F.avg("stars"), 2).alias("avg_stars"),
         half_up(F.avg("review_count"), 2).alias("avg_reviews"),
     ).withColumn(
-        "survival_rate_pct", half_up(F.col("open_businesses") / F.col("total_businesses") * 100, 2)
+        "survival_rate_pct", half_up(F.col("open_businesses") * 100 / F.col("total_businesses"), 2)
     )
 
 
@@ -117,7 +117,7 @@ SURVIVAL_BY_INCOME_SQL = _INCOME + f"""
 SELECT income_level, count(*) AS total_businesses, count(*) FILTER (WHERE is_open = 1) AS open_businesses,
        count(*) FILTER (WHERE is_open = 0) AS closed_businesses, {_r("avg(stars)", 2)} AS avg_stars,
        {_r("avg(review_count)", 2)} AS avg_reviews,
-       {_r("count(*) FILTER (WHERE is_open = 1) / count(*) * 100", 2)} AS survival_rate_pct FROM bi GROUP BY 1"""
+       {_r("count(*) FILTER (WHERE is_open = 1) * 100 / count(*)", 2)} AS survival_rate_pct FROM bi GROUP BY 1"""
 
 INCOME_SURVIVAL_STUDY_SQL = SURVIVAL_BY_INCOME_SQL
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import sample_score
-from reviewlake.session import shared_dir
+from reviewlake.session import stored
 
 
 def labelled_reviews(r: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> DataFrame:
@@ -30,35 +30,32 @@ def labelled_reviews(r: DataFrame, seed: int = 42, train_fraction: float = 0.8)
     ).filter(F.col("label").isNotNull())
 
 
-def polarity_pipeline(num_features: int = 1 << 14, reg: float = 0.02, max_iter: int = 20) -> Pipeline:
+def text_features(num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="doc", outputCol="words", pattern="[^\\p{L}']+", toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features),
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, standardization=False,
-                           elasticNetParam=0.0, maxIter=max_iter),
     ])
 
 
 def review_polarity_model(r: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> DataFrame:
     """Held-out labelled reviews with the probability of label 1 and the
     prediction (1 exactly when the probability is at least 0.5)."""
-    # Written once to the shared checkpoint folder: training makes several
-    # passes (class sizes, IDF, each optimiser step) and scoring one more.
-    shared_dir(r.sparkSession)
-    data = labelled_reviews(r, seed, train_fraction).checkpoint()
+    # Texts are tokenised and hashed once; the passes of the fit read the stored vectors.
+    texts = labelled_reviews(r, seed, train_fraction)
+    data = stored(text_features().fit(texts).transform(texts).select("review_id", "label", "is_train", "tf"), "polarity")
     train = data.filter("is_train")
     # Class weights balance positives and negatives: total / (2 x class size).
-    sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("class_n"))
-    total = train.count()
-    weighted = train.join(F.broadcast(sizes), "label").withColumn(
-        "weight", F.lit(float(total)) / (2.0 * F.col("class_n"))
-    )
-    model = polarity_pipeline().fit(weighted)
-    scored = model.transform(data.filter(~F.col("is_train")))
+    sizes = {row["label"]: row["count"] for row in train.groupBy("label").count().collect()}
+    weight = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, sum(sizes.values()) / (2.0 * n))])
+    fitted = Pipeline(stages=[
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.02,
+                           standardization=False, elasticNetParam=0.0, maxIter=20),
+    ]).fit(train.withColumn("weight", weight[F.col("label")]))
+    scored = fitted.transform(data.filter(~F.col("is_train")))
     p = vector_to_array("probability")[1]
     return scored.select(
         "review_id", F.col("label").cast("int").alias("label"), p.alias("probability"),

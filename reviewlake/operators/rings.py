@@ -2,13 +2,8 @@
 which two accounts are linked when both left a high ghost-score review at
 the same suspicious business.
 
-Components are found by min-label propagation over the bipartite
-user-business edge list, entirely in DataFrames: each round moves every
-account's smallest known label to its businesses and back. The label table
-is checkpointed to the shared folder each round, so lineage stays short and
-a lost executor recomputes one round, not the whole history. A business
-reviewed by a very large share of accounts is one hash-aggregated key; its
-minimum is combined map-side, so no task holds all of its edges.
+Accounts and businesses are the nodes of one graph, so a business with very
+many accounts adds one edge per account, never pairs of them.
 """
 
 from __future__ import annotations
@@ -16,39 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import shared_dir
+from reviewlake.operators.components import connected_components
+from reviewlake.session import stored
 
 
 def ring_edges(scores: DataFrame, min_score: int = 4) -> DataFrame:
     return scores.filter(F.col("ghost_score") >= min_score).select("user_id", "business_id").distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(user_id, ring_id) with ring_id the smallest user_id of the component."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        biz = edges.join(labels, "user_id").groupBy("business_id").agg(F.min("label").alias("blabel"))
-        pulled = edges.join(biz, "business_id").groupBy("user_id").agg(F.min("blabel").alias("pulled"))
-        new = (
-            labels.join(pulled, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("pulled", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
-        )
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("user_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"ring labels did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "ring_id")
-
-
-def ghost_user_rings(scores: DataFrame, min_score: int = 4, max_rounds: int = 100) -> DataFrame:
-    edges = ring_edges(scores, min_score)
-    labels = connected_labels(edges, max_rounds)
+    marked = edges.select(F.concat(F.lit("u"), "user_id").alias("a"), F.concat(F.lit("b"), "business_id").alias("b"))
+    groups = stored(connected_components(marked), "ring_nodes")
+    users = groups.filter(F.col("node").startswith("u")).select(F.expr("substring(node, 2)").alias("user_id"), "component")
+    names = users.groupBy("component").agg(F.min("user_id").alias("ring_id"))
+    return users.join(names, "component").select("user_id", "ring_id")
+
+
+def ghost_user_rings(scores: DataFrame, min_score: int = 4) -> DataFrame:
+    edges = stored(ring_edges(scores, min_score), "ring_edges")
+    labels = stored(connected_labels(edges), "ring_labels")
     sizes = labels.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size"))
     businesses = (
         edges.join(labels, "user_id")

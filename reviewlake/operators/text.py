@@ -157,6 +157,26 @@ def top_cuisine_businesses(b: DataFrame, cuisine: str = "Chinese", n: int = 20)
     return top(hits, n, F.desc_nulls_last("review_count"), F.asc("business_id"))
 
 
+
+def tip_sentiment_by_business(tips: DataFrame, r: DataFrame, positive=None, negative=None) -> DataFrame:
+    """Shares of a business's tips with positive and negative words, beside its
+    reviews. Tips and reviews are counted per business before they are joined."""
+    words = tokens_space("text")
+
+    def share(lexicon):
+        return F.count_if(F.arrays_overlap(words, F.array(*map(F.lit, lexicon)))) / F.count(F.lit(1))
+
+    per_business = tips.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("tips"),
+        share(positive or lexicons.MIXED_POSITIVE_WORDS).alias("positive_share"),
+        share(negative or lexicons.MIXED_NEGATIVE_WORDS).alias("negative_share"),
+    )
+    ratings = r.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("review_count"), (F.sum("stars") / F.count("stars")).alias("avg_stars")
+    )
+    return per_business.join(ratings, "business_id", "left").fillna(0, ["review_count"])
+
+
 def menu_mentions(r: DataFrame, b: DataFrame, items=None, cuisine: str = "Chinese", n: int = 20,
                   top_businesses: int = 20, phrases: bool = True) -> DataFrame:
     """Dish mentions in reviews of the top businesses of a cuisine. The

@@ -55,7 +55,7 @@ def elite_ratio_per_year(u: DataFrame, base: str = "cumulative") -> DataFrame:
     )
     return out.select(
         "year", "elite_count", (F.col("base_users") - F.col("elite_count")).alias("regular_count"), "base_users",
-        half_up(F.col("elite_count") / F.col("base_users") * 100, 2).alias("elite_ratio_pct"),
+        half_up(F.col("elite_count") * 100 / F.col("base_users"), 2).alias("elite_ratio_pct"),
     )
 
 
@@ -64,7 +64,7 @@ def silent_users_per_year(u: DataFrame) -> DataFrame:
         u.filter(F.col("joined_date").isNotNull())
         .groupBy(F.year("joined_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("total_users"), F.count_if(F.col("review_count") == 0).alias("silent_users"))
-        .withColumn("silent_proportion_pct", half_up(F.col("silent_users") / F.col("total_users") * 100, 2))
+        .withColumn("silent_proportion_pct", half_up(F.col("silent_users") * 100 / F.col("total_users"), 2))
     )
 
 
@@ -156,6 +156,34 @@ def diversity_segments(r: DataFrame, b: DataFrame, bounds=(5, 15)) -> DataFrame:
     )
 
 
+
+def _with_rank(df: DataFrame, value: str, rank: str) -> DataFrame:
+    """Adds 1 plus the number of rows with a larger value. Only the distinct
+    values are put in order, with how often each occurs."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    above = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(value, (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias(rank))
+    return df.join(ranks, value)
+
+
+def user_friend_reach(raw_users: DataFrame, r: DataFrame) -> DataFrame:
+    """Per user: listed friends, the reviews these wrote, and the user's rank by both."""
+    listed = F.transform(F.split("friends", ","), lambda f: F.trim(f))
+    kept = F.filter(F.array_distinct(listed), lambda f: (f != "") & (f != "None") & (f != F.col("user_id")))
+    users = raw_users.select("user_id", F.coalesce(kept, F.array().cast("array<string>")).alias("friend_ids"))
+    written = r.groupBy("user_id").agg(F.count(F.lit(1)).alias("written")).withColumnRenamed("user_id", "friend")
+    reach = (
+        users.select("user_id", F.explode("friend_ids").alias("friend"))
+        .join(written, "friend")
+        .groupBy("user_id")
+        .agg(F.sum("written").alias("friend_reviews"))
+    )
+    each = users.select("user_id", F.size("friend_ids").cast("bigint").alias("friends"))
+    each = each.join(reach, "user_id", "left").fillna(0, ["friend_reviews"])
+    ranked = _with_rank(_with_rank(each, "friends", "friend_rank"), "friend_reviews", "review_rank")
+    return ranked.select("user_id", "friends", "friend_reviews", "friend_rank", "review_rank")
+
+
 def elite_impact(u: DataFrame) -> DataFrame:
     status = F.when(F.size("elite_years") > 0, F.lit("elite")).otherwise(F.lit("regular"))
     return u.groupBy(status.alias("status")).agg(
@@ -207,12 +235,12 @@ ELITE_RATIO_PER_YEAR_SQL = with_clean("reviewer_elite_years", "clean_reviewers")
 , b AS (SELECT e.year, e.elite_count, (SELECT count(*) FROM clean_reviewers
           WHERE joined_date IS NOT NULL AND year(joined_date) <= e.year) AS base_users FROM e)
 SELECT year, elite_count, base_users - elite_count AS regular_count, base_users,
-       {_r("elite_count / base_users * 100", 2)} AS elite_ratio_pct FROM b WHERE base_users > 0"""
+       {_r("elite_count * 100 / base_users", 2)} AS elite_ratio_pct FROM b WHERE base_users > 0"""
 
 SILENT_USERS_PER_YEAR_SQL = with_clean("clean_reviewers") + f"""
 SELECT CAST(year(joined_date) AS INTEGER) AS year, count(*) AS total_users,
        count(*) FILTER (WHERE review_count = 0) AS silent_users,
-       {_r("count(*) FILTER (WHERE review_count = 0) / count(*) * 100", 2)} AS silent_proportion_pct
+       {_r("count(*) FILTER (WHERE review_count = 0) * 100 / count(*)", 2)} AS silent_proportion_pct
 FROM clean_reviewers WHERE joined_date IS NOT NULL GROUP BY 1"""
 
 TIPS_PER_YEAR_SQL = with_clean("clean_tips") + """

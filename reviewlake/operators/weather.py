@@ -80,7 +80,7 @@ def daily_reviews_weather(scope: DataFrame, w: DataFrame) -> DataFrame:
         half_up(F.avg("stars"), 3).alias("avg_stars"),
         F.count_if(F.col("stars") == 1).alias("one_star_count"),
         F.count_if(F.col("stars") == 5).alias("five_star_count"),
-    ).withColumn("one_star_pct", half_up(F.col("one_star_count") / F.col("total_reviews") * 100, 2))
+    ).withColumn("one_star_pct", half_up(F.col("one_star_count") * 100 / F.col("total_reviews"), 2))
     weather = F.broadcast(w.select(F.col("weather_date").alias("review_date"), "weather_label", "temp_max_c",
                                    "precip_mm", "wind_speed"))
     return daily.join(weather, "review_date").select(
@@ -177,7 +177,7 @@ _WEATHER = with_clean("clean_businesses", "clean_reviews", "visits", "observatio
             FROM (SELECT event_date AS review_date, count(*) AS total_reviews, {_r("avg(stars)", 3)} AS avg_stars,
                          count(*) FILTER (WHERE stars = 1) AS one_star_count,
                          count(*) FILTER (WHERE stars = 5) AS five_star_count,
-                         {_r("count(*) FILTER (WHERE stars = 1) / count(*) * 100", 2)} AS one_star_pct
+                         {_r("count(*) FILTER (WHERE stars = 1) * 100 / count(*)", 2)} AS one_star_pct
                   FROM scope WHERE kind = 'review' GROUP BY 1) d
             JOIN w ON w.weather_date = d.review_date)
 , dc AS (SELECT w.*, c.daily_checkins FROM (SELECT event_date, count(*) AS daily_checkins FROM scope

@@ -67,7 +67,7 @@ def reviewer_elite_years(spark, data_dir):
 
 
 def review_tokens(spark, data_dir):
-    return T.review_tokens(_t(spark, data_dir).reviews)
+    return T.review_tokens(_t(spark, data_dir).reviews_with("text"))
 
 
 def cuisine_tags(spark, data_dir):
@@ -81,8 +81,8 @@ def sample_reviews(spark, data_dir, fraction: float = 0.1, seed: int = 42):
 # --- businesses and ratings ----------------------------------------------------
 
 
-def top_cities(spark, data_dir, n: int = 10):
-    return B.top_cities(_t(spark, data_dir).businesses, n)
+def top_cities(spark, data_dir, n: int = 10, keys: tuple[str, ...] = ("city", "state")):
+    return B.top_cities(_t(spark, data_dir).businesses, n, keys)
 
 
 def top_states(spark, data_dir, n: int = 5):
@@ -99,7 +99,7 @@ def top_chains_rated(spark, data_dir, n: int = 20):
 
 def top_five_star_businesses(spark, data_dir, n: int = 20):
     t = _t(spark, data_dir)
-    return B.top_five_star_businesses(t.review_facts, t.businesses, n)
+    return B.top_five_star_businesses(t.reviews_with("business_id", "stars"), t.businesses, n)
 
 
 def category_frequency(spark, data_dir, n: int = 10):
@@ -128,17 +128,19 @@ def cuisine_star_distribution(spark, data_dir):
 
 def polarizing_businesses(spark, data_dir, min_reviews: int = 100, n: int = 20):
     t = _t(spark, data_dir)
-    return B.polarizing_businesses(t.review_facts, t.businesses, min_reviews, n)
+    return B.polarizing_businesses(t.reviews_with("business_id", "stars"), t.businesses, min_reviews, n)
 
 
 def turnaround_businesses(spark, data_dir, as_of=None, days: int = 365, min_gain: float = 1.0, min_recent: int = 5):
     t = _t(spark, data_dir)
-    return B.turnaround_businesses(t.review_facts, t.businesses, as_of, days, min_gain, min_recent)
+    return B.turnaround_businesses(t.reviews_with("business_id", "stars", "review_date"), t.businesses, as_of, days, min_gain, min_recent)
 
 
 def search_businesses(spark, data_dir, category="mexican", city="philadelphia", reviews_over=500,
-                      open_only=False, n=5):
-    return B.search_businesses(_t(spark, data_dir).businesses, category, city, reviews_over, open_only, n)
+                      open_only=False, n=5, order_by="rating"):
+    return B.search_businesses(
+        _t(spark, data_dir).businesses, category, city, reviews_over, open_only, n, order_by
+    )
 
 
 def top_rated_cities(spark, data_dir, min_businesses: int = 10, n: int = 10):
@@ -147,7 +149,7 @@ def top_rated_cities(spark, data_dir, min_businesses: int = 10, n: int = 10):
 
 def weekend_vs_weekday(spark, data_dir, category: str = "Nightlife"):
     t = _t(spark, data_dir)
-    return B.weekend_vs_weekday(t.review_facts, t.businesses, category)
+    return B.weekend_vs_weekday(t.reviews_with("business_id", "stars", "review_date"), t.businesses, category)
 
 
 def above_peer_rating(spark, data_dir, n: int = 20):
@@ -159,69 +161,69 @@ def below_peer_rating(spark, data_dir, n: int = 20):
 
 
 def star_distribution(spark, data_dir):
-    return B.star_distribution(_t(spark, data_dir).review_facts)
+    return B.star_distribution(_t(spark, data_dir).reviews_with("stars"))
 
 
 def length_rating_correlation(spark, data_dir):
-    return B.length_rating_correlation(_t(spark, data_dir).reviews)
+    return B.length_rating_correlation(_t(spark, data_dir).reviews_with("stars", "text"))
 
 
 def reviews_per_year(spark, data_dir):
-    return B.reviews_per_year(_t(spark, data_dir).review_facts)
+    return B.reviews_per_year(_t(spark, data_dir).reviews_with("review_date"))
 
 
 def top_reviewers_per_year(spark, data_dir, k: int = 10):
     t = _t(spark, data_dir)
-    return B.top_reviewers_per_year(t.review_facts, t.reviewers, k)
+    return B.top_reviewers_per_year(t.reviews_with("user_id", "review_date"), t.reviewers, k)
 
 
 def review_vote_counts(spark, data_dir):
-    return B.review_vote_counts(_t(spark, data_dir).review_facts)
+    return B.review_vote_counts(_t(spark, data_dir).reviews_with("useful", "funny", "cool"))
 
 
 def cuisine_seasonality(spark, data_dir):
     t = _t(spark, data_dir)
-    return B.cuisine_seasonality(t.review_facts, t.businesses)
+    return B.cuisine_seasonality(t.reviews_with("business_id", "review_date"), t.businesses)
 
 
 # --- text ------------------------------------------------------------------------
 
 
-def top_words(spark, data_dir, n: int = 20):
-    return T.top_words(_t(spark, data_dir).reviews, n=n)
+def top_words(spark, data_dir, n: int = 20, stopwords=None):
+    return T.top_words(_t(spark, data_dir).reviews_with("text"), n=n, stopwords=stopwords)
 
 
-def top_words_by_sentiment(spark, data_dir, n: int = 10):
-    return T.top_words_by_sentiment(_t(spark, data_dir).reviews, n=n)
+def top_words_by_sentiment(spark, data_dir, n: int = 10, stopwords=None):
+    return T.top_words_by_sentiment(_t(spark, data_dir).reviews_with("stars", "text"), n=n, stopwords=stopwords)
 
 
-def top_bigrams(spark, data_dir, k: int = 15):
-    return T.top_bigrams(_t(spark, data_dir).reviews, k=k)
+def top_bigrams(spark, data_dir, k: int = 15, stars=(1, 2), stopwords=None):
+    return T.top_bigrams(_t(spark, data_dir).reviews_with("stars", "text"), stopwords=stopwords, stars=stars, k=k)
 
 
-def lexicon_frequency(spark, data_dir, fraction: float = 0.1, seed: int = 42, n: int = 30):
-    return T.lexicon_frequency(_t(spark, data_dir).reviews, fraction=fraction, seed=seed, n=n)
+def lexicon_frequency(spark, data_dir, fraction: float = 0.1, seed: int = 42, n: int = 30, lexicon=None):
+    return T.lexicon_frequency(_t(spark, data_dir).reviews_with("text"), fraction=fraction, seed=seed, n=n, lexicon=lexicon)
 
 
-def word_associations(spark, data_dir, fraction: float = 0.02, seed: int = 42, n: int = 20):
-    return T.word_associations(_t(spark, data_dir).reviews, fraction=fraction, seed=seed, n=n)
+def word_associations(spark, data_dir, fraction: float = 0.02, seed: int = 42, n: int = 20, keywords=None):
+    return T.word_associations(_t(spark, data_dir).reviews_with("text"), fraction=fraction, seed=seed, n=n, keywords=keywords)
 
 
 def mixed_signal_reviews(spark, data_dir):
-    return T.mixed_signal_reviews(_t(spark, data_dir).reviews)
+    return T.mixed_signal_reviews(_t(spark, data_dir).reviews_with("stars", "text"))
 
 
 def mixed_signal_counts(spark, data_dir):
-    return T.mixed_signal_counts(_t(spark, data_dir).reviews)
+    return T.mixed_signal_counts(_t(spark, data_dir).reviews_with("stars", "text"))
 
 
 def top_cuisine_businesses(spark, data_dir, cuisine: str = "Chinese", n: int = 20):
     return T.top_cuisine_businesses(_t(spark, data_dir).businesses, cuisine, n)
 
 
-def menu_mentions(spark, data_dir, n: int = 20, phrases: bool = True):
+def menu_mentions(spark, data_dir, n: int = 20, phrases: bool = True, items=None):
     t = _t(spark, data_dir)
-    return T.menu_mentions(t.reviews, t.businesses, n=n, phrases=phrases)
+    return T.menu_mentions(t.reviews_with("business_id", "text"), t.businesses, n=n, phrases=phrases, items=items)
 
 
 # --- users -------------------------------------------------------------------------
@@ -257,7 +259,7 @@ def tips_per_year(spark, data_dir):
 
 def yearly_activity(spark, data_dir):
     t = _t(spark, data_dir)
-    return U.yearly_activity(t.reviewers, t.review_facts, t.tips, t.visits)
+    return U.yearly_activity(t.reviewers, t.reviews_with("review_date"), t.tips, t.visits)
 
 
 def early_adopters(spark, data_dir, joined_by: int = 2006, quantile: float = 0.75):
@@ -268,14 +270,14 @@ def early_adopters_approx(spark, data_dir, joined_by: int = 2006, quantile: floa
     return U.early_adopters_approx(_t(spark, data_dir).reviewers, joined_by, quantile)
 
 
-def user_diversity(spark, data_dir, n: int = 20):
+def user_diversity(spark, data_dir, n: int = 20, bounds=(5, 15)):
     t = _t(spark, data_dir)
-    return U.user_diversity(t.review_facts, t.businesses, n=n)
+    return U.user_diversity(t.reviews_with("user_id", "business_id"), t.businesses, bounds=bounds, n=n)
 
 
-def diversity_segments(spark, data_dir):
+def diversity_segments(spark, data_dir, bounds=(5, 15)):
     t = _t(spark, data_dir)
-    return U.diversity_segments(t.review_facts, t.businesses)
+    return U.diversity_segments(t.reviews_with("user_id", "business_id"), t.businesses, bounds)
 
 
 def elite_impact(spark, data_dir):
@@ -283,7 +285,7 @@ def elite_impact(spark, data_dir):
 
 
 def rating_evolution(spark, data_dir, offset: int = 2):
-    return U.rating_evolution(_t(spark, data_dir).review_facts, offset)
+    return U.rating_evolution(_t(spark, data_dir).reviews_with("user_id", "stars", "review_date"), offset)
 
 
 # --- check-ins ---------------------------------------------------------------------
@@ -314,12 +316,12 @@ def monthly_checkin_growth(spark, data_dir, n: int = 50):
 
 def review_conversion(spark, data_dir, min_checkins: int = 50, n: int = 20):
     t = _t(spark, data_dir)
-    return C.review_conversion(t.raw("checkin"), t.review_facts, min_checkins, n)
+    return C.review_conversion(t.raw("checkin"), t.reviews_with("business_id"), min_checkins, n)
 
 
 def city_leaderboard_result(spark, data_dir, k: int = 5):
     t = _t(spark, data_dir)
-    return C.city_leaderboard(t.businesses, t.review_facts, t.raw("checkin"), k)
+    return C.city_leaderboard(t.businesses, t.reviews_with("business_id", "stars"), t.raw("checkin"), k)
 
 
 def city_leaderboard(spark, data_dir, k: int = 5, out_dir: str | None = None):
@@ -332,23 +334,23 @@ def city_leaderboard(spark, data_dir, k: int = 5, out_dir: str | None = None):
 
 def checkin_dropoff(spark, data_dir):
     t = _t(spark, data_dir)
-    return C.checkin_dropoff(t.raw("checkin"), t.review_facts)
+    return C.checkin_dropoff(t.raw("checkin"), t.reviews_with("business_id", "review_ts"))
 
 
 def checkin_dropoff_summary(spark, data_dir):
     t = _t(spark, data_dir)
-    return C.checkin_dropoff_summary(t.raw("checkin"), t.review_facts)
+    return C.checkin_dropoff_summary(t.raw("checkin"), t.reviews_with("business_id", "review_ts"))
 
 
 # --- fraud -------------------------------------------------------------------------
 
 
 def five_star_spikes(spark, data_dir, days: int = 30, min_count: int = 10):
-    return Fr.five_star_spikes(_t(spark, data_dir).review_facts, days, min_count)
+    return Fr.five_star_spikes(_t(spark, data_dir).reviews_with("business_id", "stars", "review_date"), days, min_count)
 
 
 def _suspicious(t: ReviewTables, n: int = 50):
-    return Fr.suspicious_businesses(Fr.five_star_spikes(t.review_facts), t.businesses, n)
+    return Fr.suspicious_businesses(Fr.five_star_spikes(t.reviews_with("business_id", "stars", "review_date")), t.businesses, n)
 
 
 def suspicious_businesses(spark, data_dir, n: int = 50):
@@ -357,11 +359,11 @@ def suspicious_businesses(spark, data_dir, n: int = 50):
 
 def suspicious_daily_pattern(spark, data_dir, n: int = 10):
     t = _t(spark, data_dir)
-    return Fr.suspicious_daily_pattern(t.review_facts, _suspicious(t), n)
+    return Fr.suspicious_daily_pattern(t.reviews_with("business_id", "stars", "review_date"), _suspicious(t), n)
 
 
 def _ghost(t: ReviewTables):
-    return Fr.ghost_scores(t.review_facts, t.reviewers, _suspicious(t))
+    return Fr.ghost_scores(t.reviews_with("user_id", "business_id", "stars", "review_date"), t.reviewers, _suspicious(t))
 
 
 def ghost_scores(spark, data_dir):
@@ -384,7 +386,7 @@ def coordinated_users(spark, data_dir, min_score: int = 4, min_businesses: int =
 
 def spike_rating_change(spark, data_dir, days: int = 180, anchor: str = "latest"):
     t = _t(spark, data_dir)
-    return Fr.spike_rating_change(t.review_facts, Fr.five_star_spikes(t.review_facts), t.businesses, days, anchor)
+    return Fr.spike_rating_change(t.reviews_with("business_id", "stars", "review_date"), Fr.five_star_spikes(t.reviews_with("business_id", "stars", "review_date")), t.businesses, days, anchor)
 
 
 def spike_backlash_summary(spark, data_dir):
@@ -393,14 +395,14 @@ def spike_backlash_summary(spark, data_dir):
 
 def spike_one_star_backlash(spark, data_dir, days: int = 180, n: int = 20):
     t = _t(spark, data_dir)
-    return Fr.spike_one_star_backlash(t.review_facts, Fr.five_star_spikes(t.review_facts), t.businesses, days, n)
+    return Fr.spike_one_star_backlash(t.reviews_with("business_id", "stars", "review_date"), Fr.five_star_spikes(t.reviews_with("business_id", "stars", "review_date")), t.businesses, days, n)
 
 
 # --- weather -------------------------------------------------------------------------
 
 
 def _scope(t: ReviewTables, city="Philadelphia", state="PA", year=2017):
-    return W.city_year_scope(t.businesses, t.review_facts, t.raw("checkin"), city, state, year)
+    return W.city_year_scope(t.businesses, t.reviews_with("business_id", "stars", "review_date"), t.raw("checkin"), city, state, year)
 
 
 def city_year_scope(spark, data_dir, city: str = "Philadelphia", state: str = "PA", year: int = 2017):
@@ -469,12 +471,12 @@ def ratings_by_income(spark, data_dir, category: str = "Restaurant"):
 
 def review_volume_by_income(spark, data_dir, from_year: int = 2015):
     t = _t(spark, data_dir)
-    return I.review_volume_by_income(t.review_facts, _bi(t), from_year)
+    return I.review_volume_by_income(t.reviews_with("business_id", "stars", "review_date"), _bi(t), from_year)
 
 
 def review_volume_matrix(spark, data_dir, from_year: int = 2015):
     t = _t(spark, data_dir)
-    return I.review_volume_matrix(t.review_facts, _bi(t), from_year)
+    return I.review_volume_matrix(t.reviews_with("business_id", "stars", "review_date"), _bi(t), from_year)
 
 
 # --- storefronts ----------------------------------------------------------------------------
@@ -502,12 +504,12 @@ def site_attribute_comparison(spark, data_dir, n: int = 3):
 
 def site_low_star_reviews(spark, data_dir, address: str | None = None, max_stars: int = 2, n: int = 20):
     t = _t(spark, data_dir)
-    return L.site_low_star_reviews(_sites(t), t.reviews, address, max_stars, n)
+    return L.site_low_star_reviews(_sites(t), t.reviews_with("business_id", "stars", "text", "review_ts", "review_date"), address, max_stars, n)
 
 
-def site_complaint_keywords(spark, data_dir, address: str | None = None, n: int = 20):
+def site_complaint_keywords(spark, data_dir, address: str | None = None, n: int = 20, stopwords=None):
     t = _t(spark, data_dir)
-    return L.site_complaint_keywords(_sites(t), t.reviews, address, n)
+    return L.site_complaint_keywords(_sites(t), t.reviews_with("business_id", "stars", "text"), address, n, stopwords=stopwords)
 
 
 def annotate_sites(spark, data_dir):
@@ -551,4 +553,18 @@ def ghost_user_rings(spark, data_dir, min_score: int = 4):
 def review_polarity_model(spark, data_dir, seed: int = 42):
     from reviewlake.operators.polarity import review_polarity_model as model
 
-    return model(_t(spark, data_dir).reviews, seed)
+    return model(_t(spark, data_dir).reviews_with("stars", "text"), seed)
+
+
+def checkin_hour_profile(spark, data_dir):
+    return C.checkin_hour_profile(_t(spark, data_dir).visits)
+
+
+def tip_sentiment_by_business(spark, data_dir, positive=None, negative=None):
+    t = _t(spark, data_dir)
+    return T.tip_sentiment_by_business(t.tips, t.reviews_with("business_id", "stars"), positive, negative)
+
+
+def user_friend_reach(spark, data_dir):
+    t = _t(spark, data_dir)
+    return U.user_friend_reach(t.raw("reviewer"), t.reviews_with("user_id"))

@@ -28,7 +28,7 @@ class _Run:
 def review_fraud_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = ReviewTables(spark, data_dir)
     run = _Run(spark, "review_fraud_study", out_dir)
-    reviews = run.save("reviews", t.review_facts)
+    reviews = run.save("reviews", t.reviews_with("user_id", "business_id", "stars", "review_date"))
     users = run.save("reviewers", t.reviewers)
     businesses = run.save("businesses", t.businesses)
     spikes = run.save("five_star_spikes", Fr.five_star_spikes(reviews))
@@ -49,7 +49,9 @@ def weather_mood_study(spark: SparkSession, data_dir: str, city: str = "Philadel
     t = ReviewTables(spark, data_dir)
     run = _Run(spark, "weather_mood_study", out_dir)
     businesses = run.save("businesses", t.businesses)
-    scope = run.save("city_year_scope", W.city_year_scope(businesses, t.review_facts, t.raw("checkin"), city, state, year))
+    scope = run.save("city_year_scope", W.city_year_scope(
+        businesses, t.reviews_with("business_id", "stars", "review_date"), t.raw("checkin"), city, state, year
+    ))
     days = run.save("label_weather", W.label_weather(t.observations, station, year))
     run.save("weather_label_counts", W.weather_label_counts(days))
     daily = run.save("daily_reviews_weather", W.daily_reviews_weather(scope, days))
@@ -68,7 +70,7 @@ def income_survival_study(spark: SparkSession, data_dir: str, out_dir: str | Non
     run.save("income_level_counts", I.income_level_counts(bi))
     run.save("top_income_zips", I.top_income_zips(incomes))
     run.save("ratings_by_income", I.ratings_by_income(bi))
-    reviews = t.review_facts
+    reviews = t.reviews_with("business_id", "stars", "review_date")
     run.save("review_volume_by_income", I.review_volume_by_income(reviews, bi))
     run.save("review_volume_matrix", I.review_volume_matrix(reviews, bi))
     return run.save("survival_by_income", I.survival_by_income(bi))
@@ -81,8 +83,9 @@ def storefront_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     cursed = run.save("cursed_storefronts", L.cursed_storefronts(sites))
     golden = run.save("golden_locations", L.golden_locations(sites))
     run.save("site_attribute_comparison", L.site_attribute_comparison(sites))
-    run.save("site_low_star_reviews", L.site_low_star_reviews(sites, t.reviews))
-    run.save("site_complaint_keywords", L.site_complaint_keywords(sites, t.reviews))
+    reviews = t.reviews_with("business_id", "stars", "text", "review_ts", "review_date")
+    run.save("site_low_star_reviews", L.site_low_star_reviews(sites, reviews))
+    run.save("site_complaint_keywords", L.site_complaint_keywords(sites, reviews))
     run.save("annotate_sites", L.annotate_sites(cursed, golden, t.site_notes))
     return run.save("site_type_summary", L.site_type_summary(sites))
 

@@ -41,7 +41,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def ingest_reviewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _ingest(spark, data_dir, "reviewers", lambda t: t.reviewers, out_dir)
+    return _ingest(spark, data_dir, "reviewers", lambda t: t.reviewers.dropDuplicates(["user_id"]), out_dir)
 
 
 def ingest_checkins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def load_review_warehouse(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables = {
         "businesses": ingest.clean_businesses(t.raw("business")),
         "reviews": t.reviews,
-        "reviewers": t.reviewers,
+        "reviewers": t.reviewers.dropDuplicates(["user_id"]),
         "visits": t.visits,
         "tips": t.tips,
         "observations": t.observations,

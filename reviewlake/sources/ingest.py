@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.functions.columns import (
     category_list,
@@ -27,7 +28,7 @@ PREFIXED_DIALECT = {
     "review": {
         "rev_id": "review_id", "rev_user_id": "user_id", "rev_business_id": "business_id",
         "rev_stars": "stars", "rev_useful": "useful", "rev_funny": "funny", "rev_cool": "cool",
-        "rev_text": "text", "rev_date": "date", "rev_timestamp": "date",
+        "rev_text": "text", "rev_timestamp": "date", "rev_date": "date",
     },
     "reviewer": {
         "user_name": "name", "user_review_count": "review_count", "user_member_since": "member_since",
@@ -42,19 +43,20 @@ PREFIXED_DIALECT = {
 def conform(df: DataFrame, entity: str, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename a prefixed catalog dialect to the raw names and cast to the raw
     schema; the dialect is detected from the columns, not the table name.
-    ``renames`` adds the caller's own column names to the known ones."""
-    renames = {**PREFIXED_DIALECT.get(entity, {}), **(renames or {})}
+    ``renames`` adds the caller's own column names to the known ones. A date
+    or timestamp column becomes the text of an export; a date counts from
+    midnight. A missing column is an error."""
+    renames = {**(renames or {}), **PREFIXED_DIALECT.get(entity, {})}
     for old, new in renames.items():
         if old in df.columns and new not in df.columns:
             df = df.withColumnRenamed(old, new)
-    if entity == "review" and "date" in df.columns:
-        df = df.withColumn("date", F.col("date").cast("string"))
+    if entity == "review" and dict(df.dtypes).get("date") == "date":
+        df = df.withColumn("date", F.date_format("date", "yyyy-MM-dd 00:00:00"))
     schema = RAW_SCHEMAS[entity]
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"the {entity} table has no column for {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw(spark: SparkSession, path: str, entity: str, fmt: str = "parquet") -> DataFrame:
@@ -65,9 +67,13 @@ def read_raw(spark: SparkSession, path: str, entity: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
-def read_entity_json(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read a JSON-lines export of one entity with its explicit schema."""
-    return read_raw(spark, path, entity, fmt="json")
+def read_entity_json(spark: SparkSession, path: str, entity: str, renames: dict[str, str] | None = None) -> DataFrame:
+    """Read a JSON-lines export of one entity with its explicit schema.
+    ``renames`` gives the raw name of each column that the export calls otherwise."""
+    own = {new: old for old, new in (renames or {}).items()}
+    schema = T.StructType([T.StructField(own.get(f.name, f.name), f.dataType) for f in RAW_SCHEMAS[entity].fields])
+    raw = spark.read.schema(schema).json(path)
+    return raw.select(*[F.col(own.get(f.name, f.name)).alias(f.name) for f in RAW_SCHEMAS[entity].fields])
 
 
 def read_entity_table(spark: SparkSession, name: str, entity: str, renames: dict[str, str] | None = None) -> DataFrame:
@@ -89,8 +95,9 @@ def clean_businesses(raw: DataFrame) -> DataFrame:
 
 def business_dimension(raw: DataFrame) -> DataFrame:
     """Clean businesses keeping the raw categories text next to the parsed
-    list, as the substring-based cuisine and restaurant tests need it."""
-    return raw.dropDuplicates(["business_id"]).select(
+    list, as the substring-based cuisine and restaurant tests need it. Ids
+    are unique in the export, so filters reach the scan without a shuffle."""
+    return raw.select(
         "business_id", "name", "address", "city", "state", "postal_code", "stars",
         "review_count", "is_open", F.col("categories").alias("categories_text"),
         category_list("categories").alias("categories"), "attributes",
@@ -114,33 +121,15 @@ CLEAN_REVIEW_COLUMNS = [
 ]
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
-    """Valid reviews, one row per review_id. Repeated deliveries are exact
-    copies, so a ``distinct`` over the clean columns collapses them; it plans
-    as a hash aggregate that can skip its map-side pass when keys are nearly
-    all unique, where de-duplicating on one key plans as a sort aggregate."""
-    checked = review_checks(raw).filter(F.col("reason").isNull())
-    return checked.select(
-        "review_id", "user_id", "business_id", F.col("stars").cast("int").alias("stars"),
-        "useful", "funny", "cool", "text", "review_ts", F.to_date("review_ts").alias("review_date"),
-    ).distinct()
-
-
-FACT_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "review_ts", "review_date"]
-
-
-def clean_review_facts(raw: DataFrame) -> DataFrame:
-    """Clean reviews without their text, for analyses that never read it.
-
-    Repeated deliveries are exact copies, so ``distinct`` over these columns
-    collapses them exactly as de-duplicating on review_id does; it plans as
-    a hash aggregate over fixed-width keys, where ``dropDuplicates`` on one
-    key plans as a sort aggregate carrying every other column."""
+def clean_reviews(raw: DataFrame, *columns: str) -> DataFrame:
+    """Valid reviews, one row per review_id, with only the given columns
+    beside the id, or all. Repeated deliveries are exact copies, so they are
+    also equal in a part of their columns: a ``distinct`` over that part
+    collapses them, and neither the scan nor the shuffle carries the rest."""
     checked = review_checks(raw).filter(F.col("reason").isNull())
-    return checked.select(
-        "review_id", "user_id", "business_id", F.col("stars").cast("int").alias("stars"),
-        "useful", "funny", "cool", "review_ts", F.to_date("review_ts").alias("review_date"),
-    ).distinct()
+    return checked.withColumns(
+        {"stars": F.col("stars").cast("int"), "review_date": F.to_date("review_ts")}
+    ).select(*(dict.fromkeys(("review_id", *columns)) if columns else CLEAN_REVIEW_COLUMNS)).distinct()
 
 
 def review_quarantine(raw: DataFrame) -> DataFrame:
@@ -150,7 +139,7 @@ def review_quarantine(raw: DataFrame) -> DataFrame:
 
 def clean_reviewers(raw: DataFrame) -> DataFrame:
     """One row per user with join date, elite years and friend count parsed."""
-    return raw.dropDuplicates(["user_id"]).select(
+    return raw.select(
         "user_id", "name", "review_count", "fans", "useful", "funny", "cool", "average_stars",
         exact_date(F.substring("member_since", 1, 10)).alias("joined_date"),
         elite_year_list("elite").alias("elite_years"),
@@ -161,7 +150,7 @@ def clean_reviewers(raw: DataFrame) -> DataFrame:
 def elite_years(raw_reviewers: DataFrame) -> DataFrame:
     """One row per user and elite year."""
     return (
-        raw_reviewers.dropDuplicates(["user_id"])
+        raw_reviewers
         .select("user_id", F.explode(elite_year_list("elite")).alias("elite_year"))
     )
 
@@ -228,8 +217,9 @@ def read_zip_income_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Weather observations from a CSV export with a header."""
-    return weather_observations(read_raw(spark, path, "weather", fmt="csv"))
+    """Weather observations from a CSV export; its header names the columns, in any order and case."""
+    raw = spark.read.option("header", "true").csv(path)
+    return weather_observations(raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS["weather"].fields]))
 
 
 # --- reference SQL ------------------------------------------------------------

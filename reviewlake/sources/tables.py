@@ -37,10 +37,9 @@ class ReviewTables:
     def reviews(self) -> DataFrame:
         return ingest.clean_reviews(self.raw("review"))
 
-    @cached_property
-    def review_facts(self) -> DataFrame:
-        """Clean reviews without text (see ``ingest.clean_review_facts``)."""
-        return ingest.clean_review_facts(self.raw("review"))
+    def reviews_with(self, *columns: str) -> DataFrame:
+        """Clean reviews with only their id and these columns (see ``ingest.clean_reviews``)."""
+        return ingest.clean_reviews(self.raw("review"), *columns)
 
     @cached_property
     def reviewers(self) -> DataFrame:

@@ -15,8 +15,6 @@ twice:
   current value of a key is the maximum ever written for it, and a replayed
   or partly written batch changes nothing.
 
-Set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
-(``build_session`` does) so that state larger than memory spills to disk.
 """
 
 from __future__ import annotations
@@ -26,19 +24,21 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.fraud import spike_windows
 from reviewlake.schemas import RAW_SCHEMAS
-from reviewlake.session import new_run_dir
+from reviewlake.session import join_path, new_run_dir
 from reviewlake.sources.ingest import CLEAN_REVIEW_COLUMNS, review_checks
 
 
-def read_stream(spark: SparkSession, source_dir: str, entity: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files arriving in ``source_dir``, read with the entity's explicit schema."""
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def read_stream(spark: SparkSession, source: str, entity: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files arriving at ``source`` (a folder, a file or a pattern), read with the
+    entity's explicit schema. State of the stream's queries is kept on disk."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(RAW_SCHEMAS[entity])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _trigger(writer, once: bool):
@@ -134,25 +134,40 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that only a table's own path matches. Unlike the plain path, it
+    may be a folder of part files or a single file."""
+    return join_path(data_dir, f"{name}.parque[t]")
+
+
+def _stream_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """The fixed place of a job under ``out_dir``, where a later call goes on; a new one without it."""
+    return f"{out_dir.rstrip('/')}/{job}" if out_dir else new_run_dir(spark, job)
+
+
 def stream_review_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         file_glob: str = "review.parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
-    run = new_run_dir(spark, "stream_review_ingest", out_dir)
-    raw = read_stream(spark, data_dir, "review", file_glob, max_files_per_trigger)
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean reviews from the review table, a file or a folder of files. With
+    ``out_dir``, a second call reads only what has arrived since."""
+    run = _stream_dir(spark, "stream_review_ingest", out_dir)
+    raw = read_stream(spark, table_pattern(data_dir, "review"), "review", max_files_per_trigger)
     _await(start_review_ingest(raw, f"{run}/reviews", f"{run}/review_quarantine", f"{run}/_checkpoints"))
     return spark.read.schema(CLEAN_REVIEW_SCHEMA).parquet(f"{run}/reviews").select(*CLEAN_REVIEW_COLUMNS)
 
 
 def stream_five_star_spikes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            file_glob: str = "review.parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
-    run = new_run_dir(spark, "stream_five_star_spikes", out_dir)
-    raw = read_stream(spark, data_dir, "review", file_glob, max_files_per_trigger)
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Burst windows over all reviews that have arrived; ``out_dir`` as above."""
+    run = _stream_dir(spark, "stream_five_star_spikes", out_dir)
+    raw = read_stream(spark, table_pattern(data_dir, "review"), "review", max_files_per_trigger)
     _await(start_five_star_daily(raw, f"{run}/daily_five_star", f"{run}/_checkpoints"))
     return spikes_from_daily(spark, f"{run}/daily_five_star")
 
 
 def stream_daily_checkins(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          file_glob: str = "checkin.parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
-    run = new_run_dir(spark, "stream_daily_checkins", out_dir)
-    raw = read_stream(spark, data_dir, "checkin", file_glob, max_files_per_trigger)
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits per business and day over all rows that have arrived; ``out_dir`` as above."""
+    run = _stream_dir(spark, "stream_daily_checkins", out_dir)
+    raw = read_stream(spark, table_pattern(data_dir, "checkin"), "checkin", max_files_per_trigger)
     _await(start_daily_checkins(raw, f"{run}/daily_visits", f"{run}/_checkpoints"))
     return current_counts(spark, f"{run}/daily_visits", DAILY_VISITS_SCHEMA, ["business_id", "checkin_date"], "visits")

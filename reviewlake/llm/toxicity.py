@@ -98,7 +98,7 @@ def fit(words: Words, earlier: np.ndarray, target: np.ndarray, rows: np.ndarray)
 def train(buckets: np.ndarray, owner: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """The chain's weights from distinct (bucket, document) pairs and targets (document, category)."""
     n, k = targets.shape
-    words, fold = Words(buckets, owner, n), np.arange(n) % FOLDS
+    words, fold = Words(buckets, owner, n), np.random.default_rng(0).permutation(n) % FOLDS
     earlier = np.zeros((n, 0))
     by_word, by_earlier = np.zeros((len(words.names), k)), np.zeros((k, k + 1))
     for c in range(k):

@@ -46,6 +46,8 @@ MIN_REPEATS = 4
 #: of their hashes. The order decides how many sets are compared, never which are linked.
 FREQUENT = 1_000_000
 LAST = np.uint64(1 << 63)
+#: Up to this many document ids, 8 MB, are sent to all tasks; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 PAIR = "set_id_a as a", "set_id_b as b"
@@ -145,7 +147,7 @@ def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
         first = np.cumsum(n) - n
         place = np.arange(len(found)) - first[owner]
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(found ^ LAST), dtype=np.uint64)))
-        set_id = mix(total[first + n] - total[first] + n.astype(np.uint64))
+        set_id = set_hash(total[first + n] - total[first], n)
         own = np.bincount(owner, order < LAST, texts.n).astype(np.int64)
 
         single = n - -(-percent * n // 100) + 1
@@ -184,18 +186,28 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """(set_id, items) with the sorted shingles of one document for each of ``wanted`` (doc_id, set_id)."""
+def set_hash(parts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A set's hash from the sum of its shingles' hashes and their number."""
+    return mix(parts + n.astype(np.uint64))
+
+
+def sets_of(docs: DataFrame, rows: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """(set_id, items): the sorted shingles of the sets in ``pairs``, read from one document each."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = rows.select("doc_id", "set_id").join(ids, "set_id", "left_semi").groupBy("set_id")
+    wanted = stored(wanted.agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "documents_to_compare")
+    few = wanted.count() <= MOST_BROADCAST
 
     def run(texts: Texts) -> list:
         found, owner = text_shingles(texts, k)
         by = np.lexsort((found, owner))
-        cuts = np.searchsorted(owner[by], np.arange(1, texts.n))
-        return [[np.unique(part).tobytes() for part in np.split(found[by], cuts)]]
+        parts = [np.unique(p) for p in np.split(found[by], np.searchsorted(owner[by], np.arange(1, texts.n)))]
+        total = np.array([mix(p ^ LAST).sum(dtype=np.uint64) for p in parts], np.uint64)
+        return [set_hash(total, np.array(list(map(len, parts)))).view(np.int64), [p.tobytes() for p in parts]]
 
-    return per_text(docs.join(wanted.select("doc_id"), "doc_id", "left_semi"), run, "items binary").join(
-        wanted, "doc_id"
-    ).select("set_id", "items").dropDuplicates(["set_id"])
+    chosen = docs.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    sets = per_text(chosen, run, "set_id long, items binary").select("set_id", "items")
+    return stored(sets.dropDuplicates(["set_id"]), "shingle_sets")
 
 
 def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFrame:
@@ -205,19 +217,18 @@ def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataF
     ).select("set_id", "own", "n", F.col("p.keys").alias("key"), F.col("p.places").alias("place"))
     lists = (
         posts.groupBy("key")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.min("own").alias("least_own"))
+        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
         .filter("low != high")
-        .select("key", "least_own")
+        .select("key")
     )
     met = stored(posts.join(lists, "key").distinct(), "shared_keys")
-    hubs = met.filter("own = least_own").groupBy("key").agg(F.min(F.struct("set_id", "n", "place")).alias("hub"))
+    hubs = met.groupBy("key").agg(F.min(F.struct("own", "set_id", "n", "place")).alias("hub"))
     hubs = hubs.select("key", *[F.col("hub")[c].alias(f"{c}_b") for c in ("set_id", "n", "place")])
     named = met.select("key", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place")])
     first = named.join(hubs, "key").filter("set_id_a != set_id_b").filter(_can_be_similar(percent)).selectExpr(*PAIR).distinct()
 
-    wanted = rows.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
-    sets = stored(sets_of(docs, wanted.agg(F.min("doc_id").alias("doc_id")), k), "shingle_sets")
-    labels = stored(connected_components(similar(first, sets, percent)), "set_groups")
+    first = stored(first, "pairs_with_hubs")
+    labels = stored(connected_components(similar(first, sets_of(docs, rows, first, k), percent)), "set_groups")
 
     grouped = met.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "set_id", "n", "place", F.coalesce("component", "set_id").alias("g")
@@ -232,7 +243,8 @@ def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataF
         .selectExpr(*PAIR)
         .distinct()
     )
-    more = stored(similar(rest, sets, percent), "late_links")
+    rest = stored(rest, "pairs_across_groups")
+    more = stored(similar(rest, sets_of(docs, rows, rest, k), percent), "late_links")
     if more.isEmpty():
         return labels
     return connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,17 +114,14 @@ def shingles(words: np.ndarray, owner: np.ndarray, k: int) -> tuple[np.ndarray,
 def slices(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
     """Row range and texts of consecutive parts of a string column, each of about
     SLICE_BYTES, so that memory doesn't grow with the batch. Null counts as empty."""
-    if pa.types.is_large_string(column.type) or pa.types.is_string(column.type):
-        column = column.cast(pa.large_binary())
-    lengths = np.asarray(column.fill_null(b"").cast(pa.large_binary()).to_numpy(zero_copy_only=False), object)
-    begin, size = 0, 0
-    for i, text in enumerate(lengths):
-        if size and size + len(text) > SLICE_BYTES:
-            yield begin, i, Texts(list(lengths[begin:i]))
-            begin, size = i, 0
-        size += len(text) + 1
-    if begin < len(lengths):
-        yield begin, len(lengths), Texts(list(lengths[begin:]))
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False) + 1)
+    begin = 0
+    while begin < len(column):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield begin, end, Texts(column.slice(begin, end - begin).to_pylist())
+        begin = end
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:

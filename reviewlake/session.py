@@ -54,14 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
     its own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not re.match(r"local($|\[)", sc.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        d = tempfile.mkdtemp(prefix="reviewlake-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", d)
-    sc.setCheckpointDir(d)
-    return d.rstrip("/")
+    # Spark makes a new folder below the given one each time it is set, so it is set once.
+    if not sc.getCheckpointDir():
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d:
+            if not re.match(r"local($|\[)", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            d = tempfile.mkdtemp(prefix="reviewlake-")
+            log.warning("spark.checkpoint.dir is unset; using local folder %s", d)
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:

@@ -207,7 +207,8 @@ def sets_of(docs: DataFrame, rows: DataFrame, pairs: DataFrame, k: int) -> DataF
 
     chosen = docs.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
     sets = per_text(chosen, run, "set_id long, items binary").select("set_id", "items")
-    return stored(sets.dropDuplicates(["set_id"]), "shingle_sets")
+    # A set that repeated ids bring in twice only repeats its links.
+    return stored(sets, "shingle_sets")
 
 
 def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFrame:

@@ -18,6 +18,10 @@ copied from. Only sets that this leaves in different groups are compared with
 each other, so a large group of copies costs about as many comparisons as it
 has members. Links within a group aren't listed one by one.
 
+Before two sets are compared, their sketches are: a few bits per shingle that
+show how much the sets differ at least. Most pairs that only share a passage
+end there, and their shingles are never read or moved.
+
 Words are separated by ASCII white space, A to Z count as small letters. A text
 with fewer words than a shingle is one shingle; without words, or null, its set
 is empty and it stays alone. Rows that repeat an id are one document each, and
@@ -123,9 +127,30 @@ def light_size(repeated: float, percent: int) -> int:
         size += 1
 
 
+def sketches(found: np.ndarray, owner: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """A bit per bucket of hashes for each set: whether it has an odd number of shingles there.
+
+    The number of buckets is a power of two, from 64 and at least twice the set's size."""
+    buckets = 1 << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
+    cuts = np.concatenate(([0], np.cumsum(buckets)))
+    at = cuts[owner] + (found & (buckets[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=cuts[-1]) & 1).astype(bool)).tobytes()
+    return [odd[a:b] for a, b in zip(cuts // 8, cuts[1:] // 8)]
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """How many shingles at least are in only one of two sets, by their sketches as bytes.
+
+    The longer sketch is folded to the size of the other one."""
+    x, y = sorted((x, y), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, own, keys, places): the set's size and hash, how many of its first
-    shingles aren't frequent, and its keys with the place of each key's last shingle in the order."""
+    """(doc_id, n_shingles, set_id, own, sketch, keys, places): the set's size and hash, how many of its
+    first shingles aren't frequent, its sketch, and its keys with the place of each key's last shingle in the order."""
     frequent, rank, repeated = frequent_shingles(docs, k)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, rank))
     light = light_size(repeated, percent)
@@ -163,9 +188,28 @@ def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
         by = np.argsort(of, kind="stable")
         cuts = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=texts.n)))).astype(np.int32)
         lists = [pa.ListArray.from_arrays(cuts, v) for v in (keys[by].view(np.int64), places[by].astype(np.int32))]
-        return [n, set_id.view(np.int64), own, *lists]
+        return [n, set_id.view(np.int64), own, sketches(found, owner, n), *lists]
 
-    return per_text(docs, run, "n_shingles long, set_id long, own long, keys array<long>, places array<int>")
+    fields = "n_shingles long, set_id long, own long, sketch binary, keys array<long>, places array<int>"
+    return per_text(docs, run, fields)
+
+
+def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids without those whose sketches rule out that they are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.add(*(batch.column(c).to_numpy() for c in ("n", "m")))
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint8) for v in batch.column(c)] for c in ("x", "y"))
+            least = np.fromiter(map(least_difference, x, y), np.int64, len(sizes))
+            keep = (100 + percent) * least <= (100 - percent) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    known = rows.select("set_id", "n_shingles", "sketch").join(ids, "set_id", "left_semi").dropDuplicates(["set_id"])
+    left = known.toDF("a", "n", "x")
+    right = known.toDF("b", "m", "y")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -228,7 +272,7 @@ def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataF
     named = met.select("key", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place")])
     first = named.join(hubs, "key").filter("set_id_a != set_id_b").filter(_can_be_similar(percent)).selectExpr(*PAIR).distinct()
 
-    first = stored(first, "pairs_with_hubs")
+    first = stored(plausible(stored(first, "pairs_with_hubs"), rows, percent), "plausible_pairs")
     labels = stored(connected_components(similar(first, sets_of(docs, rows, first, k), percent)), "set_groups")
 
     grouped = met.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
@@ -244,7 +288,7 @@ def linked_sets(docs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataF
         .selectExpr(*PAIR)
         .distinct()
     )
-    rest = stored(rest, "pairs_across_groups")
+    rest = stored(plausible(stored(rest, "pairs_across_groups"), rows, percent), "plausible_pairs")
     more = stored(similar(rest, sets_of(docs, rows, rest, k), percent), "late_links")
     if more.isEmpty():
         return labels

@@ -119,6 +119,19 @@ def test_similar_documents(docs, texts, k, percent):
     assert [found[i]["component_id"] for i in range(len(sets))] == groups(len(sets), links)
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**63, 6000).astype(np.uint64)
+    sets = [rng.choice(pool[:top], size, replace=False) for top in (50, 400, 6000) for size in (1, 20, 45)]
+    sets += [pool[:0], pool[:300], pool[5:310], pool[:5000], pool[5000:5300]]
+    n = np.array(list(map(len, sets)))
+    made = jaccard.sketches(np.concatenate(sets), np.repeat(np.arange(len(sets)), n), n)
+    made = [np.frombuffer(s, np.uint8) for s in made]
+    for a, b in itertools.combinations_with_replacement(range(len(sets)), 2):
+        assert jaccard.least_difference(made[a], made[b]) <= len(set(sets[a].tolist()) ^ set(sets[b].tolist()))
+    assert jaccard.least_difference(made[-4], made[-1]) > 300
+
+
 def test_no_documents_to_join(empty):
     assert jaccard.grouped(empty).count() == 0
 

@@ -25,6 +25,8 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
         turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
                      F.coalesce("text", F.lit("")).alias("text"))
         .filter("conv_id is not null")
+        # All later steps work within a conversation, so texts are moved once, here.
+        .repartition("conv_id")
         .distinct()
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")

@@ -226,10 +226,14 @@ def top_rated_cities(b: DataFrame, min_businesses: int = 10, n: int = 10) -> Dat
 def weekend_vs_weekday(r: DataFrame, b: DataFrame, category: str = "Nightlife") -> DataFrame:
     scope = b.filter(F.col("categories_text").contains(category)).select("business_id")
     day_type = F.when(F.dayofweek("review_date").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    # Reviews are counted per business first, so a busy one brings two rows to the join.
+    per_business = r.groupBy("business_id", day_type.alias("day_type")).agg(
+        F.sum("stars").alias("stars"), F.count(F.lit(1)).alias("n")
+    )
     return (
-        r.join(scope, "business_id", "left_semi")
-        .groupBy(day_type.alias("day_type"))
-        .agg(half_up(F.avg("stars"), 2).alias("average_rating"), F.count(F.lit(1)).alias("review_count"))
+        per_business.join(scope, "business_id", "left_semi")
+        .groupBy("day_type")
+        .agg(half_up(F.sum("stars") / F.sum("n"), 2).alias("average_rating"), F.sum("n").alias("review_count"))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import exact_timestamp, half_up
+from reviewlake.session import stored
 from reviewlake.sources.ingest import rounded as _r
 from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
@@ -98,11 +99,27 @@ def review_conversion(c: DataFrame, r: DataFrame, min_checkins: int = 50, n: int
     )
 
 
+def _with_percent_rank(df: DataFrame, value: str) -> DataFrame:
+    """Adds ``<value>_rank``: the share of a city's other businesses with a
+    smaller value, 0 for an only business. Only the distinct values of a city
+    are put in order, with how often each occurs."""
+    counts = df.groupBy("city", value).agg(F.count(F.lit(1)).alias("n"))
+    city = Window.partitionBy("city")
+    below = F.sum("n").over(city.orderBy(value).rowsBetween(Window.unboundedPreceding, -1))
+    others = F.sum("n").over(city) - 1
+    ranks = counts.select(
+        F.col("city").alias("_city"), F.col(value).alias("_value"),
+        F.when(others > 0, F.coalesce(below, F.lit(0)) / others).otherwise(0.0).alias(f"{value}_rank"),
+    )
+    same = F.col("city").eqNullSafe(F.col("_city")) & (F.col(value) == F.col("_value"))
+    return df.join(ranks, same).drop("_city", "_value")
+
+
 def city_leaderboard(b: DataFrame, r: DataFrame, c: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` businesses per exact city text by the mean of three percent
     ranks (review volume, mean rating, visits). Reviews and visits are
-    reduced to one row per business before the left joins; the city window
-    then holds businesses only."""
+    reduced to one row per business before the left joins, and these rows are
+    stored once for the three ranks."""
     reviews = r.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("rc"), half_up(F.avg("stars"), 3).alias("ar")
     )
@@ -117,16 +134,13 @@ def city_leaderboard(b: DataFrame, r: DataFrame, c: DataFrame, k: int = 5) -> Da
             F.coalesce("total_checkins", F.lit(0)).cast("bigint").alias("checkin_count"),
         )
     )
-    city = Window.partitionBy("city")
-    score = (
-        F.percent_rank().over(city.orderBy("review_count"))
-        + F.percent_rank().over(city.orderBy("avg_rating"))
-        + F.percent_rank().over(city.orderBy("checkin_count"))
-    ) / 3
-    scored = base.withColumn("score", half_up(score, 4))
-    ranked = scored.withColumn(
-        "city_rank", F.row_number().over(city.orderBy(F.desc("score"), F.asc("business_id")))
-    ).filter(F.col("city_rank") <= k)
+    scored = stored(base, "business_activity")
+    for value in ("review_count", "avg_rating", "checkin_count"):
+        scored = _with_percent_rank(scored, value)
+    score = (F.col("review_count_rank") + F.col("avg_rating_rank") + F.col("checkin_count_rank")) / 3
+    scored = scored.withColumn("score", half_up(score, 4))
+    best_first = Window.partitionBy("city").orderBy(F.desc("score"), F.asc("business_id"))
+    ranked = scored.withColumn("city_rank", F.row_number().over(best_first)).filter(F.col("city_rank") <= k)
     return ranked.select(
         "city", "state", F.col("city_rank").cast("int").alias("city_rank"), "business_id", "name",
         "review_count", "avg_rating", "checkin_count", "score",

@@ -123,9 +123,10 @@ def category_checkins_by_weather(scope: DataFrame, b: DataFrame, w: DataFrame, g
         "business_id",
         *[contains_any("categories_text", words, ignore_case=True).cast("int").alias(g) for g, words in groups.items()],
     )
-    visits = scope.filter(F.col("kind") == "checkin").select("business_id", "event_date").join(flags, "business_id")
-    per_day = visits.groupBy(F.col("event_date").alias("weather_date")).agg(
-        *[F.sum(g).cast("bigint").alias(g) for g in groups]
+    # Visits are counted per business and day first, so a busy business brings one row a day to the join.
+    visits = scope.filter(F.col("kind") == "checkin").groupBy("business_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
+    per_day = visits.join(flags, "business_id").groupBy(F.col("event_date").alias("weather_date")).agg(
+        *[F.sum(F.col(g) * F.col("n")).alias(g) for g in groups]
     )
     names = {"warm": "avg_warm_food", "comfort": "avg_comfort_food", "outdoor": "avg_outdoor_food"}
     return per_day.join(F.broadcast(w), "weather_date").groupBy("weather_label").agg(

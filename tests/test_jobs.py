@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reviewlake.operators import fraud, rings
-from reviewlake.plans import jobs, warehouse
+from reviewlake.plans import jobs, studies, warehouse
 from reviewlake.sources import adhoc, ingest
 from reviewlake.sources.tables import ReviewTables
 from reviewlake.streaming import jobs as streams
@@ -45,6 +45,31 @@ def test_warehouse_counts_match_tables(spark, sf001):
     assert len(counts) == 7
 
 
+def test_fraud_study_writes_what_the_single_queries_return(spark, sf001, tmp_path):
+    result = studies.review_fraud_study(spark, sf001, out_dir=str(tmp_path))
+    assert same_rows(rows_of_spark(result), rows_of_spark(jobs.suspicious_businesses(spark, sf001)))
+    (run,) = tmp_path.glob("review_fraud_study/run-*")
+    for name in ("five_star_spikes", "ghost_score_distribution", "coordinated_users", "spike_rating_change",
+                 "spike_one_star_backlash"):
+        written = rows_of_spark(spark.read.parquet(str(run / name)))
+        assert same_rows(written, rows_of_spark(getattr(jobs, name)(spark, sf001))), name
+
+
+def test_chat_log_audit_has_a_row_per_question(spark, tmp_path):
+    # Chat turns made up for this test.
+    turns = [
+        (1, 0, "user", "Show all rows"), (1, 1, "assistant", "```sql\nSELECT x FROM t\n```"),
+        (1, 2, "user", "Delete them"), (1, 3, "assistant", "```sql\nDROP TABLE t;\n```"),
+        (1, 4, "user", "Anyone there?"),
+    ]
+    log = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    log.write.parquet(str(tmp_path / "chat_log.parquet"))
+    rows = studies.chat_log_audit(spark, str(tmp_path), out_dir=str(tmp_path / "out")).orderBy("turn").collect()
+    assert [(r.turn, r.sql, r.limit_added, r.blocked) for r in rows] == [
+        (0, "SELECT x FROM t;", True, False), (2, "DROP TABLE t;", True, True), (4, None, None, None)
+    ]
+
+
 def test_export_round_trip(spark, sf001):
     out = tempfile.mkdtemp(prefix="export-")
     df = jobs.top_cities(spark, sf001)

@@ -1,10 +1,13 @@
-"""Near-duplicate vectors by cosine similarity, compared within cells.
+"""Near-duplicate vectors by cosine similarity, found exactly.
 
 Spherical k-means parts the space into cells. Every vector lives in the cell of
-its nearest centroid and visits a few more near ones. Vectors that live in a
-cell are compared with all that live there or visit, in blocks of a bounded
-size, so a crowded cell becomes many tasks. Each linked pair is counted once,
-also if it meets in two cells. Blocks return counts and groups, never pairs.
+its nearest centroid, and a cell's vectors are packed into blocks of a bounded
+size. Two blocks are compared unless the triangle inequality rules out links
+between their cells: the angle between the centroids is larger than both radii
+and the angle of a link together. Vectors without clusters leave little to rule
+out; then nearly all blocks are compared, since no link may be lost.
+
+Each pair of blocks is compared once, and returns counts and groups, never pairs.
 
 Equal vectors are one node with a weight. Vectors that are null, zero or have a
 component that is null or not finite link with nothing, and vectors only link
@@ -14,6 +17,7 @@ it, and that vector is kept. Rows that repeat an id share their links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +31,15 @@ from reviewlake.session import stored
 LEAST_COSINE = 0.9
 #: Centroids are fitted to at most this many vectors, chosen by a hash of their id.
 SAMPLE = 20_000
-CELL_SIZE = 300
-MAX_CELLS = 4096
-VISITS = 4
+#: Cells have about this many vectors, and blocks at most about as many.
 BLOCK = 2000
+MAX_CELLS = 4096
 ROUNDS = 8
 
 
-def unit_rows(column: pa.Array) -> np.ndarray:
-    """The vectors of a list column, all of one length, as double-precision unit rows."""
-    x = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+def unit_rows(values: np.ndarray, n: int) -> np.ndarray:
+    """The components of n vectors of one length as double-precision unit rows."""
+    x = values.astype(float).reshape(n, -1)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
@@ -54,25 +57,42 @@ def fit_centroids(x: np.ndarray, k: int) -> np.ndarray:
     return c
 
 
-def near_cells(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The nearest cells of each row, the nearest first."""
-    cosine, v = x @ centroids.T, min(VISITS, len(centroids))
-    near = np.argpartition(-cosine, v - 1, axis=1)[:, :v]
-    return np.take_along_axis(near, np.argsort(-np.take_along_axis(cosine, near, axis=1), axis=1), axis=1)
-
+def homes(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """The vectors (id, n, embedding) with the cell of the nearest centroid and the angle to it."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-def compare(residents: dict[str, np.ndarray], guests: dict[str, np.ndarray], cell: int) -> tuple[np.ndarray, ...]:
-    """Ids, numbers of links and smallest linked ids from one block of a cell's residents and guests.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+                cosine = unit_rows(values, batch.num_rows) @ shared.value.T
+                angle = np.arccos(np.clip(cosine.max(axis=1), -1, 1))
+                columns = [*batch.columns, pa.array(cosine.argmax(axis=1)), pa.array(angle)]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "cell", "angle"])
 
-    ``cells`` has the near cells of each vector, its home first."""
-    u, v = residents, guests
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    fields = f"id long, n long, embedding {kind}, cell long, angle double"
+    return vectors.select("id", "n", "embedding").mapInArrow(run, fields)
+
+
+def within_reach(centroids: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Whether vectors of two cells could link, for all pairs of cells. A cell without vectors has a radius of -inf."""
+    apart = np.arccos(np.clip(centroids @ centroids.T, -1, 1))
+    # The margin is far above the rounding errors of the angles.
+    return apart <= radius[:, None] + radius + math.acos(LEAST_COSINE) + 1e-6
+
+
+def compare(u: dict[str, np.ndarray], v: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Ids, numbers of links and smallest linked ids of the vectors in two blocks, or in one that is given twice."""
+    # Single precision finds the few rows that may have links; double precision decides.
+    rough = u["x"].astype(np.float32) @ v["x"].astype(np.float32).T >= LEAST_COSINE - 1e-4
+    if u is v:
+        np.fill_diagonal(rough, False)
+    some_u, some_v = rough.any(axis=1), rough.any(axis=0)
+    once = u is not v
+    u, v = {k: a[some_u] for k, a in u.items()}, {k: a[some_v] for k, a in v.items()}
     linked = (u["x"] @ v["x"].T >= LEAST_COSINE) & (u["id"][:, None] != v["id"])
-    home = v["cells"][:, 0]
-    seen_there = (u["cells"][:, None, :] == home[:, None]).any(axis=2) if linked.any() else linked
-    at_home = linked & (home == cell)
-    visiting = linked & (home != cell) & ~(seen_there & (home < cell))
-    n_u = (at_home | visiting) @ v["n"]
-    n_v = u["n"] @ visiting
+    n_u, n_v = linked @ v["n"], u["n"] @ linked * once
     low_u, low_v = u["id"].copy(), v["id"].copy()
     far = np.iinfo(np.int64).max
     while linked.any():
@@ -86,64 +106,55 @@ def compare(residents: dict[str, np.ndarray], guests: dict[str, np.ndarray], cel
     return ids[some], n[some], low[some]
 
 
-def _visits(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """(cell, resident, id, n, cells, embedding): a row for the home of each vector and each cell it is near to."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                near = near_cells(unit_rows(batch.column("embedding")), shared.value).astype(np.int32)
-                lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, near.shape[1], dtype=np.int32), near.ravel())
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "cells"])
-
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    near = vectors.select("id", "n", "embedding").mapInArrow(run, f"id long, n long, embedding {kind}, cells array<int>")
-    home = F.struct(F.element_at("cells", 1).alias("cell"), F.lit(True).alias("resident"))
-    guest = F.transform("cells", lambda c: F.struct(c.alias("cell"), F.lit(False).alias("resident")))
-    return near.select("id", "n", "embedding", "cells", F.explode(F.concat(F.array(home), guest)).alias("at")).select(
-        "at.*", "id", "n", "embedding", "cells"
-    )
-
-
-def links(vectors: DataFrame) -> DataFrame:
+def links(vectors: DataFrame, block: int = BLOCK) -> DataFrame:
     """(id, n_links, low) from vectors (id, n, embedding) of one length: weights of links and smaller linked ids."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow()["embedding"]
-    k = min(MAX_CELLS, 1 + vectors.count() // CELL_SIZE)
-    visits = stored(_visits(vectors, fit_centroids(unit_rows(sample.combine_chunks()), k)), "cell_visits")
-    sizes = visits.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / BLOCK).alias("rows"), F.ceil(F.count_if(~F.col("resident")) / BLOCK).alias("columns")
-    )
-    own = F.col("resident")
-    block = F.pmod(F.xxhash64("id", F.lit("block")), F.when(own, F.col("rows")).otherwise(F.col("columns")))
-    others = F.sequence(F.lit(0).cast("long"), F.greatest(F.when(own, F.col("columns")).otherwise(F.col("rows")), F.lit(1)) - 1)
-    dealt = (
-        visits.join(F.broadcast(sizes), "cell")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(others))
-        .withColumn("i", F.when(own, F.col("block")).otherwise(F.col("other")))
-        .withColumn("j", F.when(own, F.col("other")).otherwise(F.col("block")))
-        .select("cell", "i", "j", "resident", "id", "n", "embedding", "cells")
-    )
-
-    def run(group: pa.Table) -> pa.Table:
+    sample = unit_rows(sample.combine_chunks().flatten().to_numpy(zero_copy_only=False), len(sample))
+    centroids = fit_centroids(sample, min(MAX_CELLS, 1 + vectors.count() // block))
+    placed = stored(homes(vectors, centroids), "vector_homes")
+    cells = placed.groupBy("cell").agg(F.max("angle").alias("radius"), F.ceil(F.count("*") / block).alias("parts")).collect()
+    radius = np.full(len(centroids), -np.inf)
+    radius[[r["cell"] for r in cells]] = [r["radius"] for r in cells]
+    reach = within_reach(centroids, radius).astype(np.uint8)
+    known = [(r["cell"], r["parts"], bytearray(reach[r["cell"]].tobytes())) for r in cells]
+    known = vectors.sparkSession.createDataFrame(known, "cell long, parts long, reach binary")
+    number = np.float32 if "float" in vectors.schema["embedding"].dataType.simpleString() else np.float64
+
+    def pack(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        data = {
-            "id": group["id"].to_numpy(),
-            "n": group["n"].to_numpy(),
-            "x": unit_rows(group["embedding"].combine_chunks()),
-            "cells": group["cells"].combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1),
-        }
-        lives = group["resident"].to_numpy()
-        found = compare(
-            {k: v[lives] for k, v in data.items()}, {k: v[~lives] for k, v in data.items()}, group["cell"][0].as_py()
-        )
-        return pa.table(dict(zip(("id", "n_links", "low"), map(pa.array, found))))
+        x = group["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(number)
+        row = {"cell": group["cell"][0].as_py(), "part": group["part"][0].as_py()}
+        row |= {"id": group["id"].to_numpy().tobytes(), "n": group["n"].to_numpy().tobytes(), "x": x.tobytes()}
+        return pa.Table.from_pylist([row])
+
+    part = F.pmod(F.xxhash64("id", F.lit("block")), F.col("parts")).alias("part")
+    dealt = placed.join(F.broadcast(known), "cell").select("cell", part, "id", "n", "embedding")
+    packed = dealt.groupBy("cell", "part").applyInArrow(pack, "cell long, part long, id binary, n binary, x binary")
+    # As many tasks compare blocks as there are blocks, and each reads only about the root of their number.
+    share = math.isqrt(sum(r["parts"] for r in cells)) + 1
+    blocks = stored(packed.repartition(share), "vector_blocks")
+    a = blocks.join(F.broadcast(known.drop("parts")), "cell").select(*[F.col(c).alias(f"{c}_a") for c in (*blocks.columns, "reach")])
+    b = blocks.select(*[F.col(c).alias(f"{c}_b") for c in blocks.columns])
+    ordered = F.struct("cell_a", "part_a") <= F.struct("cell_b", "part_b")
+    near = F.expr("substring(reach_a, cast(cell_b as int) + 1, 1) = X'01'")
+    pairs = a.join(b, ordered & near).select("cell_a", "part_a", "id_a", "n_a", "x_a", "cell_b", "part_b", "id_b", "n_b", "x_b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def side(row: dict, name: str) -> dict[str, np.ndarray]:
+            ids, n = (np.frombuffer(row[f"{c}_{name}"], np.int64) for c in ("id", "n"))
+            return {"id": ids, "n": n, "x": unit_rows(np.frombuffer(row[f"x_{name}"], number), len(ids))}
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                u = side(row, "a")
+                v = u if (row["cell_a"], row["part_a"]) == (row["cell_b"], row["part_b"]) else side(row, "b")
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, compare(u, v))), ["id", "n_links", "low"])
 
-    return dealt.groupBy("cell", "i", "j").applyInArrow(run, "id long, n_links long, low long")
+    return pairs.mapInArrow(run, "id long, n_links long, low long")
 
 
-def near_duplicates(embeddings: DataFrame) -> DataFrame:
+def near_duplicates(embeddings: DataFrame, block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row."""
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     fine = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -160,7 +171,7 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     lengths = [r[0] for r in nodes.select("key.size").distinct().collect()]
     found = None
     for size in lengths:
-        part = links(nodes.filter(F.col("key.size") == size).select("id", "n", "embedding"))
+        part = links(nodes.filter(F.col("key.size") == size).select("id", "n", "embedding"), block)
         found = part if found is None else found.unionByName(part)
     if found is None:
         own = F.col("vec_id")

@@ -156,6 +156,25 @@ def test_vectors(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("block", [100, embeddings.BLOCK])
+def test_no_link_is_lost_between_cells(spark, block):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(3000, 16))
+    x = np.float32(np.vstack([base, base + rng.normal(scale=0.45, size=base.shape)]))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<float>")
+    found = by_id(embeddings.near_duplicates(table, block=block), "vec_id")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > 1000
+    assert [found[i]["n_links"] for i in range(len(x))] == linked.sum(axis=1).tolist()
+
+
+def test_clusters_that_are_far_apart_are_not_compared():
+    reach = embeddings.within_reach(np.eye(3), np.array([0.1, 0.2, 1.1]))
+    assert reach.tolist() == [[True, False, True], [False, True, True], [True, True, True]]
+
+
 def test_tokens_equal_the_library(docs, texts, empty):
     vocabulary = bpe.read_vocabulary(jobs.VOCABULARY)
     library = Tokenizer.from_str(vocabulary)

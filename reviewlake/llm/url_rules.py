@@ -2,7 +2,7 @@
 
 Path rules name a host and a path and hold for the host, its subdomains and
 everything below the path; the longest fitting rule decides. Urls without one
-are judged by pattern rules. Each pattern rule lists words that all its matches
+are judged by pattern rules. Each pattern rule lists whole words that all its matches
 contain, and is indexed by the one that is rarest among the urls at hand. The
 words of a url fetch the few rules that could match, and only those run their
 regular expression, so the cost doesn't grow with the number of rules.
@@ -40,9 +40,9 @@ PATTERN_RULES = (
     PatternRule("tracker", ("ads", "track"), r"://([^/?#]*\.)?ads-track\."),
     PatternRule("adult video", ("porn",), r"\bporn\b"),
     PatternRule("pills", ("cheap", "pills"), r"\bcheap[-_]pills\b"),
-    PatternRule("loans", ("payday", "loans"), r"\bpayday[-_]loans?\b"),
+    PatternRule("loans", ("payday",), r"\bpayday[-_]loans?\b"),
     PatternRule("cracked software", ("keygen",), r"\bkeygen\b"),
-    PatternRule("login page", ("wp", "login", "php"), r"/wp-login\.php"),
+    PatternRule("login page", ("wp", "login"), r"/wp-login\.php"),
     PatternRule("cart", ("add", "to", "cart"), r"[?&/]add[-_]to[-_]cart\b"),
     PatternRule("session id", ("phpsessid",), r"[?&]phpsessid="),
 )

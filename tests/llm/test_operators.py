@@ -326,6 +326,29 @@ def test_every_rule_is_found_by_its_words(spark):
         )
 
 
+#: Every form that the pattern of a rule allows.
+RULE_FORMS = {
+    "link farm": ["a://spam-farm.b/", "a://x.spam-farm.b/"],
+    "gambling": ["a://b/casino", "a://my-casino.b/"],
+    "betting": ["a://b/free-bets"],
+    "adult": ["a://b/adult-x"],
+    "tracker": ["a://ads-track.b/", "a://x.ads-track.b/"],
+    "adult video": ["a://b/porn"],
+    "pills": ["a://b/cheap-pills", "a://b/cheap_pills"],
+    "loans": ["a://b/payday-loan", "a://b/payday_loan", "a://b/payday-loans", "a://b/payday_loans"],
+    "cracked software": ["a://b/keygen"],
+    "login page": ["a://b/wp-login.php", "a://b/wp-login.php5", "a://b/wp-login.phpx?y"],
+    "cart": [f"a://b{x}add{y}to{z}cart" for x in "?&/" for y in "-_" for z in "-_"],
+    "session id": ["a://b?phpsessid=1", "a://b?c&PHPSESSID=1"],
+}
+
+
+@pytest.mark.parametrize("rule", url_rules.PATTERN_RULES, ids=lambda r: r.name)
+def test_every_form_is_found_by_each_word(rule):
+    for word, url in itertools.product(rule.words, RULE_FORMS[rule.name]):
+        assert url_rules.first_match(url, {word: [rule]}) == rule.name
+
+
 def test_conversations(spark):
     # Chat turns made up for this test.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]

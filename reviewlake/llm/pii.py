@@ -41,7 +41,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 LABEL = re.compile(r"([^\W\d_][^\W_]{1,30})[ \t]{0,2}\Z")
-VALUE = re.compile(r"""[ \t]{0,2}["']?([^\s"'<>(),;:=]{4,200})""")
+VALUE = re.compile(r"""[ \t]{0,2}["']?([^\s"'<>(),;:=]{4,})""")
 KEY = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Za-z])[A-Za-z0-9+/_-]{20,}")
 Span = tuple[str, int, int]
 

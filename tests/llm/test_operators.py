@@ -282,6 +282,11 @@ def test_personal_data(spark, empty):
     assert pii.learned_patterns(empty) == []
 
 
+def test_long_secrets_are_replaced_to_their_end():
+    secret = "eyJ" + "aB3." * 300  # made up
+    assert pii.redact(f"token = {secret} end", frozenset(["token ="])) == "token = <labelled> end"
+
+
 def test_toxic_documents(spark, empty):
     rng = random.Random(4)
     bad = ["idiot", "scum", "grunk", "disgusting"]  # one of them is in no list and must be learned

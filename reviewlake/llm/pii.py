@@ -143,15 +143,15 @@ def learned_patterns(docs: DataFrame, rounds: int = ROUNDS) -> list[str]:
 
 
 def spans_of(text: str, patterns: frozenset[str]) -> list[Span]:
-    """Base spans and those after learned patterns that overlap none of them, by start and kind."""
+    """Base spans and those after learned patterns that none of them covers wholly, by start and kind."""
     spans = base_spans(text)
     if patterns:
         taken = sorted((a, b) for _, a, b in spans)
         starts = np.array([a for a, _ in taken])
         reach = np.maximum.accumulate([b for _, b in taken]) if taken else starts
         for pattern, start, end in labelled_values(text):
-            before = int(np.searchsorted(starts, end)) if pattern in patterns else 0
-            if pattern in patterns and not (before and reach[before - 1] > start):
+            before = int(np.searchsorted(starts, start, "right")) if pattern in patterns else 0
+            if pattern in patterns and not (before and reach[before - 1] >= end):
                 spans.append((LEARNED, start, end))
     order = {k: i for i, k in enumerate((*KINDS, LEARNED))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))

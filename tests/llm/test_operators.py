@@ -287,6 +287,13 @@ def test_long_secrets_are_replaced_to_their_end():
     assert pii.redact(f"token = {secret} end", frozenset(["token ="])) == "token = <labelled> end"
 
 
+def test_secrets_with_a_card_number_inside_are_replaced_whole():
+    known, secret = frozenset(["token ="]), "ab4111111111111111cdef"  # made up
+    assert pii.spans_of(f"token = {secret}", known) == [("labelled", 8, 30), ("card", 10, 26)]
+    assert pii.redact(f"token = {secret}.", known) == "token = <labelled>"
+    assert pii.redact("token = 4111111111111111 x", known) == "token = <card> x"
+
+
 def test_toxic_documents(spark, empty):
     rng = random.Random(4)
     bad = ["idiot", "scum", "grunk", "disgusting"]  # one of them is in no list and must be learned

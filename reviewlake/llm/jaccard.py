@@ -310,6 +310,18 @@ def grouped(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -> DataFram
 
 
 def deduplicated(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all its columns."""
-    extra = grouped(docs, k, percent).filter("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, the one with the smallest id, with all its columns.
+
+    Rows with equal or null ids are told apart by their other columns, and rows
+    that are equal in all columns count as one."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    found = stored(grouped(docs.select(row.alias("doc_id"), "text"), k, percent), "row_groups")
+    found = found.select(F.col("doc_id").alias("row"), (F.col("doc_id") != F.col("component_id")).alias("extra"))
+    # Most rows stay where they are; only those that were delivered repeatedly are brought together.
+    odd = stored(
+        found.groupBy("row").agg(F.max("extra").alias("extra"), F.count("*").alias("n")).filter("extra or n > 1"), "odd_rows"
+    )
+    named = docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc"))
+    single = named.join(odd.select("row"), "row", "left_anti")
+    repeated = named.join(odd.filter("not extra").select("row"), "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc"))
+    return single.unionByName(repeated).select("doc.*")

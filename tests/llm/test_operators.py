@@ -136,6 +136,18 @@ def test_no_documents_to_join(empty):
     assert jaccard.grouped(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    near = f"{a} more"
+    rows = [(1, a), (1, a), (2, near), (None, a), (None, b), (None, b), (None, f"{b} more"), (2, c), (3, d), (3, f"{d} more"), (4, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], DOCS).repartition(3)
+    kept = [(r["doc_id"], r["text"]) for r in jaccard.deduplicated(docs).collect()]
+    assert len(kept) == 5 and {(1, a), (2, c), (4, None)} < set(kept)
+    assert sum(i is None and t.startswith(b) for i, t in kept) == sum(i == 3 and t.startswith(d) for i, t in kept) == 1
+    assert jaccard.deduplicated(docs).columns == docs.columns
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))

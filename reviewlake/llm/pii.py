@@ -1,12 +1,17 @@
 """Find personal data in text, and learn from it where more of it stands.
 
 Four kinds have a fixed shape: email and IP addresses, payment cards and phone
-numbers. Together with long random keys they are the seeds. The label in front
-of a value, such as ``token =`` or ``passport:``, is a pattern. Patterns and
-values form a graph that Spark scores in rounds: a pattern is worth the share of
-its values that are trusted, a value is trusted as far as its best patterns are.
-Values after patterns that score high are found in all texts, whatever they
-look like.
+numbers. Together with long random keys they are the seeds. The one to three
+words in front of a seed are patterns, such as ``token =`` or ``passport number
+is``, and so are the two or three words behind it; one word behind says too
+little. Punctuation counts, but quotes and white space don't, so that ``"token":
+"x"`` and ``token: x`` share a pattern. A word with a colon or an equals sign is
+a pattern also where no seed follows.
+
+Patterns and values form a graph that Spark scores in rounds: a pattern is worth
+the share of its values that are trusted, a value is trusted as far as its best
+patterns are. Values beside patterns that score high are found in all texts,
+whatever they look like.
 
 Spans are in characters, with the end exclusive. A null text has none.
 """
@@ -15,13 +20,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.textbytes import text_slices
+from reviewlake.llm.textbytes import LOWER, SPACES, Texts, byte_class, mix, slices, text_slices
 from reviewlake.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,8 +37,9 @@ ROUNDS = 3
 MIN_SCORE = 0.8
 #: A pattern needs this many different trusted values.
 MIN_SUPPORT = 3
-#: The learned model holds at most this many patterns, the best supported ones.
-MODEL_SIZE = 10_000
+#: How many words in front of a value and behind it make a pattern.
+BEFORE, BEHIND = (1, 2, 3), (2, 3)
+LEAST_LENGTH = 4
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -40,8 +47,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-LABEL = re.compile(r"([^\W\d_][^\W_]{1,30})[ \t]{0,2}\Z")
-VALUE = re.compile(r"""[ \t]{0,2}["']?([^\s"'<>(),;:=]{4,})""")
+MARKS = b"<>(),;:="
+MARK, OUTSIDE = byte_class(MARKS), byte_class(MARKS + SPACES + b"\"'")
+PARTS = re.compile(rb"""[<>(),;:=]|[^<>(),;:=\s"']+""")
+VALUE = re.compile(r"""[^\s"'<>(),;:=]{4,}""")
 KEY = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Za-z])[A-Za-z0-9+/_-]{20,}")
 Span = tuple[str, int, int]
 
@@ -85,73 +94,183 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def labelled_values(text: str) -> Iterator[tuple[str, int, int]]:
-    """(pattern, start, end) of each value that follows a label with a colon or an equals sign."""
-    for m in re.finditer("[:=]", text):
-        value = VALUE.match(text, m.end())
-        label = LABEL.search(text, max(0, m.start() - 34), m.start()) if value else None
-        if label:
-            yield f"{label[1].lower()} {m.group()}", *value.span(1)
+class Contexts:
+    """The words of some texts, and a hash of each pattern that they stand beside."""
+
+    def __init__(self, texts: Texts):
+        self.texts = texts
+        self.starts, self.ends = texts.runs(OUTSIDE)
+        self.owner = texts.owner(self.starts)
+        n = len(self.starts)
+        words = texts.hashes(self.starts, self.ends, LOWER)
+        at = np.flatnonzero(MARK[texts.buf])
+        follows = np.searchsorted(self.starts, at)
+        first = np.flatnonzero(np.diff(follows, prepend=-1))
+        rank = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+        self.marks = np.zeros(n + 1, np.uint64)
+        if len(at):
+            codes = mix(texts.buf[at].astype(np.uint64) + (rank.astype(np.uint64) << np.uint64(8)))
+            self.marks[follows[first]] = np.add.reduceat(codes, first)
+        #: (words in front, or minus those behind; which words have so many; the hash of the pattern)
+        self.patterns = []
+        front, behind = mix(words + np.uint64(1)) + self.marks[1:], mix(words + np.uint64(2)) + self.marks[:-1]
+        for sign, lengths, links in ((1, BEFORE, front), (-1, BEHIND, behind)):
+            for size in lengths:
+                who = np.flatnonzero(self.owner[size:] == self.owner[: max(0, n - size)]) + (size if sign > 0 else 0)
+                total = np.full(len(who), size, np.uint64)
+                for step in range(1, size + 1):
+                    total = mix(total + links[who - sign * step])
+                self.patterns.append((sign * size, who, total))
+
+    def name(self, i: int, size: int) -> str:
+        """The pattern beside word i in lower case. A quote in front stands for a value that comes first."""
+        a, b = (self.starts[i - size], self.starts[i]) if size > 0 else (self.ends[i], self.ends[i - size])
+        parts = PARTS.findall(self.texts.buf[a:b].tobytes().lower())
+        return b" ".join(parts if size > 0 else [b'"', *parts]).decode()
+
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which words a seed starts in, and which one ends in."""
+        begins = np.zeros(len(self.starts), bool)
+        for i in np.flatnonzero(self.ends - self.starts >= 20):
+            begins[i] = bool(KEY.fullmatch(self.texts.buf[self.starts[i] : self.ends[i]].tobytes().decode()))
+        stops = begins.copy()
+        number = np.cumsum((self.texts.buf & 0xC0) != 0x80) - 1
+        words = number[self.starts]
+        for a, b in zip(self.texts.starts, self.texts.ends):
+            for _, start, end in base_spans(self.texts.buf[a:b].tobytes().decode()):
+                begins[np.searchsorted(words, number[a] + start, "right") - 1] = True
+                stops[np.searchsorted(words, number[a] + end - 1, "right") - 1] = True
+        return begins, stops
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def seed_patterns(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the patterns beside enough different seeds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in slices(batch.column(0)):
+                words = Contexts(texts)
+                begins, stops = words.seeds()
+                values = texts.hashes(words.starts, words.ends)
+                for size, who, pattern in words.patterns:
+                    seed = (begins if size > 0 else stops)[who]
+                    columns = pattern[seed].view(np.int64), values[who[seed]].view(np.int64)
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["pattern", "value"])
+
+    found = docs.select("text").mapInArrow(run, "pattern long, value long").distinct()
+    often = found.groupBy("pattern").count().filter(F.col("count") >= MIN_SUPPORT).select("pattern").toArrow()
+    return np.sort(often.column(0).to_numpy().view(np.uint64))
 
 
 def sightings(docs: DataFrame) -> DataFrame:
-    """(pattern, value, seed): the different values after each label, and whether each has the shape of a seed."""
+    """(pattern, value, seed, name, n): the different values beside each pattern, whether each has the
+    shape of a seed, and how often it stands there. Some rows of each pattern have its name."""
+    shared = docs.sparkSession.sparkContext.broadcast(seed_patterns(docs))
+    labels = mix(np.frombuffer(b":=", np.uint8).astype(np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, texts in text_slices(batch.column(0)):
-                seen = {}
-                for text in texts:
-                    known = None
-                    for pattern, start, end in labelled_values(text):
-                        if known is None:
-                            known = {(a, b) for _, a, b in base_spans(text)}
-                        value = text[start:end]
-                        seen[pattern, value] = bool(KEY.fullmatch(value)) or any(
-                            a < end and start < b for a, b in known
-                        )
-                if seen:
-                    patterns, values = zip(*seen)
+            for _, _, texts in slices(batch.column(0)):
+                words = Contexts(texts)
+                begins, stops = words.seeds()
+                values = texts.hashes(words.starts, words.ends)
+                for size, who, pattern in words.patterns:
+                    seed = (begins if size > 0 else stops)[who]
+                    wanted = among(pattern, shared.value)
+                    if size == 1:
+                        wanted |= np.isin(words.marks[who], labels)
+                    wanted &= seed | (words.ends[who] - words.starts[who] >= LEAST_LENGTH)
+                    who, pattern, seed = who[wanted], pattern[wanted], seed[wanted]
+                    names = np.full(len(who), None, object)
+                    for i in np.unique(pattern, return_index=True)[1]:
+                        names[i] = words.name(who[i], size)
+                    columns = [pattern.view(np.int64), values[who].view(np.int64), seed]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(patterns), pa.array(values), pa.array(list(seen.values()))],
-                        ["pattern", "value", "seed"],
+                        [*map(pa.array, columns), pa.array(names, pa.string())], ["pattern", "value", "seed", "name"]
                     )
 
-    found = docs.select("text").mapInArrow(run, "pattern string, value string, seed boolean")
-    return found.groupBy("pattern", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed"))
+    found = docs.select("text").mapInArrow(run, "pattern long, value long, seed boolean, name string")
+    return found.groupBy("pattern", "value").agg(
+        F.max("seed").alias("seed"), F.max("name").alias("name"), F.count("*").alias("n")
+    )
 
 
 def learned_patterns(docs: DataFrame, rounds: int = ROUNDS) -> list[str]:
     """The patterns whose values are trusted, after scoring the graph of patterns and values."""
     edges = stored(sightings(docs), "pattern_values")
     trust = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("trust"))
+    # A colon or an equals sign shows that a value follows. Mere words must earn their own trust before they lend any.
+    label = F.max("name").rlike("[:=]$")
+    enough = F.when(F.col("name").rlike("[:=]$"), 0.5).otherwise(MIN_SCORE)
+    # Few different words but many different numbers may follow a word like "the", so there all sightings count.
+    share = F.when(label, F.avg("trust")).otherwise(F.least(F.avg("trust"), F.sum(F.col("trust") * F.col("n")) / F.sum("n")))
     for _ in range(rounds):
         scores = (
             edges.join(trust, "value")
             .groupBy("pattern")
-            .agg(F.avg("trust").alias("score"), F.sum("trust").alias("support"))
+            .agg(share.alias("score"), F.sum("trust").alias("support"), F.max("name").alias("name"))
             .filter(F.col("support") >= MIN_SUPPORT)
         )
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))))
+        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.coalesce("score", F.lit(0.0)), F.lit(1e-9)))))
         trust = (
-            edges.join(scores.filter("score >= 0.5"), "pattern", "left")
+            edges.join(scores.filter(F.col("score") >= enough).select("pattern", "score"), "pattern", "left")
             .groupBy("value")
             .agg(F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(1 - doubt, F.lit(0.0))).alias("trust"))
         )
-    best = scores.filter(F.col("score") >= MIN_SCORE).orderBy(F.desc("support"), "pattern").limit(MODEL_SIZE)
-    return [r["pattern"] for r in best.select("pattern").collect()]
+    return shortest({r["name"] for r in scores.filter(F.col("score") >= MIN_SCORE).select("name").collect()})
+
+
+def shortest(names: set[str]) -> list[str]:
+    """The patterns without those that hold a shorter one, which finds the same values and more."""
+
+    def holds_other(name: str) -> bool:
+        parts = name.split(" ")
+        cuts = range(1, len(parts))
+        return any(" ".join(parts[:-i] if parts[0] == '"' else parts[i:]) in names for i in cuts)
+
+    return sorted(n for n in names if not holds_other(n))
+
+
+@lru_cache(maxsize=4)
+def pattern_hashes(patterns: frozenset[str]) -> np.ndarray:
+    """Sorted hashes of patterns given by name."""
+    found = []
+    for name in patterns:
+        behind = name.startswith('"')
+        words = Contexts(Texts([(f"x {name[1:]}" if behind else f"{name} x").encode()]))
+        size = len(words.starts) - 1
+        found += [h[0] for n, _, h in words.patterns if n == (-size if behind else size)]
+    return np.sort(np.array(found, np.uint64))
+
+
+def labelled_values(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of each value beside one of the patterns."""
+    words, known = Contexts(Texts([text.encode()])), pattern_hashes(patterns)
+    found = np.unique(np.concatenate([who[among(h, known)] for _, who, h in words.patterns]))
+    if len(found):
+        number = np.cumsum((words.texts.buf & 0xC0) != 0x80) - 1
+        for start in number[words.starts[found]].tolist():
+            if value := VALUE.match(text, start):
+                yield value.span()
 
 
 def spans_of(text: str, patterns: frozenset[str]) -> list[Span]:
-    """Base spans and those after learned patterns that none of them covers wholly, by start and kind."""
+    """Base spans and those beside learned patterns that none of them covers wholly, by start and kind."""
     spans = base_spans(text)
     if patterns:
         taken = sorted((a, b) for _, a, b in spans)
         starts = np.array([a for a, _ in taken])
         reach = np.maximum.accumulate([b for _, b in taken]) if taken else starts
-        for pattern, start, end in labelled_values(text):
-            before = int(np.searchsorted(starts, start, "right")) if pattern in patterns else 0
-            if pattern in patterns and not (before and reach[before - 1] >= end):
+        for start, end in labelled_values(text, patterns):
+            before = int(np.searchsorted(starts, start, "right"))
+            if not (before and reach[before - 1] >= end):
                 spans.append((LEARNED, start, end))
     order = {k: i for i, k in enumerate((*KINDS, LEARNED))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))

@@ -294,6 +294,18 @@ def test_personal_data(spark, empty):
     assert pii.learned_patterns(empty) == []
 
 
+def test_patterns_are_learned_from_the_text_around_seeds(spark):
+    # Made-up keys and numbers.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    frames = ['{{"id": 7, "secret": "{}"}}', "see passport no.: {} ok", "é my passport number is {} now", "so {} opens my vault"]
+    made = [frames[i % 4].format(k) for i, k in enumerate(keys)] + [f"the sky is {w}" for w in ("blue", "grey", "dark", "wide") * 9]
+    made += [f.format("X1234") for f in frames]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(made)], DOCS)
+    clean = by_id(pii.redacted(docs, pii.learned_patterns(docs)))
+    assert [clean[len(made) - 4 + i]["text"] for i in range(4)] == [f.format("<labelled>") for f in frames]
+    assert all(clean[i]["text"] == made[i] for i in range(40, len(made) - 4))
+
+
 def test_long_secrets_are_replaced_to_their_end():
     secret = "eyJ" + "aB3." * 300  # made up
     assert pii.redact(f"token = {secret} end", frozenset(["token ="])) == "token = <labelled> end"

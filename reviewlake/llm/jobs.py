@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import bpe, conversations, embeddings, jaccard, language, packing, pii, quality, toxicity, url_rules
+from reviewlake.llm import (
+    bpe,
+    conversations,
+    embeddings,
+    jaccard,
+    language,
+    manifest,
+    mixing,
+    packing,
+    pii,
+    quality,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from reviewlake.session import join_path
 
 #: The vocabulary that token counts and packing use, in the folder that TOKENIZER_DIR names.
@@ -82,3 +96,36 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    docs = table(spark, data_dir, "documents")
+    mix = mixing.mixed(docs, mixing.cyclic_weights(docs))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether its proof still holds after a trial change.
+
+    The trial takes the line breaks out of about half of the documents; those that have any must fail."""
+    fields = {f: F.col(f) for f in manifest.FIELDS}
+    leaf = manifest.leaf_digest(*fields.values())
+    changed = manifest.leaf_digest(*(fields | {"text": F.replace("text", F.lit("\n"), F.lit(""))}).values())
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    docs = table(spark, data_dir, "documents")
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(chosen, changed).otherwise(leaf).alias("now"))
+    found = manifest.proven(leaves).withColumn("folded_root", manifest.folded(F.col("now"), F.col("proof")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened embeddings, one row per vector and component."""
+    rows = whitening.whitened(table(spark, data_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return rows.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"
+    )

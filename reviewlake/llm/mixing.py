@@ -29,7 +29,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block. Sources come within about a block of their targets.
 BLOCK = 16
 #: Shards have about this many documents.
-SHARD = 100_000
+SHARD = 5_000
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:

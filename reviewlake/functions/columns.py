@@ -76,6 +76,13 @@ def friend_count(c: str | Column) -> Column:
     return F.when(c.isNull() | (F.trim(c) == "None"), F.lit(0)).otherwise(n).cast("int")
 
 
+def friend_ids(c: str | Column, own: str | Column) -> Column:
+    """Distinct ids in packed friends text; blank items, ``None`` and the user's own id drop out, null gives []."""
+    listed = F.transform(F.split(col_(c), ","), lambda f: F.trim(f))
+    kept = F.filter(F.array_distinct(listed), lambda f: (f != "") & (f != "None") & (f != col_(own)))
+    return F.coalesce(kept, F.array().cast("array<string>"))
+
+
 def contains_any(c: str | Column, words, ignore_case: bool = False) -> Column:
     """True when the text contains any of ``words`` as a substring."""
     c = col_(c)

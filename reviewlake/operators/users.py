@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.columns import half_up
+from reviewlake.functions.columns import friend_ids, half_up
 from reviewlake.sources.ingest import rounded as _r
 from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.common import top
@@ -168,9 +168,7 @@ def _with_rank(df: DataFrame, value: str, rank: str) -> DataFrame:
 
 def user_friend_reach(raw_users: DataFrame, r: DataFrame) -> DataFrame:
     """Per user: listed friends, the reviews these wrote, and the user's rank by both."""
-    listed = F.transform(F.split("friends", ","), lambda f: F.trim(f))
-    kept = F.filter(F.array_distinct(listed), lambda f: (f != "") & (f != "None") & (f != F.col("user_id")))
-    users = raw_users.select("user_id", F.coalesce(kept, F.array().cast("array<string>")).alias("friend_ids"))
+    users = raw_users.select("user_id", friend_ids("friends", "user_id").alias("friend_ids"))
     written = r.groupBy("user_id").agg(F.count(F.lit(1)).alias("written")).withColumnRenamed("user_id", "friend")
     reach = (
         users.select("user_id", F.explode("friend_ids").alias("friend"))

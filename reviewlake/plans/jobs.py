@@ -5,7 +5,9 @@ a lazy DataFrame. Nothing is collected; the caller decides the action."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewlake.functions.columns import category_list
 from reviewlake.operators import business as B
 from reviewlake.operators import chatlog as A
 from reviewlake.operators import checkins as C
@@ -16,7 +18,7 @@ from reviewlake.operators import text as T
 from reviewlake.operators import users as U
 from reviewlake.operators import weather as W
 from reviewlake.schemas import ENTITY_TABLES
-from reviewlake.session import new_run_dir
+from reviewlake.session import new_run_dir, stored
 from reviewlake.sources import adhoc
 from reviewlake.sources.tables import ReviewTables
 
@@ -568,3 +570,41 @@ def tip_sentiment_by_business(spark, data_dir, positive=None, negative=None):
 def user_friend_reach(spark, data_dir):
     t = _t(spark, data_dir)
     return U.user_friend_reach(t.raw("reviewer"), t.reviews_with("user_id"))
+
+
+# --- copies, rivals and word of mouth -----------------------------------------------------
+
+
+def copied_reviews(spark, data_dir, min_words: int = 15, min_similarity: float = 0.7):
+    from reviewlake.operators.copies import copied_reviews as copies
+
+    reviews = _t(spark, data_dir).reviews_with("user_id", "review_ts", "text")
+    return copies(reviews, min_words, min_similarity)
+
+
+def nearest_rivals(spark, data_dir, k: int = 5, max_km: float = 10):
+    from reviewlake.operators.rivals import nearest_rivals as rivals
+
+    businesses = _t(spark, data_dir).raw("business")
+    categories = {"categories_text": F.col("categories"), "categories": category_list("categories")}
+    return rivals(businesses.withColumns(categories), k, max_km)
+
+
+def word_of_mouth(spark, data_dir):
+    from reviewlake.operators.friends import word_of_mouth as led
+
+    t = _t(spark, data_dir)
+    return led(t.reviews_with("user_id", "business_id", "review_ts"), t.raw("reviewer"))
+
+
+def business_recommender(spark, data_dir, seed: int = 42, out_dir: str | None = None):
+    """Write recommendations for every user and return the held-out reviews with their predicted stars."""
+    from reviewlake.operators import recommender
+
+    t = _t(spark, data_dir)
+    reviews = stored(t.reviews_with("user_id", "business_id", "stars"), "ratings")
+    train, held_out = recommender.split(reviews, seed=seed)
+    model = recommender.learned(train, seed)
+    best = recommender.recommendations(reviews, t.businesses, *model)
+    best.write.parquet(f"{new_run_dir(spark, 'recommender', out_dir)}/recommendations")
+    return recommender.predicted(held_out, *model).select("review_id", "user_id", "business_id", "stars", "predicted_stars")

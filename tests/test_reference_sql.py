@@ -10,8 +10,9 @@ import pkgutil
 import pytest
 
 import reviewlake.operators as ops_pkg
+import reviewlake.plans as plans_pkg
 import reviewlake.sources as src_pkg
-from reviewlake.plans import jobs, studies, warehouse
+from reviewlake.plans import integrity, jobs, studies, warehouse
 from reviewlake.streaming import jobs as streams
 from tests.compare import diff, rows_of_duck, rows_of_spark, same_rows
 from tests.conftest import duck
@@ -20,7 +21,7 @@ from tests.conftest import duck
 def reference_sql() -> dict[str, str]:
     """``NAME_SQL`` constants of the library, keyed by the job name."""
     found = {}
-    for pkg in (ops_pkg, src_pkg):
+    for pkg in (ops_pkg, plans_pkg, src_pkg):
         for info in pkgutil.iter_modules(pkg.__path__):
             mod = importlib.import_module(f"{pkg.__name__}.{info.name}")
             for attr, value in vars(mod).items():
@@ -30,7 +31,7 @@ def reference_sql() -> dict[str, str]:
 
 
 def job(name):
-    for mod in (jobs, warehouse, studies, streams):
+    for mod in (jobs, warehouse, studies, integrity, streams):
         if hasattr(mod, name):
             return getattr(mod, name)
     return None

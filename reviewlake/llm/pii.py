@@ -19,8 +19,7 @@ Spans are in characters, with the end exclusive. A null text has none.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,10 @@ MIN_SUPPORT = 3
 #: How many words in front of a value and behind it make a pattern.
 BEFORE, BEHIND = (1, 2, 3), (2, 3)
 LEAST_LENGTH = 4
+#: Seeds must be this part of all that stands beside a pattern, unless it is a word with a colon or an equals sign.
+FIRST_SHARE = 0.5
+#: Bits of the tables that tell tasks which patterns count.
+BITS = 1 << 26
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -53,6 +56,8 @@ PARTS = re.compile(rb"""[<>(),;:=]|[^<>(),;:=\s"']+""")
 VALUE = re.compile(r"""[^\s"'<>(),;:=]{4,}""")
 KEY = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Za-z])[A-Za-z0-9+/_-]{20,}")
 Span = tuple[str, int, int]
+#: The hashes of the patterns that were used last.
+KNOWN: dict[frozenset[str], np.ndarray] = {}
 
 
 def _digits(text: str) -> str:
@@ -150,55 +155,102 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def seed_patterns(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the patterns beside enough different seeds."""
+def bitmap(patterns: DataFrame) -> np.ndarray:
+    """A bit for each pattern, by its hash. However many patterns there are, it stays within BITS; two patterns may share
+    a bit, so what it lets through still has to be joined with the patterns."""
+    bit = F.pmod("pattern", F.lit(BITS))
+    words = patterns.groupBy(F.floor(bit / 32).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(pattern, {BITS}) % 32))")).alias("bits"))
+    found, out = words.toArrow(), np.zeros(BITS // 32, np.uint32)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, texts in slices(batch.column(0)):
-                words = Contexts(texts)
-                begins, stops = words.seeds()
-                values = texts.hashes(words.starts, words.ends)
-                for size, who, pattern in words.patterns:
-                    seed = (begins if size > 0 else stops)[who]
-                    columns = pattern[seed].view(np.int64), values[who[seed]].view(np.int64)
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["pattern", "value"])
 
-    found = docs.select("text").mapInArrow(run, "pattern long, value long").distinct()
-    often = found.groupBy("pattern").count().filter(F.col("count") >= MIN_SUPPORT).select("pattern").toArrow()
-    return np.sort(often.column(0).to_numpy().view(np.uint64))
+def has_bit(patterns: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which patterns have a bit."""
+    at = patterns.view(np.int64) % BITS
+    return (bits[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)
 
 
-def sightings(docs: DataFrame) -> DataFrame:
-    """(pattern, value, seed, name, n): the different values beside each pattern, whether each has the
-    shape of a seed, and how often it stands there. Some rows of each pattern have its name."""
-    shared = docs.sparkSession.sparkContext.broadcast(seed_patterns(docs))
-    labels = mix(np.frombuffer(b":=", np.uint8).astype(np.uint64))
+def beside_words(docs: DataFrame, columns: str, choose: Callable[[Contexts], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``choose`` returns for the words of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, texts in slices(batch.column(0)):
-                words = Contexts(texts)
-                begins, stops = words.seeds()
-                values = texts.hashes(words.starts, words.ends)
-                for size, who, pattern in words.patterns:
-                    seed = (begins if size > 0 else stops)[who]
-                    wanted = among(pattern, shared.value)
-                    if size == 1:
-                        wanted |= np.isin(words.marks[who], labels)
-                    wanted &= seed | (words.ends[who] - words.starts[who] >= LEAST_LENGTH)
-                    who, pattern, seed = who[wanted], pattern[wanted], seed[wanted]
-                    names = np.full(len(who), None, object)
-                    for i in np.unique(pattern, return_index=True)[1]:
-                        names[i] = words.name(who[i], size)
-                    columns = [pattern.view(np.int64), values[who].view(np.int64), seed]
-                    yield pa.RecordBatch.from_arrays(
-                        [*map(pa.array, columns), pa.array(names, pa.string())], ["pattern", "value", "seed", "name"]
-                    )
-
-    found = docs.select("text").mapInArrow(run, "pattern long, value long, seed boolean, name string")
-    return found.groupBy("pattern", "value").agg(
-        F.max("seed").alias("seed"), F.max("name").alias("name"), F.count("*").alias("n")
+                yield from choose(Contexts(texts))
+
+    return docs.select("text").mapInArrow(run, columns)
+
+
+#: A label is one word with a colon or an equals sign.
+SIGHTING = "pattern long, value long, label boolean, name string, n long"
+LABELS = mix(np.frombuffer(b":=", np.uint8).astype(np.uint64))
+
+
+def sighted(words: Contexts, size: int, who: np.ndarray, pattern: np.ndarray) -> pa.RecordBatch:
+    """The patterns of so many words beside some words, with the values there. The first row of each has its name."""
+    names = np.full(len(who), None, object)
+    for i in np.unique(pattern, return_index=True)[1]:
+        names[i] = words.name(who[i], size)
+    values = words.texts.hashes(words.starts[who], words.ends[who])
+    label = np.isin(words.marks[who], LABELS) & (size == 1)
+    columns = [pattern.view(np.int64), values.view(np.int64), label, pa.array(names, pa.string()), np.ones(len(who), np.int64)]
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["pattern", "value", "label", "name", "n"])
+
+
+def added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("pattern", "value", "label").agg(F.max("name").alias("name"), F.sum("n").alias("n"))
+
+
+def seed_sightings(docs: DataFrame) -> DataFrame:
+    """(pattern, value, label, name, n): how often each seed stands beside each pattern."""
+
+    def choose(words: Contexts) -> Iterator[pa.RecordBatch]:
+        begins, stops = words.seeds()
+        for size, who, pattern in words.patterns:
+            seed = (begins if size > 0 else stops)[who]
+            yield sighted(words, size, who[seed], pattern[seed])
+
+    return added_up(beside_words(docs, SIGHTING, choose))
+
+
+def promising(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(pattern) of the patterns with enough different seeds that are a large enough part of all that stands there."""
+    often = seeds.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("n").alias("seeds"))
+    often = stored(often.filter(F.col("values") >= MIN_SUPPORT), "seed_patterns")
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(often))
+
+    def choose(words: Contexts) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate([p[has_bit(p, shared.value)] for _, _, p in words.patterns])
+        each, n = np.unique(found, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(each.view(np.int64)), pa.array(n)], ["pattern", "n"])
+
+    everywhere = beside_words(docs, "pattern long, n long", choose).groupBy("pattern").agg(F.sum("n").alias("all"))
+    return everywhere.join(often, "pattern").filter(F.col("seeds") >= FIRST_SHARE * F.col("all")).select("pattern")
+
+
+def sightings(docs: DataFrame) -> DataFrame:
+    """(pattern, value, seed, name, n): the different values beside each pattern that may be worth trust, whether each
+    value is a seed there, and how often it stands there."""
+    seeds = stored(seed_sightings(docs), "seed_sightings")
+    wanted = stored(promising(docs, seeds), "promising_patterns")
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(wanted))
+
+    def choose(words: Contexts) -> Iterator[pa.RecordBatch]:
+        long_enough = words.ends - words.starts >= LEAST_LENGTH
+        for size, who, pattern in words.patterns:
+            some = has_bit(pattern, shared.value)
+            if size == 1:
+                some |= np.isin(words.marks[who], LABELS)
+            some &= long_enough[who]
+            yield sighted(words, size, who[some], pattern[some])
+
+    found = added_up(beside_words(docs, SIGHTING, choose)).withColumn("seed", F.lit(False))
+    rows = found.unionByName(seeds.withColumn("seed", F.lit(True)))
+    rows = rows.join(wanted.withColumn("wanted", F.lit(True)), "pattern", "left").filter("label or wanted")
+    # Most seeds are in both parts, and the first has all times that they stand there.
+    return rows.groupBy("pattern", "value").agg(
+        F.max("seed").alias("seed"), F.max("name").alias("name"), F.max("n").alias("n")
     )
 
 
@@ -238,16 +290,19 @@ def shortest(names: set[str]) -> list[str]:
     return sorted(n for n in names if not holds_other(n))
 
 
-@lru_cache(maxsize=4)
 def pattern_hashes(patterns: frozenset[str]) -> np.ndarray:
     """Sorted hashes of patterns given by name."""
+    if patterns in KNOWN:
+        return KNOWN[patterns]
     found = []
     for name in patterns:
         behind = name.startswith('"')
         words = Contexts(Texts([(f"x {name[1:]}" if behind else f"{name} x").encode()]))
         size = len(words.starts) - 1
         found += [h[0] for n, _, h in words.patterns if n == (-size if behind else size)]
-    return np.sort(np.array(found, np.uint64))
+    KNOWN.clear()
+    KNOWN[patterns] = np.sort(np.array(found, np.uint64))
+    return KNOWN[patterns]
 
 
 def labelled_values(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int]]:

@@ -7,11 +7,14 @@ import itertools
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -306,6 +309,15 @@ def test_patterns_are_learned_from_the_text_around_seeds(spark):
     assert all(clean[i]["text"] == made[i] for i in range(40, len(made) - 4))
 
 
+def test_workers_need_no_installation(tmp_path):
+    """What a task gets must run where this package can't be imported."""
+    (tmp_path / "task").write_bytes(cloudpickle.dumps(pii.redact))
+    code = "import pickle; print(pickle.load(open('task', 'rb'))('token = abcd1', frozenset(['token ='])))"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout == "token = <labelled>\n", done.stderr
+
+
 def test_long_secrets_are_replaced_to_their_end():
     secret = "eyJ" + "aB3." * 300  # made up
     assert pii.redact(f"token = {secret} end", frozenset(["token ="])) == "token = <labelled> end"

@@ -9,6 +9,7 @@ join input is small and a hot business is reduced map-side first.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +116,24 @@ def _cuisine_flags(b: DataFrame):
     return text.contains(CHINESE), text.contains(MEXICAN), strict_american(text)
 
 
+def category_bundles(b: DataFrame, min_share: float = 0.005, min_size: int = 3) -> DataFrame:
+    """Sets of categories that at least two businesses, and ``min_share`` of all, carry together.
+
+    Categories too rare for a bundle are dropped first, and businesses are then dealt by their rarest categories, so a
+    bundle is counted without forming all sets of a business's categories."""
+    n = b.count()
+    if not n:
+        return b.sparkSession.createDataFrame([], "bundle string, size int, business_count bigint, share double")
+    # Slightly below the smallest count allowed, so that rounding loses no bundle.
+    least = max(2.0, min_share * n) - 0.001
+    found = FPGrowth(itemsCol="categories", minSupport=least / n).fit(b.select("categories")).freqItemsets
+    share = F.col("freq") / F.lit(n)
+    return found.filter((F.size("items") >= min_size) & (share >= min_share)).select(
+        F.array_join(F.array_sort("items"), ", ").alias("bundle"), F.size("items").alias("size"),
+        F.col("freq").alias("business_count"), share.alias("share"),
+    )
+
+
 def cuisine_business_counts(b: DataFrame) -> DataFrame:
     """Exactly three rows; groups overlap."""
     ch, mx, am = _cuisine_flags(b)

@@ -1,4 +1,4 @@
-"""Reviews that followed a friend's review of the same business.
+"""What the friend network does: reviews that followed a friend's, and whom it points to.
 
 Reviews of a business are never paired with each other. What counts for a review
 is whether the earliest review of its business by any friend of its author came
@@ -50,6 +50,37 @@ def word_of_mouth(r: DataFrame, raw_users: DataFrame) -> DataFrame:
     return counts.withColumn("friend_led_share", F.col("friend_led_reviews") / F.col("review_count"))
 
 
+def friend_influence(raw_users: DataFrame, damping: float = 0.85, precise: float = 1e-8) -> DataFrame:
+    """Each reviewer's share of the friend network's attention: reviewers pass theirs on to those they list.
+
+    Reviewers who list nobody pass theirs to all alike. That only scales all scores, so the rounds leave it out and the
+    sum is set to 1 at the end. Scores only grow from round to round; the rounds end when none grows by more than the
+    part ``precise``, which leaves a far smaller error than a millionth."""
+    users = raw_users.select("user_id")
+    listed = raw_users.select("user_id", F.explode(friend_ids("friends", "user_id")).alias("friend"))
+    listed = listed.join(users.withColumnRenamed("user_id", "friend"), "friend", "left_semi")
+    count = listed.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    links = stored(listed.join(count, "user_id").select("user_id", "friend", (damping / F.col("n")).alias("part")), "friend_links")
+
+    def passed_on(scores: DataFrame) -> DataFrame:
+        """Scores after one more round. A reviewer whom nobody lists has 1 and needs no row."""
+        given = links.join(scores, "user_id", "left").select("friend", (F.col("part") * F.coalesce("score", F.lit(1.0))).alias("got"))
+        return given.groupBy("friend").agg((F.sum("got") + 1).alias("score")).withColumnRenamed("friend", "user_id")
+
+    scores = links.select("user_id", F.lit(1.0).alias("score")).limit(0)
+    growth = 1.0
+    while growth > precise:
+        for _ in range(3):
+            scores = passed_on(scores)
+        after = passed_on(scores).withColumnRenamed("score", "after")
+        both = stored(scores.join(after, "user_id"), "friend_scores")
+        growth = both.agg(F.max(F.col("after") / F.col("score") - 1)).first()[0] or 0.0
+        scores = both.select("user_id", F.col("after").alias("score"))
+    everyone = users.join(scores, "user_id", "left").fillna(1.0, ["score"])
+    total = everyone.agg(F.sum("score")).first()[0] or 1.0
+    return everyone.select("user_id", (F.col("score") / F.lit(total)).alias("influence"))
+
+
 # --- reference SQL (DuckDB, over the raw tables) ---------------------------------
 
 WORD_OF_MOUTH_SQL = with_clean("clean_reviews") + """, listed AS (

@@ -20,17 +20,23 @@ from reviewlake.operators.common import top
 CURSED, GOLDEN = "Cursed", "Golden"
 
 
-def restaurant_sites(b: DataFrame) -> DataFrame:
-    parts = ["address", "city", "state", "postal_code"]
+ADDRESS_PARTS = ["address", "city", "state", "postal_code"]
+
+
+def addressed_restaurants(b: DataFrame) -> DataFrame:
+    """Restaurants with a whole address, and that address as one text."""
     keep = (
         F.coalesce(F.lower("categories_text").contains("restaurant"), F.lit(False))
         & (F.trim("address") != "")
     )
-    for p in parts:
+    for p in ADDRESS_PARTS:
         keep = keep & F.col(p).isNotNull()
-    return b.filter(keep).select(
-        "business_id", "name", F.concat_ws(", ", *parts).alias("full_address"), "is_open", "stars",
-        "review_count", "attributes",
+    return b.filter(keep).withColumn("full_address", F.concat_ws(", ", *ADDRESS_PARTS))
+
+
+def restaurant_sites(b: DataFrame) -> DataFrame:
+    return addressed_restaurants(b).select(
+        "business_id", "name", "full_address", "is_open", "stars", "review_count", "attributes",
     )
 
 

@@ -608,3 +608,19 @@ def business_recommender(spark, data_dir, seed: int = 42, out_dir: str | None =
     best = recommender.recommendations(reviews, t.businesses, *model)
     best.write.parquet(f"{new_run_dir(spark, 'recommender', out_dir)}/recommendations")
     return recommender.predicted(held_out, *model).select("review_id", "user_id", "business_id", "stars", "predicted_stars")
+
+
+def friend_influence(spark, data_dir, damping: float = 0.85):
+    from reviewlake.operators.friends import friend_influence as influence
+
+    return influence(_t(spark, data_dir).raw("reviewer"), damping)
+
+
+def storefront_aliases(spark, data_dir, max_edits: int = 1):
+    from reviewlake.operators.addresses import storefront_aliases as aliases
+
+    return aliases(_t(spark, data_dir).businesses, max_edits)
+
+
+def category_bundles(spark, data_dir, min_share: float = 0.005, min_size: int = 3):
+    return B.category_bundles(_t(spark, data_dir).businesses, min_share, min_size)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators.fraud import spike_windows
 from reviewlake.schemas import RAW_SCHEMAS
 from reviewlake.session import join_path, new_run_dir
-from reviewlake.sources.ingest import CLEAN_REVIEW_COLUMNS, review_checks
+from reviewlake.sources.ingest import CLEAN_REVIEW_COLUMNS, review_checks, with_clean
 
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -126,6 +126,45 @@ def start_daily_checkins(raw_stream: DataFrame, counts_path: str, checkpoint_dir
     return start_running_counts(daily, counts_path, checkpoint_dir, once)
 
 
+REVIEW_DAYS_SCHEMA = "business_id string, review_date date, reviews bigint"
+
+
+def by_day(rows: DataFrame, ts: str, day: str, count: str, max_late: str | None, once_each: str | None = None) -> DataFrame:
+    """Rows per business and day; rows that repeat the key ``once_each`` count once. With ``max_late``, such as
+    ``"30 days"``, days that long before the latest are final, and their state is dropped."""
+    rows = rows.withColumn(ts, F.col(ts).cast("timestamp"))
+    if max_late:
+        rows = rows.withWatermark(ts, max_late)
+    if once_each:
+        rows = rows.dropDuplicatesWithinWatermark([once_each]) if max_late else rows.dropDuplicates([once_each])
+    days = rows.groupBy("business_id", F.window(ts, "1 day").alias("day")).agg(F.count(F.lit(1)).alias(count))
+    return days.select("business_id", F.to_date("day.start").alias(day), count)
+
+
+def start_review_and_visit_days(reviews: DataFrame, checkins: DataFrame, out_dir: str, max_late: str | None = None,
+                                once: bool = True):
+    """Start two queries that keep reviews and visits per business and day, from raw streams of both."""
+    from reviewlake.sources.ingest import checkin_visits
+
+    clean = review_checks(reviews).filter(F.col("reason").isNull())
+    review_days = by_day(clean, "review_ts", "review_date", "reviews", max_late, "review_id")
+    visit_days = by_day(checkin_visits(checkins), "checkin_ts", "checkin_date", "visits", max_late)
+    return [
+        start_running_counts(days, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}", once)
+        for name, days in (("review_days", review_days), ("visit_days", visit_days))
+    ]
+
+
+def visits_after_reviews(review_days: DataFrame, visit_days: DataFrame, days: int = 7) -> DataFrame:
+    """For each business and day with reviews, its visits in the ``days`` days after. Each day of visits is handed to
+    the few days before it, so that no range of days has to be joined."""
+    before = F.sequence(F.date_sub("checkin_date", days), F.date_sub("checkin_date", 1))
+    after = visit_days.select("business_id", "visits", F.explode(before).alias("review_date"))
+    after = after.groupBy("business_id", "review_date").agg(F.sum("visits").alias("visits_after"))
+    joined = review_days.join(after, ["business_id", "review_date"], "left").fillna(0, ["visits_after"])
+    return joined.select("business_id", "review_date", "reviews", "visits_after")
+
+
 # --- runnable jobs over a folder of arriving files ------------------------------------
 
 
@@ -171,3 +210,26 @@ def stream_daily_checkins(spark: SparkSession, data_dir: str, out_dir: str | Non
     raw = read_stream(spark, table_pattern(data_dir, "checkin"), "checkin", max_files_per_trigger)
     _await(start_daily_checkins(raw, f"{run}/daily_visits", f"{run}/_checkpoints"))
     return current_counts(spark, f"{run}/daily_visits", DAILY_VISITS_SCHEMA, ["business_id", "checkin_date"], "visits")
+
+
+def visit_after_review_stream(spark: SparkSession, data_dir: str, days: int = 7, max_late: str | None = None,
+                              out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits in the days after each day with reviews, over all rows that have arrived; ``out_dir`` as above."""
+    run = _stream_dir(spark, "visit_after_review_stream", out_dir)
+    reviews, checkins = (
+        read_stream(spark, table_pattern(data_dir, name), name, max_files_per_trigger) for name in ("review", "checkin")
+    )
+    _await(start_review_and_visit_days(reviews, checkins, run, max_late))
+    review_days = current_counts(spark, f"{run}/review_days", REVIEW_DAYS_SCHEMA, ["business_id", "review_date"], "reviews")
+    visit_days = current_counts(spark, f"{run}/visit_days", DAILY_VISITS_SCHEMA, ["business_id", "checkin_date"], "visits")
+    return visits_after_reviews(review_days, visit_days, days)
+
+
+# --- reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+VISIT_AFTER_REVIEW_STREAM_SQL = with_clean("clean_reviews", "visits") + """, days AS (
+    SELECT business_id, review_date, count(*) AS reviews FROM clean_reviews GROUP BY ALL
+)
+SELECT d.business_id, review_date, reviews, count(v.business_id) AS visits_after
+FROM days d LEFT JOIN visits v ON v.business_id = d.business_id AND v.checkin_date BETWEEN review_date + 1 AND review_date + 7
+GROUP BY ALL"""

@@ -12,6 +12,7 @@ import pytest
 import reviewlake.operators as ops_pkg
 import reviewlake.plans as plans_pkg
 import reviewlake.sources as src_pkg
+import reviewlake.streaming as stream_pkg
 from reviewlake.plans import integrity, jobs, studies, warehouse
 from reviewlake.streaming import jobs as streams
 from tests.compare import diff, rows_of_duck, rows_of_spark, same_rows
@@ -21,7 +22,7 @@ from tests.conftest import duck
 def reference_sql() -> dict[str, str]:
     """``NAME_SQL`` constants of the library, keyed by the job name."""
     found = {}
-    for pkg in (ops_pkg, plans_pkg, src_pkg):
+    for pkg in (ops_pkg, plans_pkg, src_pkg, stream_pkg):
         for info in pkgutil.iter_modules(pkg.__path__):
             mod = importlib.import_module(f"{pkg.__name__}.{info.name}")
             for attr, value in vars(mod).items():

@@ -24,6 +24,7 @@ import sys
 import types
 import unicodedata
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,11 @@ SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 #: Later characters than these are split into words by the tokenizers library, whose
 #: tables decide which of them are letters, digits or unassigned.
 COMMON = re.compile("[\\x00-\u017f]*")
-NEVER = 1 << 40
+#: Small letters that normalisation leaves alone.
+PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+NO_RULE = np.iinfo(np.int32).max
+#: Words of up to so many bytes are merged together.
+SHORT_WORD = 16
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -92,6 +97,9 @@ class Encoder(dict):
         for i, (a, b) in enumerate(merges):
             self.rank[ids[a], ids[b]] = i
             self.merged.append(ids[a + b])
+        pairs = np.array([(a << 32) + b for a, b in self.rank])
+        order = np.argsort(pairs)
+        self.pairs, self.pair_places = pairs[order], np.array(list(self.rank.values()), np.int32)[order]
         self.inner = [ids.get(c) for c in byte_symbols()]
         self.final = [ids.get(c + suffix) for c in byte_symbols()]
         self.size = {i: len(token.removesuffix(suffix) if suffix else token) for token, i in ids.items()}
@@ -103,6 +111,8 @@ class Encoder(dict):
         self.byte_of = {c: b for b, c in enumerate(byte_symbols())}
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        # Most vocabularies take a run of letters for one word.
+        self.whole_words = self.pattern.findall("a\u00e9za") == ["a\u00e9za"] and not any(map(PLAIN_WORD.fullmatch, self.special))
 
     @classmethod
     def _patterns(cls, step: dict) -> Iterator[str]:
@@ -113,20 +123,73 @@ class Encoder(dict):
     def merge(self, tokens: list[int]) -> list[int]:
         """Apply the merge rules to a list of ids, the earliest rule first and from the left."""
         rank = self.rank.get
-        ranks = [rank(pair, NEVER) for pair in zip(tokens, tokens[1:])]
+        ranks = [rank(pair, NO_RULE) for pair in zip(tokens, tokens[1:])]
         while ranks:
             best = min(ranks)
-            if best == NEVER:
+            if best == NO_RULE:
                 break
             i, new = ranks.index(best), self.merged[best]
             tokens[i] = new
             del tokens[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank((tokens[i - 1], new), NEVER)
+                ranks[i - 1] = rank((tokens[i - 1], new), NO_RULE)
             if i < len(ranks):
-                ranks[i] = rank((new, tokens[i + 1]), NEVER)
+                ranks[i] = rank((new, tokens[i + 1]), NO_RULE)
         return tokens
 
+    def places(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Places of the merge rules for pairs of tokens in their list, NO_RULE where there is none."""
+        pairs = (first.astype(np.int64) << 32) + second
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_places[at], NO_RULE)
+
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """The ids of many words of at most SHORT_WORD bytes: ``merge`` for all at once, one rule a word in each round."""
+        size = np.array(list(map(len, words)), np.int32)
+        inside = np.arange(SHORT_WORD) < size[:, None]
+        tokens = np.zeros(inside.shape, np.int32)
+        tokens[inside] = np.array(self.inner)[np.frombuffer(b"".join(words), np.uint8)]
+        tokens[np.arange(len(words)), size - 1] = np.array(self.final)[[w[-1] for w in words]]
+        rules = np.full(inside.shape, NO_RULE, np.int32)
+        pair = inside[:, 1:]
+        rules[:, :-1][pair] = self.places(tokens[:, :-1][pair], tokens[:, 1:][pair])
+        merged, out, of = np.array(self.merged, np.int32), tokens.copy(), np.arange(len(words))
+        while len(of):
+            at, column = rules.argmin(axis=1), np.arange(tokens.shape[1])
+            goes_on = rules[np.arange(len(of)), at] != NO_RULE
+            out[of[~goes_on], : len(column)] = tokens[~goes_on]
+            tokens, rules, of, at = tokens[goes_on], rules[goes_on], of[goes_on], at[goes_on]
+            row, size[of] = np.arange(len(of)), size[of] - 1
+            new = merged[rules[row, at]]
+            # Every word that goes on loses one token.
+            tokens = tokens[column != at[:, None] + 1].reshape(len(of), len(column) - 1)
+            rules = rules[column != at[:, None]].reshape(len(of), len(column) - 1)
+            tokens[row, at] = new
+            left, right = np.flatnonzero(at > 0), np.flatnonzero(at < size[of] - 1)
+            rules[left, at[left] - 1] = self.places(tokens[left, at[left] - 1], new[left])
+            rules[right, at[right]] = self.places(new[right], tokens[right, at[right] + 1])
+        flat, width = out.astype("<u4").tobytes(), 4 * SHORT_WORD
+        return [flat[i * width : i * width + 4 * n] for i, n in enumerate(size.tolist())]
+
+    def learn(self, texts: list[str]) -> None:
+        """Remember the words of some texts, which is faster for all at once than for each when it comes."""
+        new = {w for t in texts for w in t.split() if w not in self}
+        new = [w for w in new if len(w) <= REMEMBERED_LENGTH and not (self.special_pattern and self.special_pattern.search(w))]
+        if len(self) + len(new) > REMEMBERED_WORDS:
+            self.clear()
+            self.words.clear()
+        plain = {w: w.encode() for w in new if PLAIN_WORD.fullmatch(w)} if self.whole_words else {}
+        others = {w: [*self._split(w)] for w in new if w not in plain}
+        coded = {w for parts in others.values() for w in parts}.union(plain.values())
+        coded = [w for w in coded if w not in self.words]
+        short = [w for w in coded if len(w) <= SHORT_WORD]
+        known = self.words
+        if short:
+            known.update(zip(short, self.merge_all(short)))
+        known.update((w, self._word(w)) for w in coded if len(w) > SHORT_WORD)
+        self.update((w, known[c]) for w, c in plain.items())
+        self.update((w, b"".join(map(known.__getitem__, parts))) for w, parts in others.items())
+
     def transduce(self, word: bytes) -> Iterator[int]:
         """The ids of one word, each as soon as no later byte can change it."""
         step, held = 2 * self.lookahead + 1, []
@@ -160,7 +223,7 @@ class Encoder(dict):
         for word in self._split(text):
             ids = self.words.get(word)
             if ids is None:
-                ids = np.fromiter(self.transduce(word), "<u4").tobytes()
+                ids = self._word(word)
                 if len(word) <= REMEMBERED_LENGTH:
                     if len(self.words) >= REMEMBERED_WORDS:
                         self.words.clear()
@@ -168,13 +231,23 @@ class Encoder(dict):
             out.append(ids)
         return b"".join(out)
 
+    def _word(self, word: bytes) -> bytes:
+        if len(word) > self.lookahead:
+            return np.fromiter(self.transduce(word), "<u4").tobytes()
+        # The whole word is known, so there is nothing to hold back.
+        ids = self.merge([*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]])
+        return pack(f"<{len(ids)}I", *ids)
+
     def _parts(self, text: str) -> bytes:
         if self.special_pattern and self.special_pattern.search(text):
             return b"".join(self.special.get(p) or self._plain(p) for p in self.special_pattern.split(text))
         return self._plain(text)
 
     def __missing__(self, word: str) -> bytes:
-        found = self._parts(word)
+        if self.whole_words and PLAIN_WORD.fullmatch(word):
+            found = self._word(word.encode())
+        else:
+            found = self._parts(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -247,6 +320,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
         encoder, decoder = coders(shared.value)
         for batch in batches:
             for i, j, texts in text_slices(batch.column(1)):
+                encoder.learn(texts)
                 ids = [b"".join(encoder.stream(t)) for t in texts]
                 back = ["".join(decoder.stream(iter((x,)))) for x in ids]
                 yield pa.RecordBatch.from_arrays(

@@ -129,6 +129,7 @@ def packed(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int =
             id_type = batch.schema.field(0).type
             for i, j, texts in text_slices(batch.column(1)):
                 doc_ids = batch.column(0).slice(i, j - i).to_pylist()
+                encoder.learn(texts)
                 pieces = [
                     piece
                     for doc_id, text in zip(doc_ids, texts)

@@ -99,20 +99,23 @@ def review_conversion(c: DataFrame, r: DataFrame, min_checkins: int = 50, n: int
     )
 
 
-def _with_percent_rank(df: DataFrame, value: str) -> DataFrame:
-    """Adds ``<value>_rank``: the share of a city's other businesses with a
-    smaller value, 0 for an only business. Only the distinct values of a city
-    are put in order, with how often each occurs."""
-    counts = df.groupBy("city", value).agg(F.count(F.lit(1)).alias("n"))
-    city = Window.partitionBy("city")
-    below = F.sum("n").over(city.orderBy(value).rowsBetween(Window.unboundedPreceding, -1))
+def _with_percent_ranks(df: DataFrame, *values: str) -> DataFrame:
+    """Adds ``<value>_rank`` for each value: the share of a city's other businesses with a smaller one, 0 for an only
+    business. The values are ranked together as rows. Only the distinct ones of a city are put in order, with how often
+    each occurs, so no window holds a city's businesses."""
+    each = F.explode(F.array(*[F.struct(F.lit(v).alias("kind"), F.col(v).cast("double").alias("value")) for v in values]))
+    rows = df.withColumn("of", each)
+    counts = rows.groupBy("city", "of").agg(F.count(F.lit(1)).alias("n"))
+    city = Window.partitionBy("city", "of.kind")
+    below = F.sum("n").over(city.orderBy("of.value").rowsBetween(Window.unboundedPreceding, -1))
     others = F.sum("n").over(city) - 1
     ranks = counts.select(
-        F.col("city").alias("_city"), F.col(value).alias("_value"),
-        F.when(others > 0, F.coalesce(below, F.lit(0)) / others).otherwise(0.0).alias(f"{value}_rank"),
+        F.col("city").alias("_city"), F.col("of").alias("_of"),
+        F.when(others > 0, F.coalesce(below, F.lit(0)) / others).otherwise(0.0).alias("rank"),
     )
-    same = F.col("city").eqNullSafe(F.col("_city")) & (F.col(value) == F.col("_value"))
-    return df.join(ranks, same).drop("_city", "_value")
+    same = F.col("city").eqNullSafe(F.col("_city")) & (F.col("of") == F.col("_of"))
+    own = [F.max(F.when(F.col("of.kind") == v, F.col("rank"))).alias(f"{v}_rank") for v in values]
+    return rows.join(ranks, same).groupBy(*df.columns).agg(*own)
 
 
 def city_leaderboard(b: DataFrame, r: DataFrame, c: DataFrame, k: int = 5) -> DataFrame:
@@ -134,9 +137,7 @@ def city_leaderboard(b: DataFrame, r: DataFrame, c: DataFrame, k: int = 5) -> Da
             F.coalesce("total_checkins", F.lit(0)).cast("bigint").alias("checkin_count"),
         )
     )
-    scored = stored(base, "business_activity")
-    for value in ("review_count", "avg_rating", "checkin_count"):
-        scored = _with_percent_rank(scored, value)
+    scored = _with_percent_ranks(stored(base, "business_activity"), "review_count", "avg_rating", "checkin_count")
     score = (F.col("review_count_rank") + F.col("avg_rating_rank") + F.col("checkin_count_rank")) / 3
     scored = scored.withColumn("score", half_up(score, 4))
     best_first = Window.partitionBy("city").orderBy(F.desc("score"), F.asc("business_id"))

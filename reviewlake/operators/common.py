@@ -14,6 +14,23 @@ def top(df: DataFrame, n: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def spread_join(facts: DataFrame, dim: DataFrame, key: str, deal_by: str, parts: int = 1000) -> DataFrame:
+    """Inner join on ``key`` that deals busy keys over many tasks.
+
+    A key is busy when it holds more than one in ``parts`` rows of ``facts``. Its rows are dealt by the
+    column ``deal_by`` and each share meets a copy of the key's ``dim`` rows. Fewer than ``parts`` keys can
+    be busy, so their list is sent to every task however large the tables are."""
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    busy = counts.filter(F.col("n") * parts > total).select(key, F.ceil(F.col("n") * parts / total).alias("copies"))
+    busy = F.broadcast(busy)
+    share = F.coalesce(F.pmod(F.xxhash64(deal_by), F.col("copies")), F.lit(0).cast("bigint"))
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("copies", F.lit(1).cast("bigint")) - 1))
+    dealt = facts.join(busy, key, "left").withColumn("share", share).drop("copies")
+    copied = dim.join(busy, key, "left").withColumn("share", copies).drop("copies")
+    return dealt.join(copied, [key, "share"]).drop("share")
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation that is null, not an error, when either side has
     no variation or fewer than two pairs remain; pairs with a null drop out."""

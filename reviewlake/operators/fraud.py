@@ -9,7 +9,7 @@ reviews it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import exact_mean, half_up
@@ -30,10 +30,29 @@ def five_star_spikes(r: DataFrame, days: int = 30, min_count: int = 10, pair_cou
     return spike_windows(daily, days, min_count, pair_count)
 
 
+def daily_reviews(r: DataFrame) -> DataFrame:
+    """Per business and day with reviews: their number ``n``, the sum ``s`` of their stars, and how many
+    gave five stars or one. The study's bursts and what followed them are both found from this table."""
+    return r.groupBy("business_id", "review_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"),
+        F.count_if(F.col("stars") == 5).alias("fives"), F.count_if(F.col("stars") == 1).alias("ones"),
+    )
+
+
+def spikes_of_days(daily: DataFrame, days: int = 30, min_count: int = 10) -> DataFrame:
+    """``five_star_spikes`` from the table of ``daily_reviews``."""
+    fives = daily.filter(F.col("fives") > 0)
+    return spike_windows(fives.select("business_id", F.col("review_date").alias("window_start"), F.col("fives").alias("n")), days, min_count)
+
+
+def _following(count: str, day: str, days: int) -> Column:
+    """Sum of a business's ``count`` over a day and the ``days`` after it."""
+    return F.sum(count).over(Window.partitionBy("business_id").orderBy(F.unix_date(day)).rangeBetween(0, days))
+
+
 def spike_windows(daily: DataFrame, days: int = 30, min_count: int = 10, pair_count: bool = False) -> DataFrame:
     """Range-frame sums over daily counts ``(business_id, window_start, n)``."""
-    frame = Window.partitionBy("business_id").orderBy(F.unix_date("window_start")).rangeBetween(0, days)
-    in_window = F.sum("n").over(frame)
+    in_window = _following("n", "window_start", days)
     if pair_count:
         in_window = in_window * F.col("n")
     return (
@@ -131,24 +150,23 @@ def coordinated_users(scores: DataFrame, u: DataFrame, min_score: int = 4, min_b
     )
 
 
-def spike_anchors(spikes: DataFrame, anchor: str = "latest") -> DataFrame:
-    """One spike date per business: the latest window start, or with
-    ``anchor="peak"`` the start with the largest count, earliest on ties."""
+def with_spike_date(daily: DataFrame, anchor: str = "latest", window: int = 30, min_count: int = 10) -> DataFrame:
+    """The days of businesses that had a burst, with its date: the latest start of a burst, or with
+    ``anchor="peak"`` the start of the largest one, earliest on ties."""
+    marked = daily.withColumn("burst", F.when(F.col("fives") > 0, _following("fives", "review_date", window)))
+    is_start = F.col("burst") >= min_count
     if anchor == "latest":
-        d = F.max("window_start")
+        date = F.max(F.when(is_start, F.col("review_date")))
     else:
-        d = F.min_by("window_start", F.struct(-F.col("reviews_in_window"), F.col("window_start")))
-    return spikes.groupBy("business_id").agg(d.alias("spike_date"))
+        date = F.min_by("review_date", F.when(is_start, F.struct(-F.col("burst"), F.col("review_date"))))
+    return marked.withColumn("spike_date", date.over(Window.partitionBy("business_id"))).filter("spike_date IS NOT NULL")
 
 
-def _around_spike(r: DataFrame, spikes: DataFrame, days: int, anchor: str) -> DataFrame:
+def _around_spike(daily: DataFrame, days: int, anchor: str) -> DataFrame:
     """Per business: stars sums, review counts and 1-star counts on the
-    ``days`` before and after its spike date. Reviews are reduced to daily
-    rows per business before the join."""
-    daily = r.groupBy("business_id", "review_date").agg(
-        F.sum("stars").alias("s"), F.count(F.lit(1)).alias("n"), F.count_if(F.col("stars") == 1).alias("ones")
-    )
-    joined = daily.join(spike_anchors(spikes, anchor), "business_id")
+    ``days`` before and after its spike date. Bursts and sides come from the
+    same daily rows, which are dealt out by business once."""
+    joined = with_spike_date(daily, anchor)
     off = F.datediff("review_date", "spike_date")
     before = off.between(-days, -1)
     after = off.between(1, days)
@@ -164,8 +182,8 @@ def _around_spike(r: DataFrame, spikes: DataFrame, days: int, anchor: str) -> Da
     ).filter((F.col("reviews_before") > 0) & (F.col("reviews_after") > 0))
 
 
-def spike_rating_change(r: DataFrame, spikes: DataFrame, b: DataFrame, days: int = 180, anchor: str = "latest") -> DataFrame:
-    sides = _around_spike(r, spikes, days, anchor)
+def spike_rating_change(daily: DataFrame, b: DataFrame, days: int = 180, anchor: str = "latest") -> DataFrame:
+    sides = _around_spike(daily, days, anchor)
     avg_b = half_up(F.col("s_before") / F.col("reviews_before"), 3)
     avg_a = half_up(F.col("s_after") / F.col("reviews_after"), 3)
     out = sides.select(
@@ -191,9 +209,9 @@ def spike_backlash_summary(changes: DataFrame) -> DataFrame:
     )
 
 
-def spike_one_star_backlash(r: DataFrame, spikes: DataFrame, b: DataFrame, days: int = 180, n: int = 20,
+def spike_one_star_backlash(daily: DataFrame, b: DataFrame, days: int = 180, n: int = 20,
                             anchor: str = "latest") -> DataFrame:
-    sides = _around_spike(r, spikes, days, anchor)
+    sides = _around_spike(daily, days, anchor)
     pb = half_up(F.col("ones_before") * 100 / F.col("reviews_before"), 2)
     pa = half_up(F.col("ones_after") * 100 / F.col("reviews_after"), 2)
     out = sides.select("business_id", pb.alias("one_star_pct_before"), pa.alias("one_star_pct_after")).withColumn(

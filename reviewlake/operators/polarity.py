@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,13 @@ def labelled_reviews(r: DataFrame, seed: int = 42, train_fraction: float = 0.8)
     ).filter(F.col("label").isNotNull())
 
 
-def text_features(num_features: int = 1 << 16) -> Pipeline:
+def text_features(num_features: int = 1 << 17) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="doc", outputCol="words", pattern="[^\\p{L}']+", toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
-        HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features),
-        HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
-        VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
+        # One hashed space for both: joining two vectors would describe each of their buckets in the schema.
+        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
     ])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.columns import friend_ids, half_up
 from reviewlake.sources.ingest import rounded as _r
 from reviewlake.sources.ingest import with_clean
-from reviewlake.operators.common import top
+from reviewlake.operators.common import spread_join, top
 
 
 def new_users_per_year(u: DataFrame) -> DataFrame:
@@ -127,10 +127,10 @@ def early_adopters_approx(u: DataFrame, joined_by: int = 2006, quantile: float =
 def _user_category_stats(r: DataFrame, b: DataFrame) -> DataFrame:
     """Per user: distinct categories over reviewed businesses and reviews of
     categorised businesses. Reviews are first reduced to (user, business)
-    counts, hashed on both keys, so no business becomes a hot partition."""
+    counts; the users of a busy business are dealt over many tasks."""
     pairs = r.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
     cats = b.filter(F.size("categories") > 0).select("business_id", F.posexplode("categories").alias("pos", "category"))
-    joined = pairs.join(cats, "business_id")
+    joined = spread_join(pairs, cats, "business_id", "user_id")
     return joined.groupBy("user_id").agg(
         F.count_distinct("category").alias("distinct_categories"),
         F.sum(F.when(F.col("pos") == 0, F.col("n"))).cast("bigint").alias("total_reviews"),

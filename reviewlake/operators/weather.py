@@ -15,7 +15,7 @@ from reviewlake.functions.columns import contains_any, exact_mean, half_up
 from reviewlake.sources.ingest import rounded as _r
 from reviewlake.sources.ingest import with_clean
 from reviewlake.operators.checkins import visit_times
-from reviewlake.operators.common import pearson
+from reviewlake.operators.common import pearson, spread_join
 
 
 def scope_businesses(b: DataFrame, city: str = "Philadelphia", state: str = "PA") -> DataFrame:
@@ -29,10 +29,11 @@ def city_year_scope(b: DataFrame, r: DataFrame, c: DataFrame, city: str = "Phila
                     year: int = 2017) -> DataFrame:
     """Reviews (kind ``review``) and visits (kind ``checkin``) of one city's
     restaurants in one year. Packed check-in rows are narrowed to the scope
-    businesses before they are exploded."""
+    businesses before they are exploded, and the reviews of a busy business
+    are dealt over many tasks."""
     ids = scope_businesses(b, city, state).select("business_id")
     lo, hi = F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-31").cast("date")
-    reviews = r.filter(F.col("review_date").between(lo, hi)).join(ids, "business_id", "left_semi").select(
+    reviews = spread_join(r.filter(F.col("review_date").between(lo, hi)), ids.distinct(), "business_id", "review_id").select(
         F.lit("review").alias("kind"), "business_id", "review_id", "stars", F.col("review_date").alias("event_date")
     )
     visits = (

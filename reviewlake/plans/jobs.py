@@ -388,7 +388,7 @@ def coordinated_users(spark, data_dir, min_score: int = 4, min_businesses: int =
 
 def spike_rating_change(spark, data_dir, days: int = 180, anchor: str = "latest"):
     t = _t(spark, data_dir)
-    return Fr.spike_rating_change(t.reviews_with("business_id", "stars", "review_date"), Fr.five_star_spikes(t.reviews_with("business_id", "stars", "review_date")), t.businesses, days, anchor)
+    return Fr.spike_rating_change(Fr.daily_reviews(t.reviews_with("business_id", "stars", "review_date")), t.businesses, days, anchor)
 
 
 def spike_backlash_summary(spark, data_dir):
@@ -397,7 +397,7 @@ def spike_backlash_summary(spark, data_dir):
 
 def spike_one_star_backlash(spark, data_dir, days: int = 180, n: int = 20):
     t = _t(spark, data_dir)
-    return Fr.spike_one_star_backlash(t.reviews_with("business_id", "stars", "review_date"), Fr.five_star_spikes(t.reviews_with("business_id", "stars", "review_date")), t.businesses, days, n)
+    return Fr.spike_one_star_backlash(Fr.daily_reviews(t.reviews_with("business_id", "stars", "review_date")), t.businesses, days, n)
 
 
 # --- weather -------------------------------------------------------------------------

@@ -31,16 +31,17 @@ def review_fraud_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     reviews = run.save("reviews", t.reviews_with("user_id", "business_id", "stars", "review_date"))
     users = run.save("reviewers", t.reviewers)
     businesses = run.save("businesses", t.businesses)
-    spikes = run.save("five_star_spikes", Fr.five_star_spikes(reviews))
+    daily = run.save("daily_reviews", Fr.daily_reviews(reviews))
+    spikes = run.save("five_star_spikes", Fr.spikes_of_days(daily))
     suspicious = run.save("suspicious_businesses", Fr.suspicious_businesses(spikes, businesses))
     run.save("suspicious_daily_pattern", Fr.suspicious_daily_pattern(reviews, suspicious))
     scores = run.save("ghost_scores", Fr.ghost_scores(reviews, users, suspicious))
     run.save("ghost_score_distribution", Fr.ghost_score_distribution(scores))
     run.save("top_ghost_businesses", Fr.top_ghost_businesses(scores, businesses))
     run.save("coordinated_users", Fr.coordinated_users(scores, users))
-    changes = run.save("spike_rating_change", Fr.spike_rating_change(reviews, spikes, businesses))
+    changes = run.save("spike_rating_change", Fr.spike_rating_change(daily, businesses))
     run.save("spike_backlash_summary", Fr.spike_backlash_summary(changes))
-    run.save("spike_one_star_backlash", Fr.spike_one_star_backlash(reviews, spikes, businesses))
+    run.save("spike_one_star_backlash", Fr.spike_one_star_backlash(daily, businesses))
     return suspicious
 
 

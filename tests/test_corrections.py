@@ -13,6 +13,7 @@ from reviewlake.operators import checkins as C
 from reviewlake.operators import fraud, sites
 from reviewlake.operators import text as T
 from reviewlake.operators import users as U
+from reviewlake.operators.common import spread_join
 from reviewlake.operators.components import connected_components
 from reviewlake.plans import jobs
 from reviewlake.session import shared_dir
@@ -193,6 +194,57 @@ def test_approximate_early_adopters(spark):
     assert set(range(77, 101)) <= kept <= set(range(74, 101))
 
 
-def test_site_notes_and_audit_run(spark, sf001):
-    assert set(jobs.annotate_sites(spark, sf001).columns) and jobs.site_attribute_comparison(spark, sf001).columns
-    assert sites.restaurant_sites(jobs._t(spark, sf001).businesses).count() > 0
+def test_site_attributes_by_hand(spark):
+    """Two closed tenants make an address cursed, two open ones golden."""
+    values = [
+        ("a", "1 Elm St", 0, 2.0, 10, {"WiFi": "u'no'", "RestaurantsTakeOut": "True"}),
+        ("b", "1 Elm St", 0, 3.0, 20, {"WiFi": "'free'", "BusinessParking": "{'lot': False}"}),
+        ("c", "1 Elm St", 1, 4.0, 30, None),
+        ("d", "2 Oak St", 1, 5.0, 7, {"Alcohol": "u'none'", "OutdoorSeating": "True", "RestaurantsDelivery": "False"}),
+        ("e", "2 Oak St", 1, 4.0, 8, {"RestaurantsReservations": "True", "RestaurantsDelivery": "True"}),
+        ("f", "3 Ash St", 1, 1.0, 9, {"WiFi": "no"}),
+    ]
+    s = spark.createDataFrame(
+        values, "business_id string, full_address string, is_open int, stars double, review_count int, attributes map<string, string>"
+    )
+    assert rows(sites.site_attribute_comparison(s), "location_type") == [
+        (sites.CURSED, 3, 1, 2, 3.0, 20.0, 0, 1, 0, 0, 1, 0, 1),
+        (sites.GOLDEN, 2, 2, 0, 4.5, 7.5, 1, 0, 1, 1, 0, 1, 0),
+    ]
+
+
+def test_site_notes_by_hand(spark):
+    listed = [spark.createDataFrame([(a,) for a in x], "full_address string") for x in (["1 Elm St", "2 Oak St"], ["2 Oak St"])]
+    notes = spark.createDataFrame(
+        [("2 Oak St", "corner", "near a station", "good", "busy"), ("9 Fir St", "corner", "none", "bad", "quiet")],
+        "full_address string, location_type string, external_context string, access_signal string, business_interpretation string",
+    )
+    noted = ("2 Oak St", "corner", "near a station", "good", "busy")
+    assert rows(sites.annotate_sites(*listed, notes), "list_type", "full_address") == sorted(
+        [(sites.CURSED, "1 Elm St", None, None, None, None), (sites.CURSED, *noted), (sites.GOLDEN, *noted)], key=lambda x: x[:2]
+    )
+
+
+def test_join_with_busy_keys(spark):
+    """Most rows share a key; null and unmatched keys drop out, and repeated dimension rows all match."""
+    keys = ["busy"] * 900 + ["b", "b", "c", None] + [f"k{i}" for i in range(300)]
+    facts = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    dim = [("busy", 1), ("busy", 2), ("b", 3), ("k7", 4), ("other", 5), (None, 6)]
+    expected = sorted((k, i, v) for i, k in enumerate(keys) for d, v in dim if k is not None and k == d)
+    for parts in (1, 10, 1000):
+        found = spread_join(facts, spark.createDataFrame(dim, "key string, value int"), "key", "id", parts)
+        assert sorted(map(tuple, found.select("key", "id", "value").collect())) == expected
+    empty = spread_join(facts.limit(0), spark.createDataFrame(dim, "key string, value int"), "key", "id")
+    assert empty.count() == 0
+
+
+def test_spike_date_is_latest_start_or_peak(spark):
+    day = dt.date(2020, 1, 1)
+    counts = {0: 12, 100: 30, 200: 11, 210: 1, 300: 5}
+    daily = spark.createDataFrame(
+        [("a", day + dt.timedelta(d), n) for d, n in counts.items()] + [("quiet", day, 3)],
+        "business_id string, review_date date, fives long",
+    )
+    for anchor, expected in (("latest", 200), ("peak", 100)):
+        found = fraud.with_spike_date(daily, anchor).select("business_id", "spike_date").distinct().collect()
+        assert [tuple(x) for x in found] == [("a", day + dt.timedelta(expected))]

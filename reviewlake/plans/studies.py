@@ -11,6 +11,7 @@ from reviewlake.operators import chatlog as A
 from reviewlake.operators import fraud as Fr
 from reviewlake.operators import income as I
 from reviewlake.operators import sites as L
+from reviewlake.operators import topics as T
 from reviewlake.operators import weather as W
 from reviewlake.plans.warehouse import write_table
 from reviewlake.session import new_run_dir
@@ -95,3 +96,12 @@ def chat_log_audit(spark: SparkSession, data_dir: str, default_limit: int = 50,
     t = ReviewTables(spark, data_dir)
     run = _Run(spark, "chat_log_audit", out_dir)
     return run.save("chat_log_audit", A.chat_log_audit(t.chat_log, default_limit))
+
+
+def complaint_topics(spark: SparkSession, data_dir: str, topics: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Write what low-star reviews complain about, as weighted words per topic, and each complaint's topic shares."""
+    run = _Run(spark, "complaint_topics", out_dir)
+    reviews = ReviewTables(spark, data_dir).reviews_with("stars", "text")
+    words, shares = T.complaint_topics(reviews, topics)
+    run.save("complaint_shares", shares)
+    return run.save("complaint_topics", words)

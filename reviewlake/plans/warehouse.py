@@ -4,6 +4,8 @@ write it as a parquet table.
 Every run writes into a folder of its own (``session.new_run_dir``) and
 nothing is ever appended to an existing table, so a rerun after a stop
 produces complete tables and never duplicates or mixes in partial data.
+A load of the whole warehouse is listed as finished once all its tables are
+written; ``finished_warehouse`` opens the newest of these and no stopped one.
 """
 
 from __future__ import annotations
@@ -80,4 +82,19 @@ def load_review_warehouse(spark: SparkSession, data_dir: str, out_dir: str | Non
         written = write_table(df, f"{run}/{name}")
         row = written.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         counts = row if counts is None else counts.unionByName(row)
+    entry = spark.range(1).select(
+        F.lit(run).alias("run"), F.array(*map(F.lit, tables)).alias("tables"), F.current_timestamp().alias("finished")
+    )
+    entry.write.mode("append").json(finished_list(run.rsplit("/", 2)[0]))
     return counts
+
+
+def finished_list(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/warehouse/finished"
+
+
+def finished_warehouse(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The clean tables of the newest finished ``load_review_warehouse`` into ``out_dir``, by name."""
+    runs = spark.read.schema("run string, tables array<string>, finished timestamp").json(finished_list(out_dir))
+    newest = runs.orderBy(F.desc("finished")).first()
+    return {name: spark.read.parquet(f"{newest['run']}/{name}") for name in newest["tables"]}

@@ -15,7 +15,7 @@ from reviewlake.operators import text as T
 from reviewlake.operators import users as U
 from reviewlake.operators.common import spread_join
 from reviewlake.operators.components import connected_components
-from reviewlake.plans import jobs
+from reviewlake.plans import jobs, warehouse
 from reviewlake.session import shared_dir
 from reviewlake.sources import adhoc, ingest
 from reviewlake.streaming import jobs as streams
@@ -248,3 +248,27 @@ def test_spike_date_is_latest_start_or_peak(spark):
     for anchor, expected in (("latest", 200), ("peak", 100)):
         found = fraud.with_spike_date(daily, anchor).select("business_id", "spike_date").distinct().collect()
         assert [tuple(x) for x in found] == [("a", day + dt.timedelta(expected))]
+
+
+def test_a_stopped_load_is_replaced(spark, odd, monkeypatch):
+    out = tempfile.mkdtemp(prefix="reviewlake-load-")
+    expected = dict(map(tuple, warehouse.load_review_warehouse(spark, odd, out).collect()))
+    first = warehouse.finished_warehouse(spark, out)
+    assert {name: t.count() for name, t in first.items()} == expected and len(expected) == 7
+
+    write = warehouse.write_table
+
+    def stops(df, path):
+        if path.endswith("/visits"):
+            raise RuntimeError("stopped")
+        return write(df, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "write_table", stops)
+        with pytest.raises(RuntimeError):
+            warehouse.load_review_warehouse(spark, odd, out)
+    assert warehouse.finished_warehouse(spark, out)["tips"].inputFiles() == first["tips"].inputFiles()
+    warehouse.load_review_warehouse(spark, odd, out)
+    again = warehouse.finished_warehouse(spark, out)
+    assert again["tips"].inputFiles() != first["tips"].inputFiles()
+    assert {name: t.count() for name, t in again.items()} == expected

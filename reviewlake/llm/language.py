@@ -29,8 +29,8 @@ PIECES = 3
 STEPS = 400
 BATCH = 256
 UNKNOWN = "und"
-#: A filter lets documents pass from this probability on. Chance is 0.25 with four languages.
-LEAST_SCORE = 0.35
+#: How far from chance to certainty a probability must be for a filter to let the document pass.
+ABOVE_CHANCE = 2 / 15
 
 #: Byte -> input symbol: 0 for what isn't a letter, 1 to 26 for letters of either case, then the bytes of other characters.
 SYMBOLS = np.zeros(256, np.uint8)
@@ -190,6 +190,7 @@ def training_pieces(docs: DataFrame, usable: Column) -> tuple[list[bytes], np.nd
         .select("lang", F.explode(F.array(*[F.substring("text", s, F.lit(WINDOW)) for s in starts])).alias("piece"))
         .collect()
     )
+    pieces.sort()  # rows come in the order of the files, which must not change what is learned
     names = sorted(sizes)
     index = np.array([names.index(r["lang"]) for r in pieces], np.int64)
     return [r["piece"].encode() for r in pieces], index, names
@@ -250,6 +251,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def least_score(languages: int) -> float:
+    """The probability a text needs to be kept, above what chance gives with this many languages."""
+    return 1 / languages + ABOVE_CHANCE * (1 - 1 / languages)
+
+
 def filtered(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages learned from all labelled ones, with all their
     columns; a missing ``lang`` is filled in. Without labels all documents pass."""
@@ -257,6 +263,6 @@ def filtered(docs: DataFrame) -> DataFrame:
     if not names:
         return docs
     found = predict(docs, train(pieces, index, len(names)), names, whole_rows=True)
-    kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(len(names))))
     lang = F.coalesce("row.lang", "lang_pred").alias("lang")
     return kept.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])

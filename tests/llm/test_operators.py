@@ -258,6 +258,22 @@ def test_gradients_of_the_recurrent_network():
         assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4, abs=1e-8)
 
 
+def test_file_layout_does_not_change_what_is_learned(spark):
+    words = {"en": "the cat and the dog ", "de": "der Hund und die Katze "}
+    docs = spark.createDataFrame(
+        [(i, f"{i} " + words[lang] * (i % 40 + 1), lang) for i in range(200) for lang in [("en", "de")[i % 2]]],
+        "doc_id long, text string, lang string",
+    )
+    one, many = (language.training_pieces(d, F.lit(True)) for d in (docs.coalesce(1), docs.repartition(7, "text")))
+    assert one[0] == many[0] and (one[1] == many[1]).all() and one[2] == many[2] == ["de", "en"]
+    assert all((b"Hund" in piece or b"und" in piece or b"Katze" in piece) == (k == 0) for piece, k in zip(one[0], one[1]) if len(piece) > 30)
+
+
+def test_least_score_lies_above_chance():
+    assert abs(language.least_score(4) - 0.35) < 1e-9
+    assert all(language.least_score(n) > 1 / n for n in range(2, 50)) and language.least_score(1) == 1
+
+
 def test_languages_of_held_out_documents(spark, empty):
     rng = random.Random(2)
     rows = [(i, prose(rng, 25, lang), lang, "s", 1) for i, lang in enumerate(list(SYLLABLES) * 60)]

@@ -83,6 +83,17 @@ def test_copies_of_templates(spark):
     assert copies.copied_reviews(table.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_passage_are_not_brought_together(spark, monkeypatch):
+    """Half of each text is the same for all. That is no copy, and comparing all pairs would move all texts many times."""
+    rng, counts, compared = random.Random(5), [], copies.compared
+    shared, *own = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) for _ in range(301))
+    rows = [(f"r{i:03}", f"u{i}", START + dt.timedelta(hours=i), f"{shared} {text}") for i, text in enumerate(own)]
+    table = spark.createDataFrame(rows, "review_id string, user_id string, review_ts timestamp_ntz, text string")
+    monkeypatch.setattr(copies, "compared", lambda pairs, *rest: counts.append(pairs.count()) or compared(pairs, *rest))
+    assert copies.copied_reviews(table).count() == 0
+    assert sum(counts) < len(rows)
+
+
 # --- rivals -----------------------------------------------------------------
 
 

@@ -34,8 +34,9 @@ from tokenizers import Tokenizer
 
 from reviewlake.llm.textbytes import text_slices
 
-#: Words whose ids are remembered, and the length up to which they are.
-REMEMBERED_WORDS = 800_000
+#: Up to twice as many words are remembered with their ids, and the length up to which they are.
+#: A worker process keeps them while it does other work, about 200 bytes each.
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
 BLOCK_CHARS = 65_536
 #: str.split() also splits at these four control characters, which vocabularies treat as symbols.
@@ -45,6 +46,7 @@ SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 COMMON = re.compile("[\\x00-\u017f]*")
 #: Small letters that normalisation leaves alone.
 PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+PLAIN_LINE = re.compile(f"^{PLAIN_WORD.pattern}$", re.MULTILINE)
 NO_RULE = np.iinfo(np.int32).max
 #: Words of up to so many bytes are merged together.
 SHORT_WORD = 16
@@ -108,11 +110,16 @@ class Encoder(dict):
         self.compose, self.lower = '"NFC"' in normal, '"Lowercase"' in normal
         self.pattern = regex.compile(next(self._patterns(spec["pre_tokenizer"])))
         self.splitter, self.words = Tokenizer.from_str(vocabulary), {}
+        self.earlier: dict[str, bytes] = {}
         self.byte_of = {c: b for b, c in enumerate(byte_symbols())}
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         # Most vocabularies take a run of letters for one word.
         self.whole_words = self.pattern.findall("a\u00e9za") == ["a\u00e9za"] and not any(map(PLAIN_WORD.fullmatch, self.special))
+        # With most, words on lines of their own can be split in one go.
+        self.line_pattern = regex.compile(f"{self.pattern.pattern}|\n")
+        words = ["a.", ".", "1", "a"]
+        self.lines = "(?" not in self.pattern.pattern and self._lines(words) == [p for w in words for p in (*self._split(w), b"\n")]
 
     @classmethod
     def _patterns(cls, step: dict) -> Iterator[str]:
@@ -171,24 +178,35 @@ class Encoder(dict):
         flat, width = out.astype("<u4").tobytes(), 4 * SHORT_WORD
         return [flat[i * width : i * width + 4 * n] for i, n in enumerate(size.tolist())]
 
-    def learn(self, texts: list[str]) -> None:
-        """Remember the words of some texts, which is faster for all at once than for each when it comes."""
-        new = {w for t in texts for w in t.split() if w not in self}
-        new = [w for w in new if len(w) <= REMEMBERED_LENGTH and not (self.special_pattern and self.special_pattern.search(w))]
-        if len(self) + len(new) > REMEMBERED_WORDS:
-            self.clear()
-            self.words.clear()
-        plain = {w: w.encode() for w in new if PLAIN_WORD.fullmatch(w)} if self.whole_words else {}
-        others = {w: [*self._split(w)] for w in new if w not in plain}
-        coded = {w for parts in others.values() for w in parts}.union(plain.values())
-        coded = [w for w in coded if w not in self.words]
-        short = [w for w in coded if len(w) <= SHORT_WORD]
-        known = self.words
+    def learn(self, words: set[str]) -> None:
+        """Remember some new words, which is faster for all at once than for each when it comes."""
+        if len(self) + len(words) > REMEMBERED_WORDS:
+            self.forget()
+        self.update((w, self.earlier[w]) for w in words if w in self.earlier)
+        new = [w for w in words if w not in self.earlier and len(w) <= REMEMBERED_LENGTH]
+        if self.special_pattern and self.special_pattern.search("\n".join(new)):
+            new = [w for w in new if not self.special_pattern.search(w)]
+        plain = PLAIN_LINE.findall("\n".join(new)) if self.whole_words else []
+        others = {*new}.difference(plain)
+        common = [w for w in others if COMMON.fullmatch(w)] if self.lines else []
+        parts = self._lines(common)
+        rare = {w: [*self._split(w)] for w in others.difference(common)}
+        coded, known = [*map(str.encode, plain)], self.words
+        missing = [w for w in set(coded).union(parts, *rare.values()).difference((b"\n",)) if w not in known]
+        short = [w for w in missing if len(w) <= SHORT_WORD]
         if short:
             known.update(zip(short, self.merge_all(short)))
-        known.update((w, self._word(w)) for w in coded if len(w) > SHORT_WORD)
-        self.update((w, known[c]) for w, c in plain.items())
-        self.update((w, b"".join(map(known.__getitem__, parts))) for w, parts in others.items())
+        known.update((w, self._word(w)) for w in missing if len(w) > SHORT_WORD)
+        self.update(zip(plain, map(known.__getitem__, coded)))
+        following = iter(parts).__next__
+        self.update((w, b"".join(map(known.__getitem__, iter(following, b"\n")))) for w in common)
+        self.update((w, b"".join(map(known.__getitem__, of))) for w, of in rare.items())
+
+    def forget(self) -> None:
+        """Make room. What was remembered stays at hand until the next time, and words that come again are kept."""
+        self.earlier = dict(self)
+        self.clear()
+        self.words.clear()
 
     def transduce(self, word: bytes) -> Iterator[int]:
         """The ids of one word, each as soon as no later byte can change it."""
@@ -218,6 +236,13 @@ class Encoder(dict):
             text = self.splitter.normalizer.normalize_str(text)
         return (bytes(map(self.byte_of.get, w)) for w, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text))
 
+    def _lines(self, words: list[str]) -> list[bytes]:
+        """The parts of all words that have only COMMON characters, with a line feed after each word."""
+        text = "".join(f"{w}\n" for w in words)
+        if self.compose and not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        return [*map(str.encode, self.line_pattern.findall(text.lower() if self.lower else text))]
+
     def _plain(self, text: str) -> bytes:
         out = []
         for word in self._split(text):
@@ -244,16 +269,40 @@ class Encoder(dict):
         return self._plain(text)
 
     def __missing__(self, word: str) -> bytes:
-        if self.whole_words and PLAIN_WORD.fullmatch(word):
+        if word in self.earlier:
+            found = self.earlier[word]
+        elif self.whole_words and PLAIN_WORD.fullmatch(word):
             found = self._word(word.encode())
         else:
             found = self._parts(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+                self.forget()
             self[word] = found
         return found
 
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of each of some texts, as ``stream`` gives them. New words of all texts are encoded together."""
+        found, new = [], set()
+        for text in texts:
+            if len(text) > BLOCK_CHARS or any(c in text for c in SEPARATOR_CONTROLS):
+                found.append(None)
+                continue
+            words = text.split()
+            ids = [*map(self.get, words)]
+            gaps = [(i, words[i]) for i, x in enumerate(ids) if x is None]
+            new.update(w for _, w in gaps)
+            found.append((ids, gaps))
+        self.learn(new)
+        for text, known in zip(texts, found):
+            if known:
+                ids, gaps = known
+                for i, word in gaps:
+                    ids[i] = self[word]
+                yield b"".join(ids)
+            else:
+                yield b"".join(self.stream(text))
+
     def stream(self, text: str) -> Iterator[bytes]:
         """Token ids of a text as little-endian unsigned 32-bit integers, block by block.
 
@@ -268,7 +317,9 @@ class Encoder(dict):
             if any(c in block for c in SEPARATOR_CONTROLS):
                 yield self._parts(block)
             else:
-                yield b"".join(map(self.__getitem__, block.split()))
+                words = block.split()
+                self.learn({w for w in words if w not in self})
+                yield b"".join(map(self.__getitem__, words))
             at = end
 
 
@@ -320,8 +371,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
         encoder, decoder = coders(shared.value)
         for batch in batches:
             for i, j, texts in text_slices(batch.column(1)):
-                encoder.learn(texts)
-                ids = [b"".join(encoder.stream(t)) for t in texts]
+                ids = [*encoder.encode(texts)]
                 back = ["".join(decoder.stream(iter((x,)))) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i), pa.array(ids, pa.binary()), pa.array(back, pa.string())],

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.bpe import coders
 from reviewlake.llm.textbytes import LOWER, SPACE, Texts, per_text, text_slices
+from reviewlake.session import stored
 
 LENGTH = 2048
 END_ID = 1
@@ -129,11 +130,10 @@ def packed(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int =
             id_type = batch.schema.field(0).type
             for i, j, texts in text_slices(batch.column(1)):
                 doc_ids = batch.column(0).slice(i, j - i).to_pylist()
-                encoder.learn(texts)
                 pieces = [
                     piece
-                    for doc_id, text in zip(doc_ids, texts)
-                    for piece in packer.add(doc_id, b"".join((*encoder.stream(text), end)))
+                    for doc_id, ids in zip(doc_ids, encoder.encode(texts))
+                    for piece in packer.add(doc_id, ids + end)
                 ]
                 if pieces:
                     yield rows(pieces, id_type)
@@ -144,11 +144,13 @@ def packed(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int =
 
 
 def ordered(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) range-partitioned and sorted along the curve."""
+    """(doc_id, text) range-partitioned and sorted along the curve.
+
+    The keys are written first, as dealing out ranges reads them twice."""
     keyed = per_text(docs.select("doc_id", "text"), curve_keys, "curve_key long", whole_rows=True)
+    keyed = stored(keyed.select("row.*", "curve_key", F.xxhash64("row.doc_id", F.lit("tie")).alias("tie")), "curve_keys")
     return (
-        keyed.select("row.*", "curve_key", F.xxhash64("row.doc_id", F.lit("tie")).alias("tie"))
-        .repartitionByRange("curve_key", "tie")
+        keyed.repartitionByRange("curve_key", "tie")
         .sortWithinPartitions("curve_key", "tie")
         .select("doc_id", "text")
     )

@@ -201,6 +201,29 @@ def test_tokens_equal_the_library(docs, texts, empty):
     assert bpe.encoded(empty, vocabulary).count() == 0
 
 
+def test_new_words_are_split_and_encoded_together(texts, monkeypatch):
+    vocabulary = bpe.read_vocabulary(jobs.VOCABULARY)
+    encoder, library = bpe.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    odd = ["It's \u0130stanbul, \u00c9t\u00e9... 3.14!", "a<|endoftext|>b c", "e\u0301t\u00e9 \u03a3\u03a3.", "don't,\x1cwon't", "word " * 20_000]
+    made = [t or "" for t in texts] + odd
+    for ids, text in zip(encoder.encode(made), made, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "_split", lambda word: pytest.fail(f"{word} was split alone"))
+    assert len([*encoder.encode(["Fresh, words! (Z\u00fcrich)", "3 others; here."])]) == 2
+
+
+def test_remembered_words_stay_few_and_right(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 60)
+    vocabulary, rng = bpe.read_vocabulary(jobs.VOCABULARY), random.Random(8)
+    encoder, library = bpe.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    for _ in range(30):
+        made = [f"common {prose(rng, 10)}. common" for _ in range(3)]
+        for ids, text in zip(encoder.encode(made), made):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder) + len(encoder.earlier) <= 120
+        assert "common" in encoder or "common" in encoder.earlier
+
+
 def test_long_words_are_encoded_with_bounded_lookahead():
     vocabulary = bpe.read_vocabulary(jobs.VOCABULARY)
     encoder, library, rng = bpe.Encoder(vocabulary), Tokenizer.from_str(vocabulary), random.Random(3)

@@ -36,7 +36,7 @@ from reviewlake.llm.textbytes import text_slices
 
 #: Up to twice as many words are remembered with their ids, and the length up to which they are.
 #: A worker process keeps them while it does other work, about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 40
 BLOCK_CHARS = 65_536
 #: str.split() also splits at these four control characters, which vocabularies treat as symbols.

@@ -85,11 +85,17 @@ def frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(parts), return_counts=True)
-            often = n >= MIN_REPEATS
-            columns = [np.append(found[often], np.uint64(0)).view(np.int64), np.append(n[often], n[~often].sum())]
+            # Sorted in place, and counts are made only for frequent ones: other work shares the memory.
+            found = np.concatenate(parts)
+            parts.clear()
+            found.sort()
+            first = np.flatnonzero(found[MIN_REPEATS - 1 :] == found[: 1 - MIN_REPEATS])
+            first = first[(first == 0) | (found[first - 1] != found[first])]
+            often = found[first]
+            n = np.searchsorted(found, often, "right") - first
+            columns = [np.append(often, np.uint64(0)).view(np.int64), np.append(n, len(found) - n.sum())]
             return pa.RecordBatch.from_arrays(
-                [*map(pa.array, columns), pa.array(np.arange(len(columns[0])) == often.sum())], ["shingle", "n", "rest"]
+                [*map(pa.array, columns), pa.array(np.arange(len(columns[0])) == len(often))], ["shingle", "n", "rest"]
             )
 
         held, size = [], 0

@@ -231,6 +231,19 @@ def test_long_words_are_encoded_with_bounded_lookahead():
         assert np.frombuffer(b"".join(encoder.stream(word)), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
 
 
+def test_frequent_shingles_are_counted_exactly(spark):
+    rng = random.Random(4)
+    made = [" ".join(rng.choices("abcdefg", k=60)) for _ in range(40)] + ["a", ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(made)], "doc_id long, text string").coalesce(1)
+    found, place, share = jaccard.frequent_shingles(docs, 2)
+    counts = Counter(jaccard.text_shingles(Texts([t.encode() for t in made]), 2)[0].tolist())
+    often = {h: n for h, n in counts.items() if n >= jaccard.MIN_REPEATS}
+    assert found.tolist() == sorted(often)
+    by_place = [often[h] for _, h in sorted(zip(place.tolist(), found.tolist()))]
+    assert by_place == sorted(by_place)
+    assert share == sum(often.values()) / sum(counts.values())
+
+
 def test_byte_vocabulary_decodes_to_the_same_text():
     decoder = bpe.Decoder(text := bpe.read_vocabulary("byte_bpe_50k.json"))
     library = Tokenizer.from_str(text)

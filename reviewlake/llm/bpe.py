@@ -32,21 +32,19 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from reviewlake.llm.textbytes import text_slices
+from reviewlake.llm.textbytes import SPACE, Texts, text_slices
 
-#: Up to twice as many words are remembered with their ids, and the length up to which they are.
-#: A worker process keeps them while it does other work, about 200 bytes each.
-REMEMBERED_WORDS = 250_000
+#: Up to twice as many words are remembered with their ids, and half as many parts of words.
+#: A worker process keeps them while it does other work, about 100 bytes each.
+REMEMBERED_WORDS = 400_000
+#: Longer words, in bytes, are encoded each time.
 REMEMBERED_LENGTH = 40
 BLOCK_CHARS = 65_536
-#: str.split() also splits at these four control characters, which vocabularies treat as symbols.
-SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 #: Later characters than these are split into words by the tokenizers library, whose
 #: tables decide which of them are letters, digits or unassigned.
 COMMON = re.compile("[\\x00-\u017f]*")
-#: Small letters that normalisation leaves alone.
-PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
-PLAIN_LINE = re.compile(f"^{PLAIN_WORD.pattern}$", re.MULTILINE)
+#: The first byte of such later characters in UTF-8.
+UNCOMMON_BYTE = 0xC6
 NO_RULE = np.iinfo(np.int32).max
 #: Words of up to so many bytes are merged together.
 SHORT_WORD = 16
@@ -87,8 +85,93 @@ def sufficient_lookahead(merges: list[tuple[str, str]], suffix: str = "") -> int
     return longest
 
 
-class Encoder(dict):
-    """Text to token ids. As a dictionary it maps remembered words to their ids as little-endian bytes."""
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Remembered:
+    """Token ids of many words in a few arrays, found for a whole batch at once by the words' 64-bit hashes.
+
+    A hash stands in the first free slot from the one that its last bits name. Two
+    different words share a hash with a probability of about 2**-64."""
+
+    def __init__(self):
+        self.hashes, self.starts, self.sizes = (np.zeros(1024, t) for t in (np.uint64, np.int64, np.int32))
+        self.ids, self.n_ids, self.n = np.zeros(1024, np.uint32), 0, 0
+
+    def __len__(self) -> int:
+        return self.n
+
+    def __contains__(self, word: str) -> bool:
+        text = Texts([word.encode()])
+        return bool(self.find(word_hashes(text, text.starts, text.ends))[1][0])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each hash, and whether it is there."""
+        last = len(self.hashes) - 1
+        at = (hashes & np.uint64(last)).astype(np.int64)
+        there = self.hashes[at]
+        found = there == hashes
+        left = np.flatnonzero(~found & (there != 0))
+        while len(left):
+            at[left] = (at[left] + 1) & last
+            there = self.hashes[at[left]]
+            found[left] = there == hashes[left]
+            left = left[~found[left] & (there != 0)]
+        return at, found
+
+    def add(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Remember different new hashes, whose ids follow each other."""
+        self.n += len(hashes)
+        if 2 * self.n > len(self.hashes):
+            kept = np.flatnonzero(self.hashes)
+            old = self.hashes[kept], self.starts[kept], self.sizes[kept]
+            slots = 1 << (2 * self.n).bit_length()
+            self.hashes, self.starts, self.sizes = (np.zeros(slots, x.dtype) for x in old)
+            self._place(*old)
+        end = self.n_ids + len(ids)
+        if end > len(self.ids):
+            self.ids = np.concatenate((self.ids[: self.n_ids], np.zeros(end + end // 2 - self.n_ids, np.uint32)))
+        self.ids[self.n_ids : end] = ids
+        self._place(hashes, self.n_ids + np.cumsum(sizes) - sizes, sizes)
+        self.n_ids = end
+
+    def _place(self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        last, left = len(self.hashes) - 1, np.arange(len(hashes))
+        at = (hashes & np.uint64(last)).astype(np.int64)
+        while len(left):
+            free = left[self.hashes[at[left]] == 0]
+            self.hashes[at[free]] = hashes[free]
+            # Of several that want a slot, one has got it.
+            left = left[self.hashes[at[left]] != hashes[left]]
+            at[left] = (at[left] + 1) & last
+        self.starts[at], self.sizes[at] = starts, sizes
+
+    def get(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids the words in some slots have, and all these ids."""
+        sizes = self.sizes[at]
+        return sizes, self.ids[ranges(self.starts[at], sizes)]
+
+
+def first_of_each(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each different hash stands first, in the order of the hashes."""
+    places = np.flatnonzero(among)
+    return places[np.unique(hashes[places], return_index=True)[1]]
+
+
+def laid_out(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each of some words has, and all these ids."""
+    return np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4")
+
+
+def word_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges. None is 0, which marks a free slot."""
+    return np.maximum(texts.hashes(starts, ends), np.uint64(1))
+
+
+class Encoder:
+    """Text to token ids. It remembers the ids of words and of the parts that they are split into."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -109,17 +192,22 @@ class Encoder(dict):
         normal = json.dumps(spec["normalizer"] or {})
         self.compose, self.lower = '"NFC"' in normal, '"Lowercase"' in normal
         self.pattern = regex.compile(next(self._patterns(spec["pre_tokenizer"])))
-        self.splitter, self.words = Tokenizer.from_str(vocabulary), {}
-        self.earlier: dict[str, bytes] = {}
+        self.splitter = Tokenizer.from_str(vocabulary)
+        self.latest, self.earlier, self.parts = Remembered(), Remembered(), Remembered()
+        self.words: dict[bytes, bytes] = {}
         self.byte_of = {c: b for b, c in enumerate(byte_symbols())}
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        # Most vocabularies take a run of letters for one word.
-        self.whole_words = self.pattern.findall("a\u00e9za") == ["a\u00e9za"] and not any(map(PLAIN_WORD.fullmatch, self.special))
-        # With most, words on lines of their own can be split in one go.
+        # With most vocabularies, words on lines of their own can be split in one go.
         self.line_pattern = regex.compile(f"{self.pattern.pattern}|\n")
         words = ["a.", ".", "1", "a"]
-        self.lines = "(?" not in self.pattern.pattern and self._lines(words) == [p for w in words for p in (*self._split(w), b"\n")]
+        self.lines = "(?" not in self.pattern.pattern and self._lines("\n".join([*words, ""])) == [p for w in words for p in (*self._split(w), b"\n")]
+
+    def __len__(self) -> int:
+        return len(self.latest)
+
+    def __contains__(self, word: str) -> bool:
+        return word in self.latest
 
     @classmethod
     def _patterns(cls, step: dict) -> Iterator[str]:
@@ -150,17 +238,19 @@ class Encoder(dict):
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.pair_places[at], NO_RULE)
 
-    def merge_all(self, words: list[bytes]) -> list[bytes]:
-        """The ids of many words of at most SHORT_WORD bytes: ``merge`` for all at once, one rule a word in each round."""
-        size = np.array(list(map(len, words)), np.int32)
+    def merge_all(self, text: np.ndarray, starts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of many byte ranges has, and all these ids: ``merge`` for all at once, one rule a range in each round.
+
+        Ranges have 1 to SHORT_WORD bytes."""
+        size = size.astype(np.int32)
         inside = np.arange(SHORT_WORD) < size[:, None]
         tokens = np.zeros(inside.shape, np.int32)
-        tokens[inside] = np.array(self.inner)[np.frombuffer(b"".join(words), np.uint8)]
-        tokens[np.arange(len(words)), size - 1] = np.array(self.final)[[w[-1] for w in words]]
+        tokens[inside] = np.array(self.inner)[text[ranges(starts, size)]]
+        tokens[np.arange(len(size)), size - 1] = np.array(self.final)[text[starts + size - 1]]
         rules = np.full(inside.shape, NO_RULE, np.int32)
         pair = inside[:, 1:]
         rules[:, :-1][pair] = self.places(tokens[:, :-1][pair], tokens[:, 1:][pair])
-        merged, out, of = np.array(self.merged, np.int32), tokens.copy(), np.arange(len(words))
+        merged, out, of = np.array(self.merged, np.int32), tokens.copy(), np.arange(len(size))
         while len(of):
             at, column = rules.argmin(axis=1), np.arange(tokens.shape[1])
             goes_on = rules[np.arange(len(of)), at] != NO_RULE
@@ -175,38 +265,69 @@ class Encoder(dict):
             left, right = np.flatnonzero(at > 0), np.flatnonzero(at < size[of] - 1)
             rules[left, at[left] - 1] = self.places(tokens[left, at[left] - 1], new[left])
             rules[right, at[right]] = self.places(new[right], tokens[right, at[right] + 1])
-        flat, width = out.astype("<u4").tobytes(), 4 * SHORT_WORD
-        return [flat[i * width : i * width + 4 * n] for i, n in enumerate(size.tolist())]
-
-    def learn(self, words: set[str]) -> None:
-        """Remember some new words, which is faster for all at once than for each when it comes."""
-        if len(self) + len(words) > REMEMBERED_WORDS:
-            self.forget()
-        self.update((w, self.earlier[w]) for w in words if w in self.earlier)
-        new = [w for w in words if w not in self.earlier and len(w) <= REMEMBERED_LENGTH]
-        if self.special_pattern and self.special_pattern.search("\n".join(new)):
-            new = [w for w in new if not self.special_pattern.search(w)]
-        plain = PLAIN_LINE.findall("\n".join(new)) if self.whole_words else []
-        others = {*new}.difference(plain)
-        common = [w for w in others if COMMON.fullmatch(w)] if self.lines else []
-        parts = self._lines(common)
-        rare = {w: [*self._split(w)] for w in others.difference(common)}
-        coded, known = [*map(str.encode, plain)], self.words
-        missing = [w for w in set(coded).union(parts, *rare.values()).difference((b"\n",)) if w not in known]
-        short = [w for w in missing if len(w) <= SHORT_WORD]
-        if short:
-            known.update(zip(short, self.merge_all(short)))
-        known.update((w, self._word(w)) for w in missing if len(w) > SHORT_WORD)
-        self.update(zip(plain, map(known.__getitem__, coded)))
-        following = iter(parts).__next__
-        self.update((w, b"".join(map(known.__getitem__, iter(following, b"\n")))) for w in common)
-        self.update((w, b"".join(map(known.__getitem__, of))) for w, of in rare.items())
-
-    def forget(self) -> None:
-        """Make room. What was remembered stays at hand until the next time, and words that come again are kept."""
-        self.earlier = dict(self)
-        self.clear()
-        self.words.clear()
+        return size, out[np.arange(SHORT_WORD) < size[:, None]]
+
+    def recall(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of some words has, and all these ids. New words are learned together.
+
+        When there are too many, the latest become the earlier ones, and those that come again are kept."""
+        hashes = word_hashes(texts, starts, ends)
+        at, found = self.latest.find(hashes)
+        if not found.all():
+            first = first_of_each(hashes, ~found)
+            if len(self.latest) + len(first) > REMEMBERED_WORDS:
+                self.earlier, self.latest = self.latest, Remembered()
+                first = first_of_each(hashes, np.ones_like(found))
+            at, old = self.earlier.find(hashes[first])
+            self.latest.add(hashes[first[old]], *self.earlier.get(at[old]))
+            new = first[~old]
+            if len(new):
+                self._learn(texts, hashes[new], starts[new], ends[new])
+            at, _ = self.latest.find(hashes)
+        return self.latest.get(at)
+
+    def _learn(self, texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        # White space follows each word.
+        sizes = ends - starts + 1
+        lines, last = texts.buf[ranges(starts, sizes)], np.cumsum(sizes) - 1
+        lines[last] = ord("\n")
+        alone = np.maximum.reduceat(lines, last + 1 - sizes) >= UNCOMMON_BYTE if self.lines else np.ones(len(sizes), bool)
+        special = np.zeros(len(sizes), bool)
+        if self.special_pattern and self.special_pattern.search(text := lines.tobytes().decode()):
+            special[:] = [bool(self.special_pattern.search(w)) for w in text.split("\n")[:-1]]
+            whole = [self._parts(texts.buf[a:b].tobytes().decode()) for a, b in zip(starts[special], ends[special])]
+            self.latest.add(hashes[special], *laid_out(whole))
+        together, alone = ~alone & ~special, alone & ~special
+        parts = self._lines(lines[np.repeat(together, sizes)].tobytes().decode())
+        for a, b in zip(starts[alone], ends[alone]):
+            parts += [*self._split(texts.buf[a:b].tobytes().decode()), b"\n"]
+        if parts:
+            n_parts, n_ids, ids = self._part_ids(parts)
+            before, until = np.concatenate(([0], np.cumsum(n_ids))), np.cumsum(n_parts)
+            self.latest.add(
+                np.concatenate((hashes[together], hashes[alone])), before[until] - before[until - n_parts], ids
+            )
+
+    def _part_ids(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many parts each word has, how many ids each part, and all these ids. A line feed ends each word."""
+        texts, sizes = Texts([b"".join(parts)]), np.fromiter(map(len, parts), np.int64, len(parts))
+        ends = np.cumsum(sizes)
+        word_ends = texts.buf[ends - sizes] == ord("\n")
+        n_parts = np.diff(np.flatnonzero(word_ends), prepend=-1) - 1
+        sizes, ends = sizes[~word_ends], ends[~word_ends]
+        starts = ends - sizes
+        hashes = word_hashes(texts, starts, ends)
+        at, found = self.parts.find(hashes)
+        if not found.all():
+            new = first_of_each(hashes, ~found)
+            if len(self.parts) + len(new) > REMEMBERED_WORDS // 2:
+                self.parts, new = Remembered(), first_of_each(hashes, np.ones_like(found))
+            short, long = new[sizes[new] <= SHORT_WORD], new[sizes[new] > SHORT_WORD]
+            self.parts.add(hashes[short], *self.merge_all(texts.buf, starts[short], sizes[short]))
+            found = [self._word(texts.buf[a:b].tobytes()) for a, b in zip(starts[long], ends[long])]
+            self.parts.add(hashes[long], *laid_out(found))
+            at, _ = self.parts.find(hashes)
+        return n_parts, *self.parts.get(at)
 
     def transduce(self, word: bytes) -> Iterator[int]:
         """The ids of one word, each as soon as no later byte can change it."""
@@ -236,9 +357,8 @@ class Encoder(dict):
             text = self.splitter.normalizer.normalize_str(text)
         return (bytes(map(self.byte_of.get, w)) for w, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text))
 
-    def _lines(self, words: list[str]) -> list[bytes]:
-        """The parts of all words that have only COMMON characters, with a line feed after each word."""
-        text = "".join(f"{w}\n" for w in words)
+    def _lines(self, text: str) -> list[bytes]:
+        """The parts of words that stand on lines of their own and have only COMMON characters, with a line feed after each word."""
         if self.compose and not text.isascii():
             text = unicodedata.normalize("NFC", text)
         return [*map(str.encode, self.line_pattern.findall(text.lower() if self.lower else text))]
@@ -250,7 +370,7 @@ class Encoder(dict):
             if ids is None:
                 ids = self._word(word)
                 if len(word) <= REMEMBERED_LENGTH:
-                    if len(self.words) >= REMEMBERED_WORDS:
+                    if len(self.words) >= REMEMBERED_WORDS // 8:
                         self.words.clear()
                     self.words[word] = ids
             out.append(ids)
@@ -268,40 +388,27 @@ class Encoder(dict):
             return b"".join(self.special.get(p) or self._plain(p) for p in self.special_pattern.split(text))
         return self._plain(text)
 
-    def __missing__(self, word: str) -> bytes:
-        if word in self.earlier:
-            found = self.earlier[word]
-        elif self.whole_words and PLAIN_WORD.fullmatch(word):
-            found = self._word(word.encode())
-        else:
-            found = self._parts(word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.forget()
-            self[word] = found
-        return found
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Token ids of each of some texts, as ``stream`` gives them. New words of all texts are encoded together."""
-        found, new = [], set()
-        for text in texts:
-            if len(text) > BLOCK_CHARS or any(c in text for c in SEPARATOR_CONTROLS):
-                found.append(None)
-                continue
-            words = text.split()
-            ids = [*map(self.get, words)]
-            gaps = [(i, words[i]) for i, x in enumerate(ids) if x is None]
-            new.update(w for _, w in gaps)
-            found.append((ids, gaps))
-        self.learn(new)
-        for text, known in zip(texts, found):
-            if known:
-                ids, gaps = known
-                for i, word in gaps:
-                    ids[i] = self[word]
-                yield b"".join(ids)
-            else:
-                yield b"".join(self.stream(text))
+        """Token ids of each of some texts, as ``stream`` gives them. All but long texts are encoded together."""
+        found = self._together([t if len(t) <= BLOCK_CHARS else "" for t in texts])
+        for text, ids in zip(texts, found):
+            yield ids if len(text) <= BLOCK_CHARS else b"".join(self.stream(text))
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        made = Texts([*map(str.encode, texts)])
+        starts, ends = made.runs(SPACE)
+        short = ends - starts <= REMEMBERED_LENGTH
+        sizes, ids = self.recall(made, starts[short], ends[short])
+        if not short.all():
+            long = [self._parts(made.buf[a:b].tobytes().decode()) for a, b in zip(starts[~short], ends[~short])]
+            all_sizes, (long_sizes, long_ids) = np.empty(len(starts), np.int64), laid_out(long)
+            all_sizes[short], all_sizes[~short] = sizes, long_sizes
+            of_short, all_ids = np.repeat(short, all_sizes), np.empty(len(ids) + len(long_ids), np.uint32)
+            all_ids[of_short], all_ids[~of_short] = ids, long_ids
+            sizes, ids = all_sizes, all_ids
+        before, flat = np.concatenate(([0], np.cumsum(sizes))), ids.astype("<u4").tobytes()
+        cuts = (4 * before[np.searchsorted(starts, made.ends)]).tolist()
+        return [flat[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def stream(self, text: str) -> Iterator[bytes]:
         """Token ids of a text as little-endian unsigned 32-bit integers, block by block.
@@ -313,13 +420,7 @@ class Encoder(dict):
             if end < len(text):
                 space = re.compile(r"[ \t\n\r]").search(text, end)
                 end = space.start() if space else len(text)
-            block = text[at:end]
-            if any(c in block for c in SEPARATOR_CONTROLS):
-                yield self._parts(block)
-            else:
-                words = block.split()
-                self.learn({w for w in words if w not in self})
-                yield b"".join(map(self.__getitem__, words))
+            yield from self._together([text[at:end]])
             at = end
 
 

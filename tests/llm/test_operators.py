@@ -212,6 +212,40 @@ def test_new_words_are_split_and_encoded_together(texts, monkeypatch):
     assert len([*encoder.encode(["Fresh, words! (Z\u00fcrich)", "3 others; here."])]) == 2
 
 
+def test_many_new_words_take_few_calls():
+    vocabulary, rng, calls = bpe.read_vocabulary(jobs.VOCABULARY), random.Random(5), []
+    encoder, library = bpe.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    text = " ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(6000))
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        found = [*encoder.encode([text])]
+    finally:
+        sys.setprofile(None)
+    assert np.frombuffer(found[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 3000
+
+
+def test_any_white_space_and_controls_between_words():
+    vocabulary, rng = bpe.read_vocabulary(jobs.VOCABULARY), random.Random(6)
+    encoder, library = bpe.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    # Made-up text: random characters that splitting and normalising treat differently.
+    odd = [*"aB1.'s \t\n\x0b\x0c\r\x00\x1c\x1f\x85\xa0\u2003\u2028\u3000\u0301\u0130\u00c9\u03a3\u4e2d\U0001f642", "<|endoftext|>", "it's ", "x" * 45]
+    made = ["".join(rng.choices(odd, k=rng.randrange(60))) for _ in range(400)]
+    for ids, text in zip(encoder.encode(made), made, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_remembered_hashes_that_want_one_slot():
+    kept, hashes = bpe.Remembered(), (np.arange(1, 3001, dtype=np.uint64) << np.uint64(8)) + np.uint64(7)
+    for part in np.array_split(hashes, 7):
+        kept.add(part, (part >> np.uint64(8)).astype(np.int64) % 3, np.repeat(part >> np.uint64(8), (part >> np.uint64(8)).astype(np.int64) % 3))
+    at, found = kept.find(np.concatenate((hashes, hashes + np.uint64(1))))
+    assert found.tolist() == [True] * 3000 + [False] * 3000
+    sizes, ids = kept.get(at[:3000])
+    assert sizes.tolist() == [i % 3 for i in range(1, 3001)]
+    assert ids.tolist() == [i for i in range(1, 3001) for _ in range(i % 3)]
+
+
 def test_remembered_words_stay_few_and_right(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 60)
     vocabulary, rng = bpe.read_vocabulary(jobs.VOCABULARY), random.Random(8)

visit_after_review_stream: sum later visits in a window per business

Symptom: The job moved more than twice its input through shuffles, most of it after both streams had ended.
Evidence: Each day of visits was copied to the seven days before it and the copies were shuffled: 2.15 million rows for 318,000 days of visits. Over 0.05 GB the job wrote 119 MB of shuffle.
Fix: Daily reviews and visits are partitioned by business once, and a range window adds up the visits of the days after. A business has at most one row per day in each table there, so a busy one stays small.
Effect: at 1 GB of input CPU 681 -> 544 s, shuffle 1.43 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 461 -> 172 MB; at 6 GB of input CPU 1816 -> 1515 s, shuffle 7.91 -> 4.35 GB, spill 0.90 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 1052 -> 235 MB; with hot keys, at 1 GB of input CPU 571 -> 472 s, shuffle 1.38 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 461 -> 172 MB.

@@ -19,7 +19,7 @@ twice:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.fraud import spike_windows
@@ -95,9 +95,15 @@ CLEAN_REVIEW_SCHEMA = (
 )
 
 
-def current_counts(spark: SparkSession, counts_path: str, schema: str, keys: list[str], value: str) -> DataFrame:
-    """The current count of each key: the largest value written for it."""
-    return spark.read.schema(schema).parquet(counts_path).groupBy(*keys).agg(F.max(value).alias(value))
+def current_counts(spark: SparkSession, counts_path: str, schema: str, keys: list[str], value: str,
+                   partition_by: str | None = None) -> DataFrame:
+    """The current count of each key: the largest value written for it. With ``partition_by``, one of the keys, rows
+    are shuffled by it alone, so that a later window over it needs no second shuffle. A file holds each key at most
+    once, so combining rows before the shuffle would save little."""
+    written = spark.read.schema(schema).parquet(counts_path)
+    if partition_by:
+        written = written.repartition(partition_by)
+    return written.groupBy(*keys).agg(F.max(value).alias(value))
 
 
 def start_five_star_daily(raw_stream: DataFrame, counts_path: str, checkpoint_dir: str, once: bool = True):
@@ -156,13 +162,15 @@ def start_review_and_visit_days(reviews: DataFrame, checkins: DataFrame, out_dir
 
 
 def visits_after_reviews(review_days: DataFrame, visit_days: DataFrame, days: int = 7) -> DataFrame:
-    """For each business and day with reviews, its visits in the ``days`` days after. Each day of visits is handed to
-    the few days before it, so that no range of days has to be joined."""
-    before = F.sequence(F.date_sub("checkin_date", days), F.date_sub("checkin_date", 1))
-    after = visit_days.select("business_id", "visits", F.explode(before).alias("review_date"))
-    after = after.groupBy("business_id", "review_date").agg(F.sum("visits").alias("visits_after"))
-    joined = review_days.join(after, ["business_id", "review_date"], "left").fillna(0, ["visits_after"])
-    return joined.select("business_id", "review_date", "reviews", "visits_after")
+    """For each business and day with reviews, its visits in the ``days`` days after. Both tables have one row per
+    business and day, so a window over one business stays small however busy it is."""
+    visit_days = visit_days.dropna(subset=["business_id", "checkin_date"])
+    both = review_days.select("business_id", "review_date", "reviews").unionByName(
+        visit_days.select("business_id", F.col("checkin_date").alias("review_date"), "visits"), allowMissingColumns=True
+    )
+    after = Window.partitionBy("business_id").orderBy(F.unix_date("review_date")).rangeBetween(1, days)
+    counted = both.withColumn("visits_after", F.coalesce(F.sum("visits").over(after), F.lit(0)))
+    return counted.filter(F.col("reviews").isNotNull()).drop("visits")
 
 
 # --- runnable jobs over a folder of arriving files ------------------------------------
@@ -220,8 +228,13 @@ def visit_after_review_stream(spark: SparkSession, data_dir: str, days: int = 7,
         read_stream(spark, table_pattern(data_dir, name), name, max_files_per_trigger) for name in ("review", "checkin")
     )
     _await(start_review_and_visit_days(reviews, checkins, run, max_late))
-    review_days = current_counts(spark, f"{run}/review_days", REVIEW_DAYS_SCHEMA, ["business_id", "review_date"], "reviews")
-    visit_days = current_counts(spark, f"{run}/visit_days", DAILY_VISITS_SCHEMA, ["business_id", "checkin_date"], "visits")
+    review_days, visit_days = (
+        current_counts(spark, f"{run}/{name}", schema, ["business_id", day], count, partition_by="business_id")
+        for name, schema, day, count in (
+            ("review_days", REVIEW_DAYS_SCHEMA, "review_date", "reviews"),
+            ("visit_days", DAILY_VISITS_SCHEMA, "checkin_date", "visits"),
+        )
+    )
     return visits_after_reviews(review_days, visit_days, days)
 
 

@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -137,3 +138,21 @@ def test_final_days_may_be_dropped_only_when_late(spark, sf001):
     found = streams.visit_after_review_stream(spark, sf001, max_late="10 days")
     want = streams.visit_after_review_stream(spark, sf001)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_visits_count_for_each_of_the_days_before_them(spark):
+    day = lambda n: date(2020, 5, n)
+    reviews = [("a", day(1), 2), ("a", day(2), 1), ("b", day(1), 1), (None, day(1), 3)]
+    visits = [("a", day(1), 4), ("a", day(2), 1), ("a", day(8), 1), ("a", day(9), 5), ("c", day(2), 1), (None, day(2), 6)]
+    found = streams.visits_after_reviews(
+        spark.createDataFrame(reviews, streams.REVIEW_DAYS_SCHEMA), spark.createDataFrame(visits, streams.DAILY_VISITS_SCHEMA)
+    )
+    assert found.columns == ["business_id", "review_date", "reviews", "visits_after"]
+    want = {("a", day(1), 2, 2), ("a", day(2), 1, 6), ("b", day(1), 1, 0), (None, day(1), 3, 0)}
+    assert found.count() == 4 and set(map(tuple, found.collect())) == want
+
+
+def test_daily_counts_are_shuffled_once(spark, sf001):
+    found = streams.visit_after_review_stream(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "Generate" not in plan

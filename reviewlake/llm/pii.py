@@ -305,30 +305,39 @@ def pattern_hashes(patterns: frozenset[str]) -> np.ndarray:
     return KNOWN[patterns]
 
 
-def labelled_values(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int]]:
-    """Start and end of each value beside one of the patterns."""
-    words, known = Contexts(Texts([text.encode()])), pattern_hashes(patterns)
+def labelled_values(texts: list[str], patterns: frozenset[str]) -> list[list[tuple[int, int]]]:
+    """Start and end of each value beside one of the patterns, for every text."""
+    words, known = Contexts(Texts([t.encode() for t in texts])), pattern_hashes(patterns)
     found = np.unique(np.concatenate([who[among(h, known)] for _, who, h in words.patterns]))
+    values = [[] for _ in texts]
     if len(found):
-        number = np.cumsum((words.texts.buf & 0xC0) != 0x80) - 1
-        for start in number[words.starts[found]].tolist():
-            if value := VALUE.match(text, start):
-                yield value.span()
+        number, owner = np.cumsum((words.texts.buf & 0xC0) != 0x80), words.owner[found]
+        starts = number[words.starts[found]] - number[words.texts.starts[owner]]
+        for i, start in zip(owner.tolist(), starts.tolist()):
+            if value := VALUE.match(texts[i], start):
+                values[i].append(value.span())
+    return values
 
 
-def spans_of(text: str, patterns: frozenset[str]) -> list[Span]:
-    """Base spans and those beside learned patterns that none of them covers wholly, by start and kind."""
-    spans = base_spans(text)
-    if patterns:
+def all_spans(texts: list[str], patterns: frozenset[str]) -> Iterator[list[Span]]:
+    """For every text, base spans and those beside learned patterns that none of them covers wholly, by start and kind.
+    The words of all texts are looked at together, as most texts are too short for array operations of their own."""
+    order = {k: i for i, k in enumerate((*KINDS, LEARNED))}
+    for text, values in zip(texts, labelled_values(texts, patterns) if patterns else [[]] * len(texts)):
+        spans = base_spans(text)
         taken = sorted((a, b) for _, a, b in spans)
         starts = np.array([a for a, _ in taken])
         reach = np.maximum.accumulate([b for _, b in taken]) if taken else starts
-        for start, end in labelled_values(text, patterns):
+        for start, end in values:
             before = int(np.searchsorted(starts, start, "right"))
             if not (before and reach[before - 1] >= end):
                 spans.append((LEARNED, start, end))
-    order = {k: i for i, k in enumerate((*KINDS, LEARNED))}
-    return sorted(spans, key=lambda s: (s[1], order[s[0]]))
+        yield sorted(spans, key=lambda s: (s[1], order[s[0]]))
+
+
+def spans_of(text: str, patterns: frozenset[str]) -> list[Span]:
+    """The spans of a single text."""
+    return next(all_spans([text], patterns))
 
 
 def found(docs: DataFrame, patterns: list[str]) -> DataFrame:
@@ -340,7 +349,7 @@ def found(docs: DataFrame, patterns: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, texts in text_slices(batch.column(1)):
-                spans = [[dict(zip(("kind", "start", "end"), s)) for s in spans_of(t, known)] for t in texts]
+                spans = [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in all_spans(texts, known)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i), pa.array(spans, pa.list_(span))], ["doc_id", "spans"]
                 )
@@ -350,8 +359,13 @@ def found(docs: DataFrame, patterns: list[str]) -> DataFrame:
 
 def redact(text: str, patterns: frozenset[str]) -> str:
     """Replace each stretch of personal data by the name of its first kind."""
+    return replaced(text, spans_of(text, patterns))
+
+
+def replaced(text: str, spans: list[Span]) -> str:
+    """The text with the name of a kind in place of each stretch of spans, which are in order."""
     out, done = [], 0
-    for kind, start, end in spans_of(text, patterns):
+    for kind, start, end in spans:
         if start >= done:
             out += text[done:start], f"<{kind}>"
         done = max(done, end)
@@ -367,7 +381,8 @@ def redacted(docs: DataFrame, patterns: list[str]) -> DataFrame:
             for i, j, texts in text_slices(batch.column(at)):
                 part = batch.slice(i, j - i)
                 valid = part.column(at).is_valid().to_pylist()
-                clean = pa.array([redact(t, known) if v else None for t, v in zip(texts, valid)], part.schema.field(at).type)
+                clean = [replaced(t, s) if v else None for t, s, v in zip(texts, all_spans(texts, known), valid)]
+                clean = pa.array(clean, part.schema.field(at).type)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:at], clean, *part.columns[at + 1 :]], part.schema.names
                 )

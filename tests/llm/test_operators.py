@@ -416,6 +416,16 @@ def test_secrets_with_a_card_number_inside_are_replaced_whole():
     assert pii.redact("token = 4111111111111111 x", known) == "token = <card> x"
 
 
+def test_texts_that_are_looked_at_together_stay_apart():
+    # Made-up values.
+    known = frozenset(["token =", "my key", '" opens it'])
+    texts = ["a token =", "abcd1 (", "", "é token = wxyz9 :", "my", "key", "= my key 日本7890", "zyxw5 opens it", "opens it"]
+    together = list(pii.all_spans(texts, known))
+    assert together == [pii.spans_of(t, known) for t in texts]
+    assert [i for i, spans in enumerate(together) if spans] == [3, 6, 7]
+    assert together[3] == [("labelled", 10, 15)] and together[7] == [("labelled", 0, 5)]
+
+
 def test_toxic_documents(spark, empty):
     rng = random.Random(4)
     bad = ["idiot", "scum", "grunk", "disgusting"]  # one of them is in no list and must be learned

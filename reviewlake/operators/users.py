user_diversity: shuffle each review once for the join and once to its user

Symptom: The job shuffled more than three times its input to rank users by the categories they reviewed.
Evidence: Reviews were counted per user and business before the join, which merged only about 2 % of the rows, and that step ran again to find busy businesses. The distinct count then shuffled every user and category, and after that every user.
Fix: Single reviews are joined and dealt over tasks by their id, finding busy businesses reuses the shuffle that removes repeated reviews, and a user's categories are collected as a set in one shuffle.
Effect: at 1 GB of input CPU 288 -> 244 s, shuffle 1.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 219 -> 118 MB; at 6 GB of input CPU 1000 -> 730 s, shuffle 11.46 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 1.22 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 740 -> 236 MB; with hot keys, at 1 GB of input CPU 262 -> 222 s, shuffle 1.45 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 211 -> 118 MB.

@@ -126,14 +126,19 @@ def early_adopters_approx(u: DataFrame, joined_by: int = 2006, quantile: float =
 
 def _user_category_stats(r: DataFrame, b: DataFrame) -> DataFrame:
     """Per user: distinct categories over reviewed businesses and reviews of
-    categorised businesses. Reviews are first reduced to (user, business)
-    counts; the users of a busy business are dealt over many tasks."""
-    pairs = r.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
-    cats = b.filter(F.size("categories") > 0).select("business_id", F.posexplode("categories").alias("pos", "category"))
-    joined = spread_join(pairs, cats, "business_id", "user_id")
+    categorised businesses. The reviews of a busy business are dealt over many
+    tasks. A user's categories are few at any number of reviews, so they are
+    collected as a set in one shuffle by user."""
+    # The join drops null ids anyway. Without them here, its count of reviews per business
+    # has the same filter as the join and reuses the shuffle that removes repeated reviews.
+    known = r.filter(F.col("business_id").isNotNull())
+    cats = b.filter(F.size("categories") > 0).select("business_id", "categories")
+    joined = spread_join(known, cats, "business_id", "review_id").select(
+        "user_id", F.posexplode("categories").alias("pos", "category")
+    )
     return joined.groupBy("user_id").agg(
-        F.count_distinct("category").alias("distinct_categories"),
-        F.sum(F.when(F.col("pos") == 0, F.col("n"))).cast("bigint").alias("total_reviews"),
+        F.size(F.collect_set("category")).cast("bigint").alias("distinct_categories"),
+        F.count_if(F.col("pos") == 0).alias("total_reviews"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -64,6 +65,21 @@ def test_star_distribution_reads_three_columns(spark, sf001):
     assert "ReadSchema: struct<review_id:string,stars:double,date:string>" in plan
 
 
+def test_diversity_shuffles_reviews_to_a_user_once(spark, sf001):
+    plan = jobs.user_diversity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(user_id#", plan)) == 1
+
+
+def test_diversity_counts_each_joined_review_once(spark):
+    made = [("r1", "u", "a"), ("r2", "u", "a"), ("r3", "u", "b"), ("r4", "u", None), ("r5", "u", "gone"), ("r6", "u", "none")]
+    made += [("r7", None, "b"), ("r8", "v", "twice"), ("r9", "w", "none")]
+    r = spark.createDataFrame(made, "review_id string, user_id string, business_id string")
+    lists = [("a", ["x", "y"]), ("b", ["y", "z"]), ("none", []), ("none", None), (None, ["q"]), ("twice", ["x"]), ("twice", ["x"])]
+    b = spark.createDataFrame(lists, "business_id string, categories array<string>")
+    found = {tuple(row) for row in U.user_diversity(r, b, bounds=(1, 2)).collect()}
+    assert found == {("u", 3, 3, "High"), (None, 2, 1, "Medium"), ("v", 1, 2, "Low")}
+
+
 def test_gain_of_exactly_the_minimum_counts(spark):
     # Five recent reviews with mean 4.6 and ten in all with mean 3.6.
     recent, old = [5, 5, 5, 4, 4], [3, 3, 3, 2, 2]

@@ -120,12 +120,14 @@ class Contexts:
         self.patterns = []
         front, behind = mix(words + np.uint64(1)) + self.marks[1:], mix(words + np.uint64(2)) + self.marks[:-1]
         for sign, lengths, links in ((1, BEFORE, front), (-1, BEHIND, behind)):
-            for size in lengths:
-                who = np.flatnonzero(self.owner[size:] == self.owner[: max(0, n - size)]) + (size if sign > 0 else 0)
-                total = np.full(len(who), size, np.uint64)
-                for step in range(1, size + 1):
-                    total = mix(total + links[who - sign * step])
-                self.patterns.append((sign * size, who, total))
+            # A pattern is hashed from the one that is a word shorter and the word next to it.
+            total = np.zeros(n, np.uint64)
+            for size in range(1, max(lengths) + 1):
+                pairs = max(0, n - size)
+                total = mix(total[1:] + links[:pairs] if sign > 0 else total[:pairs] + links[size:])
+                if size in lengths:
+                    same = self.owner[size:] == self.owner[:pairs]
+                    self.patterns.append((sign * size, np.flatnonzero(same) + (size if sign > 0 else 0), total[same]))
 
     def name(self, i: int, size: int) -> str:
         """The pattern beside word i in lower case. A quote in front stands for a value that comes first."""

@@ -426,6 +426,19 @@ def test_texts_that_are_looked_at_together_stay_apart():
     assert together[3] == [("labelled", 10, 15)] and together[7] == [("labelled", 0, 5)]
 
 
+def test_patterns_have_one_hash_each_and_grow_word_by_word(monkeypatch):
+    mixed = []
+    monkeypatch.setattr(pii, "mix", lambda x, mix=pii.mix: mixed.append(len(x)) or mix(x))
+    texts = ['The key = "a1" is, my KEY= b2', "the key = c3 is", "", "key", "(is) my key=a1 is my", ", ,"]
+    words, hashes = pii.Contexts(pii.Texts([t.encode() for t in texts])), {}
+    for size, who, found in words.patterns:
+        for i, h in zip(who, found):
+            hashes.setdefault(words.name(i, size), set()).add(int(h))
+    assert all(len(h) == 1 for h in hashes.values()) and len(set().union(*hashes.values())) == len(hashes)
+    assert {"the key =", "my key =", '" is my'} <= hashes.keys()
+    assert len(mixed) == 3 + max(pii.BEFORE) + max(pii.BEHIND)
+
+
 def test_toxic_documents(spark, empty):
     rng = random.Random(4)
     bad = ["idiot", "scum", "grunk", "disgusting"]  # one of them is in no list and must be learned
